@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pitchside.functions.text import scoreline, strip_space
 from pitchside.functions.timeparse import kickoff_instant, utc_wall_clock
+from pitchside.sources.feed import KICKOFF_SQL_EXPR
 
 _DAY_SECONDS = 24 * 3600
 
@@ -174,3 +175,88 @@ def feed_freshness(feed: DataFrame) -> DataFrame:
         F.count_if(F.col("lag_us") > F.lit(_DAY_SECONDS * 1_000_000)).alias("late_fetches"),
         F.count_if("out_of_order").alias("out_of_order"),
     )
+
+
+# Reference SQL (DuckDB, session zone UTC) of the feed-history jobs.
+
+KICKOFF_PARSE_SQL = f"""
+SELECT DISTINCT utc_date, {KICKOFF_SQL_EXPR} AS kickoff_utc FROM match_feed
+"""
+
+_VERSIONED = f"""
+SELECT id AS match_id, competition, season, fetch_id, fetched_at, status,
+       {KICKOFF_SQL_EXPR} AS kickoff, score.full_time.home AS home_goals,
+       score.full_time.away AS away_goals, score.winner AS winner
+FROM match_feed
+"""
+
+KICKOFF_CHANGES_SQL = f"""
+WITH v AS ({_VERSIONED})
+SELECT match_id, arg_max(competition, (fetched_at, fetch_id)) AS competition,
+       arg_max(season, (fetched_at, fetch_id)) AS season,
+       arg_min(kickoff, (fetched_at, fetch_id)) AS first_kickoff,
+       arg_max(kickoff, (fetched_at, fetch_id)) AS last_kickoff,
+       count(DISTINCT kickoff) AS distinct_kickoffs, bool_or(status = 'POSTPONED') AS was_postponed
+FROM v GROUP BY match_id HAVING count(DISTINCT kickoff) >= 2
+"""
+
+SCORE_CORRECTIONS_SQL = f"""
+WITH v AS (SELECT *, home_goals || '-' || away_goals AS score FROM ({_VERSIONED}) x
+           WHERE status = 'FINISHED' AND home_goals IS NOT NULL AND away_goals IS NOT NULL),
+l AS (SELECT *, lag(score) OVER (PARTITION BY match_id ORDER BY fetched_at, fetch_id) AS prev FROM v)
+SELECT match_id, arg_max(competition, (fetched_at, fetch_id)) AS competition,
+       arg_max(season, (fetched_at, fetch_id)) AS season,
+       arg_min(score, (fetched_at, fetch_id)) AS first_score,
+       arg_max(score, (fetched_at, fetch_id)) AS final_score,
+       count(DISTINCT score) AS distinct_scores,
+       max(CASE WHEN prev IS NOT NULL AND prev <> score THEN fetched_at END) AS corrected_at
+FROM l GROUP BY match_id HAVING count(DISTINCT score) >= 2
+"""
+
+MATCH_CHANGE_LOG_SQL = f"""
+WITH v AS (SELECT DISTINCT match_id, fetch_id, fetched_at, status, kickoff, home_goals, away_goals,
+                  winner FROM ({_VERSIONED}) x),
+l AS (SELECT *, row_number() OVER w AS rn,
+             lag(status) OVER w IS NOT DISTINCT FROM status
+             AND lag(kickoff) OVER w IS NOT DISTINCT FROM kickoff
+             AND lag(home_goals) OVER w IS NOT DISTINCT FROM home_goals
+             AND lag(away_goals) OVER w IS NOT DISTINCT FROM away_goals
+             AND lag(winner) OVER w IS NOT DISTINCT FROM winner AS same
+      FROM v WINDOW w AS (PARTITION BY match_id ORDER BY fetched_at, fetch_id)),
+e AS (SELECT * FROM l WHERE rn = 1 OR NOT same)
+SELECT match_id,
+       row_number() OVER (PARTITION BY match_id ORDER BY fetched_at, fetch_id) AS change_no,
+       fetch_id, fetched_at, status, kickoff, home_goals, away_goals, winner
+FROM e
+"""
+
+FEED_QUALITY_SQL = """
+SELECT competition, season, count(*) AS rows, count(DISTINCT id) AS matches,
+       count(*) - count(DISTINCT (fetch_id, id)) AS repeated_rows,
+       count(DISTINCT CASE WHEN landed_at - fetched_at > INTERVAL 24 HOUR THEN fetch_id END)
+         AS late_files,
+       sum(CASE WHEN home_team.short_name <> trim(home_team.short_name)
+                  OR away_team.short_name <> trim(away_team.short_name) THEN 1 ELSE 0 END)
+         AS padded_names,
+       sum(CASE WHEN matchday IS NULL THEN 1 ELSE 0 END) AS null_matchday,
+       sum(CASE WHEN status = 'FINISHED' AND (score.full_time.home IS NULL
+                  OR score.full_time.away IS NULL) THEN 1 ELSE 0 END) AS finished_no_goals,
+       sum(CASE WHEN status = 'FINISHED' AND score.winner IS NULL THEN 1 ELSE 0 END)
+         AS finished_no_winner
+FROM match_feed GROUP BY ALL
+"""
+
+FEED_FRESHNESS_SQL = """
+WITH f AS (SELECT competition, fetch_id, max(fetched_at) AS fetched_at, min(landed_at) AS landed_at
+           FROM match_feed GROUP BY ALL),
+o AS (SELECT a.competition, a.fetch_id FROM f a
+      WHERE EXISTS (SELECT 1 FROM f b WHERE b.competition = a.competition
+                    AND b.fetched_at > a.fetched_at AND b.landed_at < a.landed_at))
+SELECT m.competition, max(fetched_at) AS last_fetched_at, max(landed_at) AS last_landed_at,
+       count(DISTINCT fetch_id) AS fetches,
+       max(floor(epoch_us(landed_at - fetched_at) / 1000000)) AS max_lag_seconds,
+       count(DISTINCT CASE WHEN landed_at - fetched_at > INTERVAL 24 HOUR THEN fetch_id END)
+         AS late_fetches,
+       (SELECT count(*) FROM o WHERE o.competition = m.competition) AS out_of_order
+FROM match_feed m GROUP BY m.competition
+"""

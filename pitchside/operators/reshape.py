@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pitchside.functions.results import points_of, result_from_goals
 from pitchside.functions.text import scoreline
 from pitchside.rules import DEFAULT_RULES, Rules
+from pitchside.sources.feed import FINISHED_MATCHES_SQL
 
 TEAM_MATCH_COLUMNS = [
     "competition", "season", "match_id", "matchday", "kickoff", "venue", "team",
@@ -63,3 +64,23 @@ def team_matches(finished_matches: DataFrame, rules: Rules = DEFAULT_RULES) -> D
         "score",
         scoreline("goals_for", "goals_against").alias("own_score"),
     )
+
+
+# Reference SQL (DuckDB) of team_matches over the landed tables.
+
+TEAM_MATCHES_SQL = f"""
+WITH f AS ({FINISHED_MATCHES_SQL}),
+t AS (
+  SELECT competition, season, match_id, matchday, kickoff, 'H' AS venue, home_team AS team,
+         away_team AS opponent, home_goals AS goals_for, away_goals AS goals_against,
+         home_goals || '-' || away_goals AS score FROM f
+  UNION ALL
+  SELECT competition, season, match_id, matchday, kickoff, 'A', away_team, home_team,
+         away_goals, home_goals, home_goals || '-' || away_goals FROM f)
+SELECT competition, season, match_id, matchday, kickoff, venue, team, opponent, goals_for,
+       goals_against,
+       CASE WHEN goals_for > goals_against THEN 'W' WHEN goals_for = goals_against THEN 'D' ELSE 'L' END AS result,
+       CASE WHEN goals_for > goals_against THEN 3 WHEN goals_for = goals_against THEN 1 ELSE 0 END AS points,
+       score, goals_for || '-' || goals_against AS own_score
+FROM t
+"""

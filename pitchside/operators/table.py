@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from pitchside.rules import DEFAULT_RULES, K, Rules
 from pitchside.session import bounded_broadcast
+from pitchside.operators.reshape import TEAM_MATCHES_SQL
+from pitchside.sources.feed import CURRENT_MATCHES_SQL, FINISHED_MATCHES_SQL
 
 STANDINGS_COLUMNS = [
     "competition", "season", "team", "played", "won", "drawn", "lost",
@@ -402,3 +404,207 @@ def season_over_season(table: DataFrame) -> DataFrame:
         (F.col("points") - F.col("prev_points")).alias("points_change"),
         (F.col("prev_position") - F.col("position")).alias("position_change"),
     )
+
+
+# Reference SQL (DuckDB) of the table jobs over the landed tables.
+
+_TOTALS = """
+  count(*) AS played,
+  sum(CASE WHEN result = 'W' THEN 1 ELSE 0 END) AS won,
+  sum(CASE WHEN result = 'D' THEN 1 ELSE 0 END) AS drawn,
+  sum(CASE WHEN result = 'L' THEN 1 ELSE 0 END) AS lost,
+  sum(goals_for) AS goals_for, sum(goals_against) AS goals_against,
+  sum(goals_for) - sum(goals_against) AS goal_diff, sum(points) AS points"""
+
+STANDINGS_SQL = f"""
+WITH tm AS ({TEAM_MATCHES_SQL}),
+t AS (SELECT competition, season, team, {_TOTALS} FROM tm GROUP BY ALL)
+SELECT competition, season, team, played, won, drawn, lost, goals_for, goals_against, goal_diff,
+       points,
+       row_number() OVER (PARTITION BY competition, season
+                          ORDER BY points DESC, goal_diff DESC, team) AS position
+FROM t
+"""
+
+PER_GAME_RATES_SQL = f"""
+SELECT competition, season, team, played, won / played AS win_rate,
+       goals_for / played AS goals_for_pg, goals_against / played AS goals_against_pg,
+       goal_diff / played AS goal_diff_pg, points / played AS points_pg
+FROM ({STANDINGS_SQL}) s
+"""
+
+VENUE_SPLITS_SQL = f"""
+WITH tm AS ({TEAM_MATCHES_SQL})
+SELECT competition, season, team,
+       sum(CASE WHEN venue = 'H' THEN 1 ELSE 0 END) AS home_played,
+       coalesce(sum(CASE WHEN venue = 'H' THEN points END), 0) AS home_points,
+       avg(CASE WHEN venue = 'H' THEN points END) AS home_points_pg,
+       sum(CASE WHEN venue = 'A' THEN 1 ELSE 0 END) AS away_played,
+       coalesce(sum(CASE WHEN venue = 'A' THEN points END), 0) AS away_points,
+       avg(CASE WHEN venue = 'A' THEN points END) AS away_points_pg
+FROM tm GROUP BY ALL
+"""
+
+CLEAN_SHEETS_SQL = f"""
+WITH tm AS ({TEAM_MATCHES_SQL})
+SELECT competition, season, team, sum(CASE WHEN goals_against = 0 THEN 1 ELSE 0 END) AS clean_sheets
+FROM tm GROUP BY ALL
+"""
+
+ROSTER_SQL = f"""
+WITH c AS ({CURRENT_MATCHES_SQL})
+SELECT competition, season, team, count(DISTINCT match_id) AS matches FROM (
+  SELECT competition, season, match_id, home_team AS team FROM c
+  UNION ALL SELECT competition, season, match_id, away_team FROM c) x
+GROUP BY ALL
+"""
+
+SEASON_PROJECTION_SQL = f"""
+WITH s AS ({STANDINGS_SQL}),
+n AS (SELECT competition, season, count(*) AS clubs FROM ({ROSTER_SQL}) r GROUP BY ALL),
+p AS (SELECT s.*, 2 * (n.clubs - 1) AS season_length FROM s JOIN n USING (competition, season))
+SELECT competition, season, team, season_length, season_length - played AS remaining,
+       (season_length - played) * 3 + points AS max_points,
+       points / played * (season_length - played) + points AS expected_points,
+       CAST(round_even(points / played * (season_length - played) + points, 0) AS BIGINT)
+         AS expected_rounded
+FROM p
+"""
+
+LATEST_MATCHDAY_SQL = f"""
+WITH c AS ({CURRENT_MATCHES_SQL}),
+a AS (
+  SELECT competition, season,
+         max(CASE WHEN status = 'FINISHED' AND home_goals IS NOT NULL AND away_goals IS NOT NULL
+                  THEN matchday END) AS latest_matchday,
+         sum(CASE WHEN status = 'FINISHED' AND home_goals IS NOT NULL AND away_goals IS NOT NULL
+                  THEN 1 ELSE 0 END) AS finished,
+         sum(CASE WHEN status = 'SCHEDULED' THEN 1 ELSE 0 END) AS scheduled
+  FROM c GROUP BY ALL)
+SELECT * FROM a WHERE finished > 0
+"""
+
+RECENT_FORM_SQL = f"""
+WITH tm AS ({TEAM_MATCHES_SQL}),
+q AS (SELECT competition, season, team,
+             string_agg(result, '' ORDER BY kickoff, match_id) AS seq FROM tm GROUP BY ALL)
+SELECT competition, season, team, right(seq, 5) AS form, reverse(right(seq, 5)) AS form_newest_first
+FROM q
+"""
+
+FORM_SLOTS_SQL = f"""
+WITH tm AS ({TEAM_MATCHES_SQL}),
+o AS (SELECT *, row_number() OVER (PARTITION BY competition, season, team
+                                   ORDER BY kickoff DESC, match_id DESC) AS back,
+             count(*) OVER (PARTITION BY competition, season, team) AS n FROM tm)
+SELECT competition, season, team,
+       max(CASE WHEN back = least(5, n) THEN result END) AS f5,
+       max(CASE WHEN back = least(4, n) THEN result END) AS f4,
+       max(CASE WHEN back = least(3, n) THEN result END) AS f3,
+       max(CASE WHEN back = least(2, n) THEN result END) AS f2,
+       max(CASE WHEN back = 1 THEN result END) AS f1,
+       sum(CASE WHEN back <= 5 THEN points ELSE 0 END) / 15.0 AS form_share
+FROM o GROUP BY ALL
+"""
+
+UNBEATEN_RUNS_SQL = f"""
+WITH tm AS ({TEAM_MATCHES_SQL}),
+o AS (SELECT *, sum(CASE WHEN result = 'L' THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY competition, season, team ORDER BY kickoff, match_id
+                        ROWS UNBOUNDED PRECEDING) AS block,
+             sum(CASE WHEN result = 'L' THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY competition, season, team) AS losses FROM tm),
+b AS (SELECT competition, season, team, block, losses,
+             sum(CASE WHEN result <> 'L' THEN 1 ELSE 0 END) AS len FROM o GROUP BY ALL)
+SELECT competition, season, team, max(len) AS longest_unbeaten,
+       max(CASE WHEN block = losses THEN len END) AS current_unbeaten
+FROM b GROUP BY ALL
+"""
+
+POSITION_MOVEMENT_SQL = f"""
+WITH tm AS ({TEAM_MATCHES_SQL}),
+l AS (SELECT competition, season, latest_matchday FROM ({LATEST_MATCHDAY_SQL}) x),
+cur AS ({STANDINGS_SQL}),
+prev AS (
+  SELECT competition, season, team, sum(points) AS previous_points,
+         sum(goals_for) - sum(goals_against) AS previous_goal_diff
+  FROM tm JOIN l USING (competition, season)
+  WHERE matchday IS NULL OR latest_matchday IS NULL OR matchday <> latest_matchday
+  GROUP BY ALL),
+pr AS (SELECT *, row_number() OVER (PARTITION BY competition, season
+               ORDER BY previous_points DESC, previous_goal_diff DESC, team)
+               AS previous_position FROM prev)
+SELECT cur.competition, cur.season, cur.team, cur.position, l.latest_matchday,
+       pr.previous_points, pr.previous_goal_diff, pr.previous_position,
+       CASE WHEN cur.position < pr.previous_position THEN '▲'
+            WHEN cur.position > pr.previous_position THEN '▼' ELSE '=' END AS movement
+FROM cur JOIN l USING (competition, season)
+LEFT JOIN pr ON pr.competition = cur.competition AND pr.season = cur.season AND pr.team = cur.team
+"""
+
+STANDINGS_AS_OF_SQL = f"""
+WITH tm AS ({TEAM_MATCHES_SQL}),
+r AS (SELECT competition, season, team FROM ({ROSTER_SQL}) x),
+t AS (SELECT competition, season, team, {_TOTALS} FROM tm WHERE matchday <= 10 GROUP BY ALL),
+z AS (SELECT r.competition, r.season, r.team,
+             coalesce(played, 0) AS played, coalesce(won, 0) AS won, coalesce(drawn, 0) AS drawn,
+             coalesce(lost, 0) AS lost, coalesce(goals_for, 0) AS goals_for,
+             coalesce(goals_against, 0) AS goals_against, coalesce(goal_diff, 0) AS goal_diff,
+             coalesce(points, 0) AS points
+      FROM r LEFT JOIN t USING (competition, season, team))
+SELECT *, row_number() OVER (PARTITION BY competition, season
+          ORDER BY points DESC, goal_diff DESC, goals_for DESC, team) AS position
+FROM z
+"""
+
+STANDINGS_EVERY_MATCHDAY_SQL = f"""
+WITH tm AS ({TEAM_MATCHES_SQL}),
+r AS (SELECT competition, season, team FROM ({ROSTER_SQL}) x),
+l AS (SELECT competition, season, latest_matchday FROM ({LATEST_MATCHDAY_SQL}) x
+      WHERE latest_matchday IS NOT NULL),
+g AS (SELECT r.competition, r.season, r.team, d.matchday
+      FROM r JOIN l USING (competition, season),
+           LATERAL (SELECT unnest(range(1, l.latest_matchday + 1)) AS matchday) d),
+c AS (SELECT g.competition, g.season, g.matchday, g.team,
+             (SELECT count(*) FROM tm WHERE tm.competition = g.competition AND tm.season = g.season
+                AND tm.team = g.team AND tm.matchday <= g.matchday) AS played,
+             (SELECT coalesce(sum(points), 0) FROM tm WHERE tm.competition = g.competition
+                AND tm.season = g.season AND tm.team = g.team AND tm.matchday <= g.matchday) AS points,
+             (SELECT coalesce(sum(goals_for), 0) FROM tm WHERE tm.competition = g.competition
+                AND tm.season = g.season AND tm.team = g.team AND tm.matchday <= g.matchday) AS goals_for,
+             (SELECT coalesce(sum(goals_for - goals_against), 0) FROM tm
+               WHERE tm.competition = g.competition AND tm.season = g.season AND tm.team = g.team
+                 AND tm.matchday <= g.matchday) AS goal_diff
+      FROM g)
+SELECT *, row_number() OVER (PARTITION BY competition, season, matchday
+          ORDER BY points DESC, goal_diff DESC, goals_for DESC, team) AS position
+FROM c
+"""
+
+POINTS_GAPS_SQL = f"""
+WITH s AS ({STANDINGS_SQL})
+SELECT competition, season, team, position, points,
+       first_value(points) OVER w - points AS gap_to_leader,
+       lag(points) OVER w - points AS gap_to_above
+FROM s WINDOW w AS (PARTITION BY competition, season ORDER BY position)
+"""
+
+ALL_TIME_TABLE_SQL = f"""
+WITH tm AS ({TEAM_MATCHES_SQL}),
+t AS (SELECT competition, team, count(DISTINCT season) AS seasons, {_TOTALS} FROM tm GROUP BY ALL)
+SELECT competition, team, seasons, played, won, drawn, lost, goals_for, goals_against, goal_diff,
+       points,
+       row_number() OVER (PARTITION BY competition
+                          ORDER BY points DESC, goal_diff DESC, team) AS position
+FROM t
+"""
+
+SEASON_OVER_SEASON_SQL = f"""
+WITH s AS ({STANDINGS_SQL})
+SELECT s.competition, s.season, s.team, s.points, s.position, p.points AS prev_points,
+       p.position AS prev_position, s.points - p.points AS points_change,
+       p.position - s.position AS position_change
+FROM s LEFT JOIN s p ON p.competition = s.competition AND p.season = s.season - 1 AND p.team = s.team
+"""
+
+DISTINCT_CLUBS_SQL = ROSTER_SQL

@@ -269,3 +269,106 @@ def archive_ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         winner_from_goals("fthg", "ftag").alias("winner"),
     )
     return matches, quarantine
+
+
+# Reference SQL (DuckDB) of the archive jobs over the result_files table.
+
+DATE_SQL_EXPR = """CASE
+  WHEN regexp_matches(Date, '^\\d{1,2}/\\d{1,2}/\\d{4}$')
+    THEN CAST(try_strptime(Date, '%d/%m/%Y') AS DATE)
+  WHEN regexp_matches(Date, '^\\d{1,2}/\\d{1,2}/\\d{2}$')
+    THEN CAST(try_strptime(regexp_extract(Date, '^(\\d{1,2}/\\d{1,2}/)', 1)
+         || CAST(CASE WHEN CAST(right(Date, 2) AS INTEGER) >= 69 THEN 1900 ELSE 2000 END
+                 + CAST(right(Date, 2) AS INTEGER) AS VARCHAR), '%d/%m/%Y') AS DATE)
+END"""
+
+NONBLANK_SQL = """
+SELECT * FROM result_files
+WHERE coalesce(Div, Date, Time, HomeTeam, AwayTeam, FTR, HTR, Referee) IS NOT NULL
+   OR coalesce(FTHG, FTAG, HTHG, HTAG, HS, "AS", HST, AST, HF, AF, HC, AC, HY, AY, HR, AR) IS NOT NULL
+"""
+
+DISTINCT_LINES_SQL = f"SELECT DISTINCT * FROM ({NONBLANK_SQL}) n"
+
+PATH_SEASON_SQL_EXPR = """CASE WHEN CAST(substr(regexp_extract(source_file, '(\\d{4})/[^/]+$', 1), 1, 2) AS INTEGER) >= 69
+  THEN 1900 ELSE 2000 END + CAST(substr(regexp_extract(source_file, '(\\d{4})/[^/]+$', 1), 1, 2) AS INTEGER)"""
+
+PATH_COMPETITION_SQL_EXPR = "regexp_extract(source_file, '([^/]+)\\.csv$', 1)"
+
+RESULTS_CSV_SCAN_SQL = f"""
+SELECT source_file, line_no, Div AS div, Date AS date_text, {DATE_SQL_EXPR} AS match_date,
+       Time AS time, HomeTeam AS home_team, AwayTeam AS away_team, FTHG AS fthg, FTAG AS ftag,
+       FTR AS ftr, HTHG AS hthg, HTAG AS htag, HTR AS htr, Referee AS referee, HS AS hs,
+       "AS" AS as_shots, HST AS hst, AST AS ast, HF AS hf, AF AS af, HC AS hc, AC AS ac,
+       HY AS hy, AY AS ay, HR AS hr, AR AS ar
+FROM ({NONBLANK_SQL}) n
+"""
+
+ARCHIVE_UNION_SQL = f"""
+SELECT source_file, line_no, {PATH_COMPETITION_SQL_EXPR} AS competition,
+       {PATH_SEASON_SQL_EXPR} AS season, Div AS div, {DATE_SQL_EXPR} AS match_date, Time AS time,
+       trim(HomeTeam) AS home_team, trim(AwayTeam) AS away_team, FTHG AS fthg, FTAG AS ftag,
+       Referee AS referee
+FROM ({DISTINCT_LINES_SQL}) d
+"""
+
+ARCHIVE_SELECTION_SQL = f"""
+SELECT source_file, {PATH_SEASON_SQL_EXPR} AS season, {PATH_COMPETITION_SQL_EXPR} AS division,
+       count(*) AS lines
+FROM ({NONBLANK_SQL}) n
+WHERE regexp_matches(source_file, '^\\d{{4}}/[^/]+\\.csv$')
+GROUP BY ALL
+HAVING division IN ('E0', 'E1', 'E2', 'E3') AND season BETWEEN 1993 AND 2022
+"""
+
+MIXED_DATES_SQL = f"""
+SELECT DISTINCT source_file, line_no, Date AS date_text, {DATE_SQL_EXPR} AS match_date
+FROM result_files
+"""
+
+SEASON_LABELS_SQL = f"""
+WITH d AS (SELECT * FROM ({MIXED_DATES_SQL}) x WHERE match_date IS NOT NULL),
+s AS (SELECT *, CASE WHEN month(match_date) >= 8 THEN year(match_date)
+                     ELSE year(match_date) - 1 END AS season FROM d)
+SELECT source_file, line_no, match_date, season,
+       lpad(CAST(season % 100 AS VARCHAR), 2, '0') || lpad(CAST((season + 1) % 100 AS VARCHAR), 2, '0')
+         AS season_code,
+       split_part(source_file, '/', 1) AS path_code
+FROM s
+"""
+
+DIVISION_LABELS_SQL = """
+SELECT Div AS div,
+       CASE Div WHEN 'E0' THEN 'Premier League' WHEN 'E1' THEN 'Championship'
+                WHEN 'E2' THEN 'League One' WHEN 'E3' THEN 'League Two' ELSE Div END AS label,
+       count(*) AS lines
+FROM result_files WHERE Div IS NOT NULL GROUP BY ALL
+"""
+
+CHRONOLOGICAL_IDS_SQL = f"""
+SELECT source_file, line_no, match_date, time, div, home_team,
+       row_number() OVER (ORDER BY match_date NULLS LAST, time NULLS LAST, div NULLS LAST,
+                          home_team NULLS LAST, source_file, line_no) - 1 AS match_id
+FROM ({ARCHIVE_UNION_SQL}) u
+"""
+
+FIRST_LAST_ROWS_SQL = f"""
+WITH c AS ({CHRONOLOGICAL_IDS_SQL}), n AS (SELECT count(*) AS total FROM c)
+SELECT 'head' AS "end", c.* FROM c WHERE match_id < 5
+UNION ALL
+SELECT 'tail', c.* FROM c, n WHERE match_id >= total - 5
+"""
+
+ARCHIVE_INGEST_SQL = f"""
+WITH u AS ({ARCHIVE_UNION_SQL}), ids AS ({CHRONOLOGICAL_IDS_SQL})
+SELECT u.competition, u.season, ids.match_id,
+       u.match_date + coalesce(
+         CAST(try_strptime(trim(u.time), '%H:%M') AS TIME), TIME '00:00:00') AS kickoff,
+       CASE WHEN fthg IS NOT NULL AND ftag IS NOT NULL THEN 'FINISHED' ELSE 'ABANDONED' END AS status,
+       u.home_team, u.away_team, fthg AS home_goals, ftag AS away_goals,
+       CASE WHEN fthg > ftag THEN 'HOME_TEAM' WHEN fthg < ftag THEN 'AWAY_TEAM'
+            WHEN fthg = ftag THEN 'DRAW' END AS winner
+FROM u JOIN ids USING (source_file, line_no)
+WHERE u.match_date IS NOT NULL AND u.home_team IS NOT NULL AND u.home_team <> ''
+  AND u.away_team IS NOT NULL AND u.away_team <> '' AND u.home_team <> u.away_team
+"""

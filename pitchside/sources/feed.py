@@ -136,3 +136,55 @@ def club_names(feed: DataFrame, aliases: DataFrame) -> DataFrame:
     return names.join(lookup, "name", "left").select(
         "name", F.coalesce(F.col("alias"), F.col("name")).alias("shown")
     )
+
+
+# Reference SQL (DuckDB, session zone UTC, tables registered as views under
+# their names) stating what the jobs above return; tests compare against it.
+
+KICKOFF_SQL_EXPR = """CASE
+  WHEN regexp_matches(utc_date, '^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}Z$')
+    THEN try_strptime(utc_date, '%Y-%m-%dT%H:%M:%SZ')
+  WHEN regexp_matches(utc_date, '^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}[+-]\\d{2}:\\d{2}$')
+    THEN CAST(try_strptime(utc_date, '%Y-%m-%dT%H:%M:%S%z') AT TIME ZONE 'UTC' AS TIMESTAMP)
+  WHEN regexp_matches(utc_date, '^\\d{4}-\\d{2}-\\d{2}[ T]\\d{2}:\\d{2}:\\d{2}$')
+    THEN try_strptime(replace(utc_date, 'T', ' '), '%Y-%m-%d %H:%M:%S')
+END"""
+
+CURRENT_MATCHES_SQL = f"""
+WITH s AS (
+  SELECT competition, season, id AS match_id, matchday, {KICKOFF_SQL_EXPR} AS kickoff, status,
+         trim(home_team.short_name) AS home_raw, trim(away_team.short_name) AS away_raw,
+         score.full_time.home AS home_goals, score.full_time.away AS away_goals,
+         score.winner AS winner,
+         row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+  FROM match_feed),
+a AS (SELECT DISTINCT name, alias FROM club_aliases)
+SELECT competition, season, match_id, matchday, kickoff, status,
+       coalesce(ah.alias, home_raw) AS home_team, coalesce(aa.alias, away_raw) AS away_team,
+       home_goals, away_goals, winner
+FROM s LEFT JOIN a ah ON ah.name = s.home_raw LEFT JOIN a aa ON aa.name = s.away_raw
+WHERE rn = 1
+"""
+
+FINISHED_MATCHES_SQL = f"""
+SELECT * FROM ({CURRENT_MATCHES_SQL}) c
+WHERE status = 'FINISHED' AND home_goals IS NOT NULL AND away_goals IS NOT NULL
+"""
+
+FEED_FLATTEN_SQL = f"""
+SELECT fetch_id, fetched_at, landed_at, competition, season, id AS match_id, utc_date,
+       {KICKOFF_SQL_EXPR} AS kickoff, status, matchday,
+       home_team.id AS home_id, home_team.short_name AS home_name,
+       away_team.id AS away_id, away_team.short_name AS away_name, score.winner AS winner,
+       score.full_time.home AS home_goals, score.full_time.away AS away_goals,
+       score.half_time.home AS ht_home_goals, score.half_time.away AS ht_away_goals
+FROM match_feed
+"""
+
+ALIAS_CLUBS_SQL = """
+WITH n AS (
+  SELECT DISTINCT trim(home_team.short_name) AS name FROM match_feed
+  UNION SELECT DISTINCT trim(away_team.short_name) FROM match_feed),
+a AS (SELECT DISTINCT name, alias FROM club_aliases)
+SELECT n.name, coalesce(a.alias, n.name) AS shown FROM n LEFT JOIN a ON a.name = n.name
+"""

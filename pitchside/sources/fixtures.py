@@ -159,3 +159,57 @@ def fixture_standings(latest: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
         "league_id", "season", "team_id", "team_name", "played", "won", "drawn", "lost",
         "goals_for", "goals_against", "goal_diff", "points", "position",
     )
+
+
+# Reference SQL (DuckDB) of the fixture jobs over the fixture_pages table.
+
+_FIXTURE_FIELDS_SQL = """
+  r.fixture.id AS fixture_id, r.fixture.date AS date, to_timestamp(r.fixture.timestamp) AS kickoff,
+  r.fixture.referee AS referee, r.fixture.venue.name AS venue_name,
+  r.fixture.status.short AS status_short, r.league.id AS league_id, r.league.name AS league_name,
+  r.league.country AS country, r.league.season AS season, r.league.round AS round,
+  r.teams.home.id AS home_id, r.teams.home.name AS home_name, r.teams.away.id AS away_id,
+  r.teams.away.name AS away_name, r.teams.home.winner AS home_winner,
+  r.teams.away.winner AS away_winner, r.goals.home AS home_goals, r.goals.away AS away_goals,
+  r.score.halftime.home AS ht_home, r.score.halftime.away AS ht_away"""
+
+FIXTURE_FLATTEN_SQL = f"""
+SELECT results, fetched_at, {_FIXTURE_FIELDS_SQL}
+FROM (SELECT results, fetched_at, unnest(response) AS r FROM fixture_pages) x
+"""
+
+FIXTURE_ENVELOPE_CHECK_SQL = """
+SELECT league_id, season, fetched_at, results AS claimed, len(response) AS delivered,
+       len(errors) > 0 AS has_errors,
+       CASE WHEN len(errors) > 0 THEN 'error' WHEN len(response) < results THEN 'truncated'
+            WHEN len(response) > results THEN 'surplus' ELSE 'ok' END AS verdict
+FROM fixture_pages
+"""
+
+FIXTURE_LATEST_SQL = f"""
+WITH x AS (SELECT len(errors) = 0 AND len(response) = results AS usable, len(response) AS delivered,
+                  fetched_at, unnest(response) AS r FROM fixture_pages),
+f AS (SELECT usable, delivered, fetched_at, {_FIXTURE_FIELDS_SQL} FROM x),
+o AS (SELECT *, row_number() OVER (PARTITION BY fixture_id
+                ORDER BY usable DESC, fetched_at DESC, delivered DESC) AS rn FROM f)
+SELECT * EXCLUDE (usable, delivered, rn) FROM o WHERE rn = 1
+"""
+
+FIXTURE_STANDINGS_SQL = f"""
+WITH l AS (SELECT * FROM ({FIXTURE_LATEST_SQL}) y
+           WHERE status_short = 'FT' AND home_goals IS NOT NULL AND away_goals IS NOT NULL),
+t AS (SELECT league_id, season, kickoff, fixture_id, home_id AS team_id, home_name AS team_name,
+             home_goals AS gf, away_goals AS ga FROM l
+      UNION ALL
+      SELECT league_id, season, kickoff, fixture_id, away_id, away_name, away_goals, home_goals FROM l),
+a AS (SELECT league_id, season, team_id, arg_max(team_name, (kickoff, fixture_id)) AS team_name,
+             count(*) AS played, sum(CASE WHEN gf > ga THEN 1 ELSE 0 END) AS won,
+             sum(CASE WHEN gf = ga THEN 1 ELSE 0 END) AS drawn,
+             sum(CASE WHEN gf < ga THEN 1 ELSE 0 END) AS lost, sum(gf) AS goals_for,
+             sum(ga) AS goals_against, sum(gf) - sum(ga) AS goal_diff,
+             sum(CASE WHEN gf > ga THEN 3 WHEN gf = ga THEN 1 ELSE 0 END) AS points
+      FROM t GROUP BY ALL)
+SELECT *, row_number() OVER (PARTITION BY league_id, season
+          ORDER BY points DESC, goal_diff DESC, team_id) AS position
+FROM a
+"""
