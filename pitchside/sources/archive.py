@@ -175,14 +175,16 @@ def division_labels(lines: DataFrame, labels: dict[str, str] | None = None) -> D
     return counts.select("div", division_label("div", labels).alias("label"), "lines")
 
 
-CHRONO_ORDER = [
-    F.asc_nulls_last("match_date"),
-    F.asc_nulls_last("time"),
-    F.asc_nulls_last("div"),
-    F.asc_nulls_last("home_team"),
-    F.asc("source_file"),
-    F.asc("line_no"),
-]
+def chrono_order() -> list:
+    """Date, time, division and home club (nulls last), then file and line."""
+    return [
+        F.asc_nulls_last("match_date"),
+        F.asc_nulls_last("time"),
+        F.asc_nulls_last("div"),
+        F.asc_nulls_last("home_team"),
+        F.asc("source_file"),
+        F.asc("line_no"),
+    ]
 
 
 def dense_order_ids(df: DataFrame, order: list, name: str) -> DataFrame:
@@ -218,7 +220,7 @@ def dense_order_ids(df: DataFrame, order: list, name: str) -> DataFrame:
 def chronological_ids(lines: DataFrame) -> DataFrame:
     """A dense zero-based match id over all archive lines in chronological order."""
     u = archive_union(lines).select("source_file", "line_no", "match_date", "time", "div", "home_team")
-    return dense_order_ids(u, CHRONO_ORDER, "match_id").select(
+    return dense_order_ids(u, chrono_order(), "match_id").select(
         "source_file", "line_no", "match_date", "time", "div", "home_team", "match_id"
     )
 
