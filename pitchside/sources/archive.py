@@ -44,7 +44,7 @@ def read_archive_csv(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     own file's header line, so files with different column sets never shift
     values. `source_file` is the path's last two components ('9394/E0.csv').
     """
-    raw = spark.read.option("wholetext", True).text(paths).select(
+    raw = spark.read.text(paths, wholetext=True).select(
         F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)$", 1).alias("source_file"),
         "value",
     )
