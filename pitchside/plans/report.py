@@ -23,6 +23,7 @@ from pitchside.operators.table import (
     table_order,
     team_summary,
 )
+from pitchside.plans.writes import spread_for_write
 from pitchside.rules import DEFAULT_RULES, K, Rules
 from pitchside.session import bounded_broadcast
 from pitchside.sources.feed import finished
@@ -168,7 +169,7 @@ def write_report_html(report: DataFrame, path: str, run_date: str) -> None:
     """
     docs = report_html(report).withColumn("run_date", F.lit(run_date))
     (
-        docs.select("run_date", *K, "html")
+        spread_for_write(docs.select("run_date", *K, "html"), K, ())
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_date", *K)

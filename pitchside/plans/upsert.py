@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from pitchside.plans.writes import spread_for_write
 from pitchside.rules import K
-from pitchside.sources.feed import MATCH_COLUMNS, MATCHES_DDL, apply_aliases, feed_states, latest_state
+from pitchside.sources.feed import MATCH_COLUMNS, MATCHES_DDL, apply_aliases, latest_feed_states, latest_state
 
 STORED_DDL = MATCHES_DDL + ", fetched_at timestamp, fetch_id bigint"
 _COMMITS_DDL = "batch_id bigint, version string, competition string, season int"
@@ -81,9 +82,7 @@ def merge_batch(spark: SparkSession, table_dir: str, batch_id: int, feed_rows: D
     """
     if batch_id in committed_batches(spark, table_dir):
         return False
-    incoming = apply_aliases(
-        latest_state(feed_states(feed_rows), keep_version=True), aliases, ["home_team", "away_team"]
-    )
+    incoming = apply_aliases(latest_feed_states(feed_rows, keep_version=True), aliases, ["home_team", "away_team"])
     touched = incoming.select(*K).distinct()
     stored = _current(spark, table_dir, only=touched)
     if stored is not None:
@@ -91,7 +90,8 @@ def merge_batch(spark: SparkSession, table_dir: str, batch_id: int, feed_rows: D
     else:
         merged = incoming
     version = f"v-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-    merged.write.mode("errorifexists").partitionBy(*K).parquet(f"{table_dir}/{version}")
+    spread = spread_for_write(merged, K, ("match_id",))
+    spread.write.mode("errorifexists").partitionBy(*K).parquet(f"{table_dir}/{version}")
     (
         touched.select(F.lit(batch_id).cast("long").alias("batch_id"), F.lit(version).alias("version"), *K)
         .coalesce(1)

@@ -52,20 +52,17 @@ def flatten_feed(feed: DataFrame) -> DataFrame:
     )
 
 
-def feed_states(feed: DataFrame) -> DataFrame:
-    """Each feed row in canonical match shape plus its (fetched_at, fetch_id) version.
-
-    Club names are stripped of surrounding white space but not yet aliased.
-    """
+def _raw_states(feed: DataFrame) -> DataFrame:
+    """The columns a match state needs, as landed (no parsing yet)."""
     return feed.select(
         "competition",
         "season",
         F.col("id").alias("match_id"),
         "matchday",
-        kickoff_instant("utc_date").alias("kickoff"),
+        "utc_date",
         "status",
-        strip_space("home_team.short_name").alias("home_team"),
-        strip_space("away_team.short_name").alias("away_team"),
+        F.col("home_team.short_name").alias("home_name"),
+        F.col("away_team.short_name").alias("away_name"),
         F.col("score.full_time.home").alias("home_goals"),
         F.col("score.full_time.away").alias("away_goals"),
         F.col("score.winner").alias("winner"),
@@ -74,21 +71,53 @@ def feed_states(feed: DataFrame) -> DataFrame:
     )
 
 
-def latest_state(states: DataFrame, keep_version: bool = False) -> DataFrame:
-    """Reduce versioned match states to the newest per match_id.
+def newest_by_version(
+    df: DataFrame, key: str = "match_id", version=("fetched_at", "fetch_id"), keep_version: bool = False
+) -> DataFrame:
+    """The row with the greatest version per key.
 
-    A max over a struct led by (fetched_at, fetch_id) is an ordinary hash
-    aggregate, so each task pre-reduces its rows before the shuffle by
-    match_id; a match seen in thousands of responses never gathers in one place.
-    Equal versions are identical rows, so the choice among them does not matter.
+    `max_by` is an ordinary aggregate with a partial step, so each task keeps
+    only its newest row per key before the shuffle; a key seen in thousands of
+    responses never gathers its rows in one place. Equal versions are identical
+    rows, so the choice among them does not matter.
     """
-    payload = [c for c in MATCH_COLUMNS if c != "match_id"]
-    newest = states.groupBy("match_id").agg(
-        F.max(F.struct("fetched_at", "fetch_id", *payload)).alias("s")
-    )
-    cols = [F.col(f"s.{c}").alias(c) if c != "match_id" else F.col("match_id") for c in MATCH_COLUMNS]
+    payload = [c for c in df.columns if c != key and (keep_version or c not in version)]
+    newest = df.groupBy(key).agg(F.max_by(F.struct(*payload), F.struct(*version)).alias("_s"))
+    return newest.select(key, *[F.col(f"_s.{c}").alias(c) for c in payload])
+
+
+def _shape(raw: DataFrame, keep_version: bool) -> DataFrame:
+    cols = [
+        "competition",
+        "season",
+        "match_id",
+        "matchday",
+        kickoff_instant("utc_date").alias("kickoff"),
+        "status",
+        strip_space("home_name").alias("home_team"),
+        strip_space("away_name").alias("away_team"),
+        "home_goals",
+        "away_goals",
+        "winner",
+    ]
     if keep_version:
-        cols += [F.col("s.fetched_at").alias("fetched_at"), F.col("s.fetch_id").alias("fetch_id")]
+        cols += ["fetched_at", "fetch_id"]
+    return raw.select(*cols)
+
+
+def latest_feed_states(feed: DataFrame, keep_version: bool = False) -> DataFrame:
+    """Newest state of every match in canonical match shape, names not yet aliased.
+
+    Kickoff parsing and name cleaning run after the reduction, once per match
+    instead of once per landed copy.
+    """
+    return _shape(newest_by_version(_raw_states(feed), keep_version=True), keep_version)
+
+
+def latest_state(states: DataFrame, keep_version: bool = False) -> DataFrame:
+    """Reduce versioned canonical match rows to the newest per match_id."""
+    newest = newest_by_version(states.select(*MATCH_COLUMNS, "fetched_at", "fetch_id"), keep_version=True)
+    cols = MATCH_COLUMNS + (["fetched_at", "fetch_id"] if keep_version else [])
     return newest.select(*cols)
 
 
@@ -113,7 +142,7 @@ def apply_aliases(df: DataFrame, aliases: DataFrame, columns: list[str]) -> Data
 
 def current_matches(feed: DataFrame, aliases: DataFrame, keep_version: bool = False) -> DataFrame:
     """Latest state of every match in canonical match shape, club names aliased."""
-    latest = latest_state(feed_states(feed), keep_version=keep_version)
+    latest = latest_feed_states(feed, keep_version=keep_version)
     cols = MATCH_COLUMNS + (["fetched_at", "fetch_id"] if keep_version else [])
     return apply_aliases(latest, aliases, ["home_team", "away_team"]).select(*cols)
 

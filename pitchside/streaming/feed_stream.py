@@ -17,6 +17,7 @@ from pyspark.sql.utils import AnalysisException
 from pitchside.operators.reshape import team_matches
 from pitchside.operators.table import STANDINGS_COLUMNS, standings
 from pitchside.plans.upsert import merge_batch, read_stored
+from pitchside.plans.writes import spread_for_write
 from pitchside.rules import K
 from pitchside.functions.timeparse import utc_wall_clock
 from pitchside.sources.feed import FINISHED_MATCHES_SQL, finished
@@ -84,7 +85,8 @@ def stream_standings(
         matches = read_stored(spark, table_dir).join(changed, list(K), "left_semi")
         revised = standings(team_matches(finished(matches)))
         (
-            revised.write.mode("overwrite")
+            spread_for_write(revised, K, ("team",))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*K)
             .parquet(standings_dir)
