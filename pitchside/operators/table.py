@@ -223,6 +223,22 @@ def season_projection(summary: DataFrame, sizes: DataFrame, rules: Rules = DEFAU
     )
 
 
+def projection_from_summary(summary: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """season_projection from a season_summary, which already carries the club count."""
+    length = (F.lit(rules.meetings_per_season) * (F.col("clubs") - 1)).cast("int")
+    remaining = (length - F.col("played")).cast("long")
+    expected = F.col("points") / F.col("played") * remaining + F.col("points")
+    return summary.select(
+        *K,
+        "team",
+        length.alias("season_length"),
+        remaining.alias("remaining"),
+        (remaining * rules.win_points + F.col("points")).alias("max_points"),
+        expected.alias("expected_points"),
+        F.rint(expected).cast("long").alias("expected_rounded"),
+    )
+
+
 def latest_matchdays(matches: DataFrame) -> DataFrame:
     """Latest round played per table, with finished and scheduled match counts."""
     fin = (F.col("status") == "FINISHED") & F.col("home_goals").isNotNull() & F.col("away_goals").isNotNull()
@@ -608,3 +624,162 @@ FROM s LEFT JOIN s p ON p.competition = s.competition AND p.season = s.season -
 """
 
 DISTINCT_CLUBS_SQL = ROSTER_SQL
+
+
+def season_summary(
+    matches: DataFrame, rules: Rules = DEFAULT_RULES, focus: str | None = None
+) -> DataFrame:
+    """Every per-club measure of the report in one pass over the current matches.
+
+    All matches (any status) are unpivoted once; one grouped aggregate keyed by
+    (K, team) computes the finished-match measures conditionally, keeps the
+    club's results in kickoff order, and takes the next scheduled fixture. The
+    table-level values (latest round, club count) and the previous-round table
+    then come from windows over K on the aggregated rows, which hold one
+    table's clubs each, so the matches are read and shuffled once.
+    Rows are the clubs with at least one finished match.
+    """
+    fin = (F.col("status") == "FINISHED") & F.col("home_goals").isNotNull() & F.col("away_goals").isNotNull()
+    sides = F.array(
+        F.struct(
+            F.lit("H").alias("venue"),
+            F.col("home_team").alias("team"),
+            F.col("away_team").alias("opponent"),
+            F.col("home_goals").alias("goals_for"),
+            F.col("away_goals").alias("goals_against"),
+        ),
+        F.struct(
+            F.lit("A").alias("venue"),
+            F.col("away_team").alias("team"),
+            F.col("home_team").alias("opponent"),
+            F.col("away_goals").alias("goals_for"),
+            F.col("home_goals").alias("goals_against"),
+        ),
+    )
+    rows = matches.select(
+        *K, "match_id", "matchday", "kickoff", "status", fin.alias("fin"),
+        F.concat(F.col("home_goals").cast("string"), F.lit("-"), F.col("away_goals").cast("string")).alias("score"),
+        F.inline(sides),
+    )
+    result = F.when(F.col("goals_for") > F.col("goals_against"), "W").when(
+        F.col("goals_for") == F.col("goals_against"), "D"
+    ).otherwise("L")
+    rows = rows.withColumn("result", F.when(F.col("fin"), result)).withColumn(
+        "points",
+        F.when(F.col("result") == "W", rules.win_points)
+        .when(F.col("result") == "D", rules.draw_points)
+        .when(F.col("result") == "L", rules.loss_points),
+    )
+    f = F.col("fin")
+    home = f & (F.col("venue") == "H")
+    away = f & (F.col("venue") == "A")
+    aggs = [
+        F.count_if(f).alias("played"),
+        F.count_if(F.col("result") == "W").alias("won"),
+        F.count_if(F.col("result") == "D").alias("drawn"),
+        F.count_if(F.col("result") == "L").alias("lost"),
+        F.sum(F.when(f, F.col("goals_for"))).cast("long").alias("goals_for"),
+        F.sum(F.when(f, F.col("goals_against"))).cast("long").alias("goals_against"),
+        F.sum("points").cast("long").alias("points"),
+        F.count_if(home).alias("home_played"),
+        F.coalesce(F.sum(F.when(home, F.col("points"))), F.lit(0)).cast("long").alias("home_points"),
+        F.count_if(away).alias("away_played"),
+        F.coalesce(F.sum(F.when(away, F.col("points"))), F.lit(0)).cast("long").alias("away_points"),
+        F.count_if(f & (F.col("goals_against") == 0)).alias("clean_sheets"),
+        F.max(F.when(f, F.col("matchday"))).alias("_club_latest"),
+        F.sort_array(
+            F.collect_list(
+                F.when(
+                    f,
+                    F.struct(
+                        "kickoff", "match_id", "result", "points", "matchday",
+                        (F.col("goals_for") - F.col("goals_against")).alias("gd"),
+                    ),
+                )
+            )
+        ).alias("games"),
+        F.min(
+            F.when(F.col("status") == "SCHEDULED", F.struct("kickoff", "match_id", "opponent", "venue"))
+        ).alias("_next"),
+    ]
+    if focus is not None:
+        vs = f & (F.col("opponent") == F.lit(focus))
+        focus_points = (
+            F.when(F.col("result") == "L", rules.win_points)
+            .when(F.col("result") == "D", rules.draw_points)
+            .otherwise(rules.loss_points)
+        )
+        own = F.concat(F.col("goals_against").cast("string"), F.lit("-"), F.col("goals_for").cast("string"))
+        aggs += [
+            F.count_if(vs).alias("meetings"),
+            F.sum(F.when(vs, focus_points)).cast("long").alias("focus_points_raw"),
+            F.min(F.when(vs & (F.col("venue") == "A"), F.struct("kickoff", "match_id", "score", own.alias("own")))).alias("_fh"),
+            F.min(F.when(vs & (F.col("venue") == "H"), F.struct("kickoff", "match_id", "score", own.alias("own")))).alias("_fa"),
+        ]
+    s = rows.groupBy(*K, "team").agg(*aggs)
+    seq = F.array_join(F.transform("games", lambda g: g["result"]), "")
+    # At least 1: clubs with no finished match yet have an empty list here.
+    last_n = F.greatest(F.least(F.col("played"), F.lit(rules.form_length)), F.lit(1)).cast("int")
+    form = F.substring(seq, -rules.form_length, rules.form_length)
+    in_last = F.filter("games", lambda g: g["matchday"] == F.col("_club_latest"))
+    # Arrays are reduced to scalars here, before any window over the table key,
+    # so a table's window partition holds one small row per club.
+    s = s.select(
+        "*",
+        (F.col("goals_for") - F.col("goals_against")).alias("goal_diff"),
+        seq.alias("seq"),
+        form.alias("form"),
+        F.reverse(form).alias("form_newest_first"),
+        (
+            F.aggregate(F.slice("games", -last_n, last_n), F.lit(0).cast("long"), lambda acc, g: acc + g["points"])
+            / F.lit(float(rules.form_points_max))
+        ).alias("form_share"),
+        F.array_max(F.transform(F.split(seq, "L"), lambda x: F.length(x))).cast("long").alias("longest_unbeaten"),
+        F.length(F.substring_index(seq, "L", -1)).cast("long").alias("current_unbeaten"),
+        F.size(in_last).alias("_last_n"),
+        F.aggregate(in_last, F.lit(0).cast("long"), lambda acc, g: acc + g["points"]).alias("_last_pts"),
+        F.aggregate(in_last, F.lit(0).cast("long"), lambda acc, g: acc + g["gd"]).alias("_last_gd"),
+        F.col("_next.match_id").alias("next_match_id"),
+        F.concat(F.col("_next.opponent"), F.lit(" ("), F.col("_next.venue"), F.lit(")")).alias("next_label"),
+    ).drop("games", "_next")
+    per_table = Window.partitionBy(*K)
+    s = s.withColumn("clubs", F.count(F.lit(1)).over(per_table)).withColumn(
+        "latest_matchday", F.max("_club_latest").over(per_table)
+    )
+    s = s.where(F.col("played") > 0)
+    # The previous table leaves out the club's matches of the table's latest round.
+    in_latest = F.col("latest_matchday").isNotNull() & (F.col("_club_latest") == F.col("latest_matchday"))
+    prev_played = F.col("played") - F.when(in_latest, F.col("_last_n")).otherwise(0)
+    has_prev = F.col("_prev_played") > 0
+    s = (
+        s.withColumn("_prev_played", prev_played)
+        .withColumn(
+            "previous_points",
+            F.when(has_prev, F.col("points") - F.when(in_latest, F.col("_last_pts")).otherwise(0)),
+        )
+        .withColumn(
+            "previous_goal_diff",
+            F.when(has_prev, F.col("goal_diff") - F.when(in_latest, F.col("_last_gd")).otherwise(0)),
+        )
+    )
+    for k in range(1, rules.form_length + 1):
+        s = s.withColumn(f"f{k}", _slot(F.col("seq"), F.col("played"), k))
+    if focus is not None:
+        s = s.select(
+            "*",
+            F.col("_fh.score").alias("focus_home"),
+            F.col("_fh.own").alias("focus_home_own"),
+            F.col("_fa.score").alias("focus_away"),
+            F.col("_fa.own").alias("focus_away_own"),
+        ).drop("_fh", "_fa")
+    s = number_positions(s, table_order())
+    prev_window = Window.partitionBy(*K, has_prev).orderBy(
+        F.desc("previous_points"), F.desc("previous_goal_diff"), F.asc("team")
+    )
+    s = s.withColumn("previous_position", F.when(has_prev, F.row_number().over(prev_window)))
+    return s.withColumn(
+        "movement",
+        F.when(F.col("position") < F.col("previous_position"), "▲")
+        .when(F.col("position") > F.col("previous_position"), "▼")
+        .otherwise("="),
+    )

@@ -114,10 +114,7 @@ def clean_sheets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def season_projection(spark: SparkSession, folder: str) -> DataFrame:
-    m = _matches(spark, folder)
-    return _table.season_projection(
-        _table.team_summary(_team_matches(_feed.finished(m))), _table.roster_sizes(m)
-    )
+    return _table.projection_from_summary(_table.season_summary(_matches(spark, folder)))
 
 
 def recent_form(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,8 +130,10 @@ def unbeaten_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def position_movement(spark: SparkSession, folder: str) -> DataFrame:
-    m = _matches(spark, folder)
-    return _table.position_movement(_team_matches(_feed.finished(m)), _table.latest_matchdays(m))
+    return _table.season_summary(_matches(spark, folder)).select(
+        *K, "team", "position", "latest_matchday", "previous_points", "previous_goal_diff",
+        "previous_position", "movement",
+    )
 
 
 def result_from_winner(spark: SparkSession, folder: str) -> DataFrame:

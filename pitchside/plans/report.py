@@ -13,13 +13,11 @@ from pyspark.sql import functions as F
 
 from pitchside.functions.rounding import round_exact
 from pitchside.functions.text import crest_tag, html_escape
-from pitchside.operators.schedule import next_fixture
 from pitchside.operators.table import (
     STANDINGS_COLUMNS,
-    latest_matchdays,
     number_positions,
     roster,
-    roster_sizes,
+    season_summary,
     table_order,
     team_summary,
 )
@@ -48,18 +46,17 @@ def crest_lookup(table: DataFrame, crests: DataFrame) -> DataFrame:
 
 
 def league_report(matches: DataFrame, crests: DataFrame, focus: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The full report of every competition and season, one row per club."""
-    tm = team_matches(finished(matches), rules)
-    latest = latest_matchdays(matches)
-    s = team_summary(tm, rules, focus=focus, latest=latest)
-    s = s.join(bounded_broadcast(roster_sizes(matches)), list(K), "left")
+    """The full report of every competition and season, one row per club.
+
+    One pass over the current matches (season_summary) plus a size-checked
+    broadcast of the crest list.
+    """
+    s = season_summary(matches, rules, focus=focus)
     s = s.join(
         bounded_broadcast(crests.select(F.col("team").alias("_crest_team"), "url")),
         F.col("team") == F.col("_crest_team"),
         "left",
     )
-    nxt = next_fixture(matches).select(*K, "team", F.col("label").alias("next_opponent"))
-    s = s.join(nxt, [*K, "team"], "left")
     p = F.col("played")
     remaining = F.lit(rules.meetings_per_season) * (F.col("clubs") - 1) - p
     met = F.col("meetings") > 0
@@ -106,7 +103,7 @@ def league_report(matches: DataFrame, crests: DataFrame, focus: str, rules: Rule
         ),
         (remaining * rules.win_points + F.col("points")).cast("long").alias("max_points"),
         F.rint(F.col("points") / p * remaining + F.col("points")).cast("long").alias("expected_rounded"),
-        "next_opponent",
+        F.col("next_label").alias("next_opponent"),
     )
 
 
