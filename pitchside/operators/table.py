@@ -137,7 +137,9 @@ def team_summary(
             F.col("_fa.score").alias("focus_away"),
             F.col("_fa.own").alias("focus_away_own"),
         ).drop("_fh", "_fa")
-    s = number_positions(s, table_order())
+    # Arrays and sequences are dropped before the window over the table key,
+    # so a table's window partition holds one small row per club.
+    s = number_positions(s.drop("games", "seq"), table_order())
     if latest is not None:
         has_prev = F.col("_prev_played") > 0
         prev_window = Window.partitionBy(*K, has_prev).orderBy(
