@@ -26,7 +26,7 @@ from pitchside.plans import report as _report
 from pitchside.plans import upsert as _upsert
 from pitchside.plans import writes as _writes
 from pitchside.rules import K
-from pitchside.session import scratch_dir
+from pitchside.session import checkpoint_dir, scratch_dir
 from pitchside.sources import archive as _archive
 from pitchside.sources import catalogue as _cat
 from pitchside.sources import feed as _feed
@@ -53,6 +53,17 @@ def _matches(spark: SparkSession, folder: str) -> DataFrame:
     return _feed.current_matches(_t(spark, folder, "match_feed"), _t(spark, folder, "club_aliases"))
 
 
+def _shared_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Current matches materialised once in the shared checkpoint folder.
+
+    For jobs that read the matches in several branches: each branch would
+    otherwise repeat the reduction of the landed feed, because the branches
+    prune different columns and their plans cannot share an exchange.
+    """
+    checkpoint_dir(spark)
+    return _matches(spark, folder).checkpoint(eager=True)
+
+
 def _tm(spark: SparkSession, folder: str) -> DataFrame:
     return _team_matches(_feed.finished(_matches(spark, folder)))
 
@@ -141,7 +152,7 @@ def result_from_winner(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def standings_as_of(spark: SparkSession, folder: str, n: int = AS_OF_MATCHDAY) -> DataFrame:
-    m = _matches(spark, folder)
+    m = _shared_matches(spark, folder)
     return _table.standings_as_of(_team_matches(_feed.finished(m)), _table.roster(m), n)
 
 
@@ -189,7 +200,7 @@ def dated_report_write(spark: SparkSession, folder: str, run_date: str | None =
 def focus_table_as_of(
     spark: SparkSession, folder: str, n: int = AS_OF_MATCHDAY, focus: str = FOCUS_CLUB
 ) -> DataFrame:
-    return _report.focus_table_as_of(_matches(spark, folder), n, focus)
+    return _report.focus_table_as_of(_shared_matches(spark, folder), n, focus)
 
 
 def snapshot_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,14 +210,14 @@ def snapshot_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def standings_every_matchday(spark: SparkSession, folder: str) -> DataFrame:
-    m = _matches(spark, folder)
+    m = _shared_matches(spark, folder)
     return _table.standings_every_matchday(
         _team_matches(_feed.finished(m)), _table.roster(m), _table.latest_matchdays(m)
     )
 
 
 def title_clinch(spark: SparkSession, folder: str) -> DataFrame:
-    m = _matches(spark, folder)
+    m = _shared_matches(spark, folder)
     tm = _team_matches(_feed.finished(m))
     latest = _table.latest_matchdays(m)
     clubs = _table.roster(m)
@@ -255,7 +266,7 @@ def rearranged_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def schedule_integrity(spark: SparkSession, folder: str) -> DataFrame:
-    m = _matches(spark, folder)
+    m = _shared_matches(spark, folder)
     return _sched.schedule_integrity(m, _table.roster_sizes(m))
 
 
