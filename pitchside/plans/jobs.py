@@ -78,7 +78,7 @@ def _summary(spark: SparkSession, folder: str, focus: str | None = None) -> Data
 def current_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Current matches, written partitioned by (competition, season) and read back."""
     path = scratch_dir(spark, "matches")
-    _writes.write_snapshot(_matches(spark, folder), path, tiebreak=("match_id",))
+    _writes.write_snapshot(_matches(spark, folder), path)
     return spark.read.schema(_feed.MATCHES_DDL).parquet(path).select(*_feed.MATCH_COLUMNS)
 
 
@@ -324,7 +324,7 @@ def archive_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Archive lines as canonical matches, written with the quarantined lines beside them."""
     path = scratch_dir(spark, "archive")
     matches, quarantine = _archive.archive_ingest(_t(spark, folder, "result_files"))
-    _writes.write_snapshot(matches, f"{path}/matches", tiebreak=("match_id",))
+    _writes.write_snapshot(matches, f"{path}/matches")
     quarantine.write.mode("overwrite").parquet(f"{path}/quarantine")
     ddl = (
         "competition string, season int, match_id bigint, kickoff timestamp, status string, "

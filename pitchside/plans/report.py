@@ -166,7 +166,7 @@ def write_report_html(report: DataFrame, path: str, run_date: str) -> None:
     """
     docs = report_html(report).withColumn("run_date", F.lit(run_date))
     (
-        spread_for_write(docs.select("run_date", *K, "html"), K, ())
+        spread_for_write(docs.select("run_date", *K, "html"), K)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_date", *K)

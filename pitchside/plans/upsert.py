@@ -90,7 +90,7 @@ def merge_batch(spark: SparkSession, table_dir: str, batch_id: int, feed_rows: D
     else:
         merged = incoming
     version = f"v-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-    spread = spread_for_write(merged, K, ("match_id",))
+    spread = spread_for_write(merged, K)
     spread.write.mode("errorifexists").partitionBy(*K).parquet(f"{table_dir}/{version}")
     (
         touched.select(F.lit(batch_id).cast("long").alias("batch_id"), F.lit(version).alias("version"), *K)

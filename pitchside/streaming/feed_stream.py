@@ -85,7 +85,7 @@ def stream_standings(
         matches = read_stored(spark, table_dir).join(changed, list(K), "left_semi")
         revised = standings(team_matches(finished(matches)))
         (
-            spread_for_write(revised, K, ("team",))
+            spread_for_write(revised, K)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*K)
