@@ -28,39 +28,46 @@ STORED_DDL = MATCHES_DDL + ", fetched_at timestamp, fetch_id bigint"
 _COMMITS_DDL = "batch_id bigint, version string, competition string, season int"
 
 
-def _commits(spark: SparkSession, table_dir: str) -> DataFrame | None:
+def _commits(spark: SparkSession, table_dir: str) -> list:
+    """Commit records (batch_id, version, competition, season): table metadata only."""
     try:
-        return spark.read.schema(_COMMITS_DDL).json(f"{table_dir}/_commits")
+        return spark.read.schema(_COMMITS_DDL).json(f"{table_dir}/_commits").collect()
     except AnalysisException:
-        return None
+        return []
 
 
 def committed_batches(spark: SparkSession, table_dir: str) -> set[int]:
-    c = _commits(spark, table_dir)
-    if c is None:
-        return set()
-    return {r["batch_id"] for r in c.select("batch_id").distinct().collect()}
+    return {r["batch_id"] for r in _commits(spark, table_dir)}
+
+
+def _newest_versions(commits: list) -> dict[tuple, str]:
+    newest: dict[tuple, tuple[int, str]] = {}
+    for r in commits:
+        key = (r["competition"], r["season"])
+        if key not in newest or (r["batch_id"], r["version"]) > newest[key]:
+            newest[key] = (r["batch_id"], r["version"])
+    return {k: v for k, (_, v) in newest.items()}
 
 
-def _current(spark: SparkSession, table_dir: str, only: DataFrame | None = None) -> DataFrame | None:
+def _current(spark: SparkSession, table_dir: str, commits: list, only: DataFrame | None = None) -> DataFrame | None:
     """For each K, its rows in the newest committed version that contains it.
 
-    Only the list of version folders reaches the driver; which K each version
-    supplies stays a DataFrame, applied as a semi-join on the partition columns.
+    The versions each K comes from are applied as a semi-join on the partition
+    columns, so a version folder is read only for the tables it supplies.
     """
-    c = _commits(spark, table_dir)
-    if c is None:
+    newest = _newest_versions(commits)
+    if not newest:
         return None
-    newest = c.groupBy(*K).agg(F.max(F.struct("batch_id", "version")).alias("v")).select(
-        *K, F.col("v.version").alias("version")
+    keys = spark.createDataFrame(
+        [(c, s, v) for (c, s), v in newest.items()], "competition string, season int, version string"
     )
     if only is not None:
-        newest = newest.join(only, list(K), "left_semi")
-    versions = sorted(r["version"] for r in newest.select("version").distinct().collect())
+        keys = keys.join(only, list(K), "left_semi")
     out = None
-    for v in versions:
-        keys = newest.where(F.col("version") == v).select(*K)
-        part = spark.read.schema(STORED_DDL).parquet(f"{table_dir}/{v}").join(keys, list(K), "left_semi")
+    for v in sorted(set(newest.values())):
+        part = spark.read.schema(STORED_DDL).parquet(f"{table_dir}/{v}").join(
+            F.broadcast(keys.where(F.col("version") == v).select(*K)), list(K), "left_semi"
+        )
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -68,7 +75,7 @@ def _current(spark: SparkSession, table_dir: str, only: DataFrame | None = None)
 def read_stored(spark: SparkSession, table_dir: str, with_version: bool = False) -> DataFrame:
     """The stored matches table as of the last committed batch."""
     cols = MATCH_COLUMNS + (["fetched_at", "fetch_id"] if with_version else [])
-    current = _current(spark, table_dir)
+    current = _current(spark, table_dir, _commits(spark, table_dir))
     if current is None:
         return spark.createDataFrame([], STORED_DDL).select(*cols)
     return current.select(*cols)
@@ -80,11 +87,12 @@ def merge_batch(spark: SparkSession, table_dir: str, batch_id: int, feed_rows: D
     A batch row replaces the stored row of its match only with a greater
     (fetched_at, fetch_id), so a late file never overwrites a newer state.
     """
-    if batch_id in committed_batches(spark, table_dir):
+    commits = _commits(spark, table_dir)
+    if batch_id in {r["batch_id"] for r in commits}:
         return False
     incoming = apply_aliases(latest_feed_states(feed_rows, keep_version=True), aliases, ["home_team", "away_team"])
     touched = incoming.select(*K).distinct()
-    stored = _current(spark, table_dir, only=touched)
+    stored = _current(spark, table_dir, commits, only=touched)
     if stored is not None:
         merged = latest_state(stored.unionByName(incoming.select(*stored.columns)), keep_version=True)
     else:
@@ -92,8 +100,10 @@ def merge_batch(spark: SparkSession, table_dir: str, batch_id: int, feed_rows: D
     version = f"v-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
     spread = spread_for_write(merged, K)
     spread.write.mode("errorifexists").partitionBy(*K).parquet(f"{table_dir}/{version}")
+    # The commit lists the tables the new version holds, read back from what was written.
+    written = spark.read.schema(STORED_DDL).parquet(f"{table_dir}/{version}").select(*K).distinct()
     (
-        touched.select(F.lit(batch_id).cast("long").alias("batch_id"), F.lit(version).alias("version"), *K)
+        written.select(F.lit(batch_id).cast("long").alias("batch_id"), F.lit(version).alias("version"), *K)
         .coalesce(1)
         .write.mode("append")
         .json(f"{table_dir}/_commits")
