@@ -217,3 +217,84 @@ WITH n AS (
 a AS (SELECT DISTINCT name, alias FROM club_aliases)
 SELECT n.name, coalesce(a.alias, n.name) AS shown FROM n LEFT JOIN a ON a.name = n.name
 """
+
+
+def read_match_json(spark, paths, competition: str | None = None, season: int | None = None) -> DataFrame:
+    """Read landed JSON responses of the main feed into match_feed rows.
+
+    Each file is one response: `{"fetch_id", "fetched_at", "matches": [...]}`
+    with match objects named as in the feed (`utcDate`, `homeTeam.shortName`,
+    `score.fullTime`...). The schema is declared, so no inference pass runs.
+    Competition and season come from the landing path
+    `.../competition=<code>/season=<year>/...` unless given; landed_at is the
+    file's modification time.
+    """
+    from pyspark.sql.types import (
+        ArrayType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
+    )
+
+    pair = StructType([StructField("home", IntegerType()), StructField("away", IntegerType())])
+    team = StructType([StructField("id", LongType()), StructField("shortName", StringType())])
+    match = StructType(
+        [
+            StructField("id", LongType()),
+            StructField("utcDate", StringType()),
+            StructField("status", StringType()),
+            StructField("matchday", IntegerType()),
+            StructField("homeTeam", team),
+            StructField("awayTeam", team),
+            StructField(
+                "score",
+                StructType(
+                    [
+                        StructField("winner", StringType()),
+                        StructField("fullTime", pair),
+                        StructField("halfTime", pair),
+                    ]
+                ),
+            ),
+        ]
+    )
+    response = StructType(
+        [
+            StructField("fetch_id", LongType()),
+            StructField("fetched_at", TimestampType()),
+            StructField("matches", ArrayType(match)),
+        ]
+    )
+    raw = spark.read.schema(response).option("multiLine", True).json(paths)
+    path = F.col("_metadata.file_path")
+    comp = F.lit(competition) if competition is not None else F.regexp_extract(path, r"competition=([^/]+)", 1)
+    seas = (
+        F.lit(season) if season is not None else F.regexp_extract(path, r"season=(\d+)", 1).try_cast("int")
+    )
+    rows = raw.select(
+        "fetch_id",
+        "fetched_at",
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        comp.alias("competition"),
+        seas.cast("int").alias("season"),
+        F.explode("matches").alias("m"),
+    )
+    return rows.select(
+        "fetch_id",
+        "fetched_at",
+        "landed_at",
+        "competition",
+        "season",
+        F.col("m.id").alias("id"),
+        F.col("m.utcDate").alias("utc_date"),
+        F.col("m.status").alias("status"),
+        F.col("m.matchday").alias("matchday"),
+        F.struct(F.col("m.homeTeam.id").alias("id"), F.col("m.homeTeam.shortName").alias("short_name")).alias(
+            "home_team"
+        ),
+        F.struct(F.col("m.awayTeam.id").alias("id"), F.col("m.awayTeam.shortName").alias("short_name")).alias(
+            "away_team"
+        ),
+        F.struct(
+            F.col("m.score.winner").alias("winner"),
+            F.col("m.score.fullTime").alias("full_time"),
+            F.col("m.score.halfTime").alias("half_time"),
+        ).alias("score"),
+    )

@@ -213,3 +213,38 @@ SELECT *, row_number() OVER (PARTITION BY league_id, season
           ORDER BY points DESC, goal_diff DESC, team_id) AS position
 FROM a
 """
+
+
+def read_fixture_json(spark, paths) -> DataFrame:
+    """Read landed responses of the fixture feed (one JSON envelope per file).
+
+    The envelope's `parameters` carry the league and season of the request;
+    `response` keeps the declared fixture structure, so the result has the
+    fixture_pages shape and every fixture job applies unchanged.
+    """
+    from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
+
+    from pitchside.sources.tables import FIXTURE
+
+    envelope = StructType(
+        [
+            StructField("get", StringType()),
+            StructField(
+                "parameters", StructType([StructField("league", StringType()), StructField("season", StringType())])
+            ),
+            StructField("errors", ArrayType(StringType())),
+            StructField("results", LongType()),
+            StructField("response", ArrayType(FIXTURE)),
+            StructField("fetched_at", TimestampType()),
+        ]
+    )
+    raw = spark.read.schema(envelope).option("multiLine", True).json(paths)
+    return raw.select(
+        F.col("parameters.league").try_cast("bigint").alias("league_id"),
+        F.col("parameters.season").try_cast("int").alias("season"),
+        F.coalesce(F.col("fetched_at"), F.col("_metadata.file_modification_time")).alias("fetched_at"),
+        "get",
+        F.coalesce(F.col("errors"), F.array().cast("array<string>")).alias("errors"),
+        "results",
+        F.coalesce(F.col("response"), F.array().cast(ArrayType(FIXTURE))).alias("response"),
+    )
