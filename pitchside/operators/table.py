@@ -785,3 +785,35 @@ def season_summary(
         .when(F.col("position") > F.col("previous_position"), "▼")
         .otherwise("="),
     )
+
+
+def form_table(tm: DataFrame, last: int = 6, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The table over each club's last `last` finished matches of the season.
+
+    The per-club top-n filter plans as a window group limit, so each task keeps
+    only a club's newest matches before the shuffle.
+    """
+    newest = Window.partitionBy(*K, "team").orderBy(F.desc("kickoff"), F.desc("match_id"))
+    recent = tm.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") <= last)
+    t = recent.groupBy(*K, "team").agg(
+        F.count(F.lit(1)).alias("played"),
+        F.count_if(F.col("result") == "W").alias("won"),
+        F.count_if(F.col("result") == "D").alias("drawn"),
+        F.count_if(F.col("result") == "L").alias("lost"),
+        F.sum("goals_for").cast("long").alias("goals_for"),
+        F.sum("goals_against").cast("long").alias("goals_against"),
+        F.sum("points").cast("long").alias("points"),
+    )
+    t = t.withColumn("goal_diff", F.col("goals_for") - F.col("goals_against"))
+    return number_positions(t, table_order()).select(*STANDINGS_COLUMNS)
+
+
+FORM_TABLE_SQL = f"""
+WITH tm AS ({TEAM_MATCHES_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY competition, season, team
+                                   ORDER BY kickoff DESC, match_id DESC) AS n FROM tm),
+t AS (SELECT competition, season, team, {_TOTALS} FROM r WHERE n <= 6 GROUP BY ALL)
+SELECT *, row_number() OVER (PARTITION BY competition, season
+          ORDER BY points DESC, goal_diff DESC, team) AS position
+FROM t
+"""

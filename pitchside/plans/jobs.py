@@ -253,6 +253,17 @@ def biggest_wins(spark: SparkSession, folder: str) -> DataFrame:
     return _sched.biggest_wins(_feed.finished(_matches(spark, folder)))
 
 
+def form_table(spark: SparkSession, folder: str, last: int = 6) -> DataFrame:
+    """The table over each club's last six finished matches of every season."""
+    return _table.form_table(_tm(spark, folder), last)
+
+
+def fixture_difficulty(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean current position and points rate of each club's remaining opponents."""
+    m = _shared_matches(spark, folder)
+    return _sched.fixture_difficulty(m, _table.standings(_team_matches(_feed.finished(m))))
+
+
 def head_to_head_all_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return _h2h.head_to_head_all_pairs(_tm(spark, folder))
 
