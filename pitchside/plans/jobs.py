@@ -83,6 +83,7 @@ def current_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def matches_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored matches table after merging landed batches by match id."""
     path = scratch_dir(spark, "upsert")
     return _upsert.upsert_in_batches(
         spark, path, _t(spark, folder, "match_feed"), _t(spark, folder, "club_aliases"), batches=6
@@ -90,14 +91,17 @@ def matches_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_flatten(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed match object of the main feed as flat typed columns."""
     return _feed.flatten_feed(_t(spark, folder, "match_feed"))
 
 
 def kickoff_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct kickoff text and its zone-free UTC wall-clock time."""
     return _hist.kickoff_parse(_t(spark, folder, "match_feed"))
 
 
 def alias_clubs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every club name of the feed (stripped) and the name it is displayed as."""
     return _feed.club_names(_t(spark, folder, "match_feed"), _t(spark, folder, "club_aliases"))
 
 
@@ -105,42 +109,52 @@ def alias_clubs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def team_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Two team rows per finished match, from each club's side."""
     return _tm(spark, folder).select(*TEAM_MATCH_COLUMNS)
 
 
 def standings(spark: SparkSession, folder: str) -> DataFrame:
+    """League table of every competition and season."""
     return _table.standings(_tm(spark, folder))
 
 
 def per_game_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Win rate and per-game goals, goal difference and points of every club."""
     return _table.per_game_rates(_summary(spark, folder))
 
 
 def venue_splits(spark: SparkSession, folder: str) -> DataFrame:
+    """Home and away matches, points and points per game of every club."""
     return _table.venue_splits(_summary(spark, folder))
 
 
 def clean_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches without a goal conceded, per club and table."""
     return _table.clean_sheets(_summary(spark, folder))
 
 
 def season_projection(spark: SparkSession, folder: str) -> DataFrame:
+    """Maximum reachable and projected points of every club."""
     return _table.projection_from_summary(_table.season_summary(_matches(spark, folder)))
 
 
 def recent_form(spark: SparkSession, folder: str) -> DataFrame:
+    """The last five results as text, oldest first and newest first."""
     return _summary(spark, folder).select(*K, "team", "form", "form_newest_first")
 
 
 def form_slots(spark: SparkSession, folder: str) -> DataFrame:
+    """The last five results as single slots and the share of their points won."""
     return _summary(spark, folder).select(*K, "team", "f5", "f4", "f3", "f2", "f1", "form_share")
 
 
 def unbeaten_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Longest and current unbeaten runs of every club per table."""
     return _summary(spark, folder).select(*K, "team", "longest_unbeaten", "current_unbeaten")
 
 
 def position_movement(spark: SparkSession, folder: str) -> DataFrame:
+    """Position before the latest round and the movement marker."""
     return _table.season_summary(_matches(spark, folder)).select(
         *K, "team", "position", "latest_matchday", "previous_points", "previous_goal_diff",
         "previous_position", "movement",
@@ -148,39 +162,48 @@ def position_movement(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def result_from_winner(spark: SparkSession, folder: str) -> DataFrame:
+    """Each side's result of finished matches read from the winner flag."""
     return _sched.result_from_winner(_matches(spark, folder))
 
 
 def standings_as_of(spark: SparkSession, folder: str, n: int = AS_OF_MATCHDAY) -> DataFrame:
+    """Table of every competition and season after a matchday, roster included."""
     m = _shared_matches(spark, folder)
     return _table.standings_as_of(_team_matches(_feed.finished(m)), _table.roster(m), n)
 
 
 def head_to_head(spark: SparkSession, folder: str, focus: str = FOCUS_CLUB) -> DataFrame:
+    """Points the focus club took from each opponent it met, per table."""
     return _h2h.head_to_head(_tm(spark, folder), focus)
 
 
 def focus_scores(spark: SparkSession, folder: str, focus: str = FOCUS_CLUB) -> DataFrame:
+    """Scorelines of each club's earliest meetings with the focus club, by venue."""
     return _h2h.focus_scores(_summary(spark, folder, focus), focus)
 
 
 def next_fixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Each club's next scheduled match and its label."""
     return _sched.next_fixture(_matches(spark, folder))
 
 
 def latest_matchday(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest round played per table, with finished and scheduled counts."""
     return _table.latest_matchdays(_matches(spark, folder))
 
 
 def crest_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each table row's crest URL and escaped image tag."""
     return _report.crest_lookup(standings(spark, folder), _t(spark, folder, "crests"))
 
 
 def distinct_clubs(spark: SparkSession, folder: str) -> DataFrame:
+    """Clubs per table and the number of current matches each appears in."""
     return _table.roster(_matches(spark, folder))
 
 
 def latest_matches(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The twenty most recent finished matches of each table, newest first."""
     return _sched.latest_matches(_feed.finished(_matches(spark, folder)), k)
 
 
@@ -192,6 +215,7 @@ def league_report(spark: SparkSession, folder: str, focus: str = FOCUS_CLUB) ->
 
 
 def dated_report_write(spark: SparkSession, folder: str, run_date: str | None = None) -> DataFrame:
+    """Standings written under the run date; a rerun replaces only its own date."""
     path = scratch_dir(spark, "dated")
     _writes.write_dated(standings(spark, folder), path, run_date or _dt.date.today().isoformat())
     return _writes.read_dated(spark, path, STANDINGS_DDL).select("run_date", *_table.STANDINGS_COLUMNS)
@@ -200,16 +224,19 @@ def dated_report_write(spark: SparkSession, folder: str, run_date: str | None =
 def focus_table_as_of(
     spark: SparkSession, folder: str, n: int = AS_OF_MATCHDAY, focus: str = FOCUS_CLUB
 ) -> DataFrame:
+    """Table after a matchday for a focus club, with rounded rates and its record."""
     return _report.focus_table_as_of(_shared_matches(spark, folder), n, focus)
 
 
 def snapshot_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Standings stored partitioned by competition and season and read back."""
     path = scratch_dir(spark, "snapshot")
     _writes.write_snapshot(standings(spark, folder), path)
     return _writes.read_snapshot(spark, path, STANDINGS_DDL, _table.STANDINGS_COLUMNS)
 
 
 def standings_every_matchday(spark: SparkSession, folder: str) -> DataFrame:
+    """The table of every competition and season after each matchday."""
     m = _shared_matches(spark, folder)
     return _table.standings_every_matchday(
         _team_matches(_feed.finished(m)), _table.roster(m), _table.latest_matchdays(m)
@@ -217,6 +244,7 @@ def standings_every_matchday(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def title_clinch(spark: SparkSession, folder: str) -> DataFrame:
+    """Matchday after which each complete season's champion could not be caught."""
     m = _shared_matches(spark, folder)
     tm = _team_matches(_feed.finished(m))
     latest = _table.latest_matchdays(m)
@@ -230,26 +258,32 @@ def title_clinch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def points_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Each club's points gap to the leader and to the club above."""
     return _table.points_gaps(standings(spark, folder))
 
 
 def all_time_table(spark: SparkSession, folder: str) -> DataFrame:
+    """All-time table per competition, summed over every season's table."""
     return _table.all_time_table(standings(spark, folder))
 
 
 def season_over_season(spark: SparkSession, folder: str) -> DataFrame:
+    """Each club's points and position against its previous season."""
     return _table.season_over_season(standings(spark, folder))
 
 
 def home_advantage(spark: SparkSession, folder: str) -> DataFrame:
+    """Shares of home wins, draws and away wins and goals per match, per table."""
     return _sched.home_advantage(_feed.finished(_matches(spark, folder)))
 
 
 def scoreline_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each final scoreline occurs per competition."""
     return _sched.scoreline_counts(_feed.finished(_matches(spark, folder)))
 
 
 def biggest_wins(spark: SparkSession, folder: str) -> DataFrame:
+    """The five widest winning margins of each table."""
     return _sched.biggest_wins(_feed.finished(_matches(spark, folder)))
 
 
@@ -265,18 +299,22 @@ def fixture_difficulty(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def head_to_head_all_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """All-time record of every club against every opponent, per competition."""
     return _h2h.head_to_head_all_pairs(_tm(spark, folder))
 
 
 def unbeaten_run_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every unbeaten run of every club across seasons, with its span."""
     return _runs.unbeaten_run_spans(_tm(spark, folder))
 
 
 def rearranged_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches overtaken by a later round that kicked off earlier."""
     return _sched.rearranged_matches(_matches(spark, folder))
 
 
 def schedule_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    """Double round robin checks per table."""
     m = _shared_matches(spark, folder)
     return _sched.schedule_integrity(m, _table.roster_sizes(m))
 
@@ -288,6 +326,7 @@ def catalogue_latest_matches(
     season_id: int = CATALOGUE_SEASON_ID,
     k: int = 20,
 ) -> DataFrame:
+    """Most recent finished matches of the table a catalogue entry names."""
     return _sched.catalogue_latest_matches(
         _t(spark, folder, "competitions"), _feed.finished(_matches(spark, folder)), competition_id, season_id, k
     )
@@ -297,22 +336,27 @@ def catalogue_latest_matches(
 
 
 def kickoff_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches whose announced kickoff moved between feed snapshots."""
     return _hist.kickoff_changes(_t(spark, folder, "match_feed"))
 
 
 def score_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Finished matches whose score changed between snapshots."""
     return _hist.score_corrections(_t(spark, folder, "match_feed"))
 
 
 def match_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per change of a match's status, kickoff or score between snapshots."""
     return _hist.match_change_log(_t(spark, folder, "match_feed"))
 
 
 def feed_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Load-quality counts of the landed feed per competition and season."""
     return _hist.feed_quality(_t(spark, folder, "match_feed"))
 
 
 def feed_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """How current and timely the landed feed is, per competition."""
     return _hist.feed_freshness(_t(spark, folder, "match_feed"))
 
 
@@ -320,14 +364,17 @@ def feed_freshness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def results_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive lines with the named columns typed and the date parsed."""
     return _archive.results_csv_scan(_t(spark, folder, "result_files"))
 
 
 def archive_union(spark: SparkSession, folder: str) -> DataFrame:
+    """All archive lines by column name, with competition and season from the file path."""
     return _archive.archive_union(_t(spark, folder, "result_files"))
 
 
 def archive_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive files of a season range and set of divisions, with their line counts."""
     return _archive.archive_selection(_t(spark, folder, "result_files"))
 
 
@@ -365,6 +412,7 @@ def match_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fixture_export(spark: SparkSession, folder: str) -> DataFrame:
+    """All fixture-feed fixtures exported as CSV and a typed snapshot."""
     rows = _fix.fixture_flatten(_t(spark, folder, "fixture_pages"))
     path = scratch_dir(spark, "fixtures")
     _writes.export_with_count(rows, f"{path}/csv", f"{path}/parquet", "fixture_export")
@@ -372,26 +420,32 @@ def fixture_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive dates written day first with two- or four-digit years, parsed."""
     return _archive.mixed_dates(_t(spark, folder, "result_files"))
 
 
 def season_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Season of each archive match from its date, and its archive season code."""
     return _archive.season_labels(_t(spark, folder, "result_files"))
 
 
 def division_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Division codes with their names and line counts."""
     return _archive.division_labels(_t(spark, folder, "result_files"))
 
 
 def chronological_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """A dense, zero-based chronological match id over the whole archive."""
     return _archive.chronological_ids(_t(spark, folder, "result_files"))
 
 
 def first_last_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """First and last five archive matches in chronological order."""
     return _archive.first_last_rows(_archive.chronological_ids(_t(spark, folder, "result_files")), n)
 
 
 def csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive team rows written as CSV and read back with the declared schema."""
     rows = _arch.team_results(_t(spark, folder, "result_files")).select(*_arch.TEAM_RESULT_COLUMNS)
     path = scratch_dir(spark, "csv")
     _writes.write_csv(rows, path)
@@ -399,18 +453,22 @@ def csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def referee_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Discipline and outcome profile of each referee per division and season."""
     return _arch.referee_summary(_t(spark, folder, "result_files"))
 
 
 def team_match_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Season totals of match statistics for and against every archive club."""
     return _arch.team_match_stats(_t(spark, folder, "result_files"))
 
 
 def half_time_turnarounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive matches where the side leading at half time did not win."""
     return _arch.half_time_turnarounds(_t(spark, folder, "result_files"))
 
 
 def promotion_relegation(spark: SparkSession, folder: str) -> DataFrame:
+    """Clubs that changed tier between consecutive archive seasons."""
     return _arch.promotion_relegation(_t(spark, folder, "result_files"))
 
 
@@ -418,22 +476,27 @@ def promotion_relegation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fixture_flatten(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per fixture of every fixture-feed response."""
     return _fix.fixture_flatten(_t(spark, folder, "fixture_pages"))
 
 
 def fixture_envelope_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Each fixture-feed response with its claimed and delivered counts and a verdict."""
     return _fix.envelope_verdict(_t(spark, folder, "fixture_pages"))
 
 
 def fixture_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Current state of every fixture from the newest usable response."""
     return _fix.fixture_latest(_t(spark, folder, "fixture_pages"))
 
 
 def fixture_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """League tables of the fixture feed, keyed by league, season and club id."""
     return _fix.fixture_standings(_fix.fixture_latest(_t(spark, folder, "fixture_pages")))
 
 
 def catalogue_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """One catalogue row per country and competition name, the smallest ids kept."""
     return _cat.catalogue_dedup(_t(spark, folder, "competitions"))
 
 
@@ -449,6 +512,7 @@ def jdbc_scan(spark: SparkSession, folder: str, limit: int | None = None) -> Dat
 
 
 def row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row, distinct-row and fixture counts of every landed table, as a load check."""
     names = ["match_feed", "result_files", "fixture_pages", "competitions", "club_aliases", "crests"]
     return _writes.row_counts({n: _t(spark, folder, n) for n in names})
 
@@ -457,26 +521,32 @@ def row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Elo rating of every club per competition after all its finished matches."""
     return _ratings.elo_ratings(_feed.finished(_matches(spark, folder)))
 
 
 def colley_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Colley ratings per table from wins, draws and losses."""
     return _ratings.colley_ratings(_tm(spark, folder))
 
 
 def poisson_strengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Maximum-likelihood attack and defence strengths per table."""
     m = _feed.finished(_matches(spark, folder))
     return _ratings.poisson_strengths(m, _table.standings(_team_matches(m)))
 
 
 def approx_distinct_clubs(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate count of distinct clubs per competition (HyperLogLog sketch)."""
     return _approx.approx_distinct_clubs(_t(spark, folder, "match_feed"))
 
 
 def approx_goal_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of goals per finished match, per competition."""
     return _approx.approx_goal_quantiles(_feed.finished(_matches(spark, folder)))
 
 
 def approx_referee_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate count of distinct referees per archive division and season."""
     return _approx.approx_referee_load(_t(spark, folder, "result_files"))
 
