@@ -9,6 +9,7 @@ read back.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,8 @@ AS_OF_MATCHDAY = 10
 CATALOGUE_COMPETITION_ID = 2
 CATALOGUE_SEASON_ID = 20231
 
+LOG = logging.getLogger("pitchside.jobs")
+
 STANDINGS_DDL = (
     "competition string, season int, team string, played bigint, won bigint, drawn bigint, "
     "lost bigint, goals_for bigint, goals_against bigint, goal_diff bigint, points bigint, position int"
@@ -399,7 +402,8 @@ def team_results(spark: SparkSession, folder: str) -> DataFrame:
     rows = _arch.team_results(_t(spark, folder, "result_files")).select(*_arch.TEAM_RESULT_COLUMNS)
     ordered = rows.orderBy(F.asc_nulls_last("match_date"), F.asc_nulls_last("referee"))
     path = scratch_dir(spark, "team-results")
-    _writes.export_with_count(ordered, f"{path}/csv", f"{path}/parquet", "team_results")
+    written = _writes.export_with_count(ordered, f"{path}/csv", f"{path}/parquet", "team_results")
+    LOG.info("team_results: wrote %d rows to %s", written, path)
     return rows
 
 
@@ -415,7 +419,8 @@ def fixture_export(spark: SparkSession, folder: str) -> DataFrame:
     """All fixture-feed fixtures exported as CSV and a typed snapshot."""
     rows = _fix.fixture_flatten(_t(spark, folder, "fixture_pages"))
     path = scratch_dir(spark, "fixtures")
-    _writes.export_with_count(rows, f"{path}/csv", f"{path}/parquet", "fixture_export")
+    written = _writes.export_with_count(rows, f"{path}/csv", f"{path}/parquet", "fixture_export")
+    LOG.info("fixture_export: wrote %d rows to %s", written, path)
     return rows
 
 
@@ -481,8 +486,11 @@ def fixture_flatten(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fixture_envelope_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Each fixture-feed response with its claimed and delivered counts and a verdict."""
-    return _fix.envelope_verdict(_t(spark, folder, "fixture_pages"))
+    """Each fixture-feed response with its counts and verdict; failed ones are set aside."""
+    pages = _t(spark, folder, "fixture_pages")
+    _, aside = _fix.set_aside(pages)
+    aside.write.mode("overwrite").parquet(scratch_dir(spark, "fixture-set-aside"))
+    return _fix.envelope_verdict(pages)
 
 
 def fixture_latest(spark: SparkSession, folder: str) -> DataFrame:
