@@ -38,6 +38,29 @@ def _slot(seq: Column, played: Column, k: int) -> Column:
     return F.substring(seq, F.greatest(played - F.lit(k - 1), F.lit(1)).cast("int"), 1)
 
 
+def _sequence_measures(rules: Rules) -> list[Column]:
+    """Form, form share and unbeaten runs from `games`, a club's results in kickoff order.
+
+    `seq` is the results joined into one string; runs are the pieces between
+    losses. The form-share slice length is at least 1, since clubs with no
+    finished match yet have an empty list.
+    """
+    seq = F.array_join(F.transform("games", lambda g: g["result"]), "")
+    last_n = F.greatest(F.least(F.col("played"), F.lit(rules.form_length)), F.lit(1)).cast("int")
+    form = F.substring(seq, -rules.form_length, rules.form_length)
+    return [
+        seq.alias("seq"),
+        form.alias("form"),
+        F.reverse(form).alias("form_newest_first"),
+        (
+            F.aggregate(F.slice("games", -last_n, last_n), F.lit(0).cast("long"), lambda acc, g: acc + g["points"])
+            / F.lit(float(rules.form_points_max))
+        ).alias("form_share"),
+        F.array_max(F.transform(F.split(seq, "L"), lambda x: F.length(x))).cast("long").alias("longest_unbeaten"),
+        F.length(F.substring_index(seq, "L", -1)).cast("long").alias("current_unbeaten"),
+    ]
+
+
 def team_summary(
     tm: DataFrame,
     rules: Rules = DEFAULT_RULES,
@@ -107,26 +130,7 @@ def team_summary(
             ),
         ]
     s = tm.groupBy(*K, "team").agg(*aggs)
-    seq = F.array_join(F.transform("games", lambda g: g["result"]), "")
-    last_n = F.least(F.col("played"), F.lit(rules.form_length)).cast("int")
-    form = F.substring(seq, -rules.form_length, rules.form_length)
-    s = s.select(
-        "*",
-        (F.col("goals_for") - F.col("goals_against")).alias("goal_diff"),
-        seq.alias("seq"),
-        form.alias("form"),
-        F.reverse(form).alias("form_newest_first"),
-        (
-            F.aggregate(
-                F.slice("games", -last_n, last_n), F.lit(0).cast("long"), lambda acc, g: acc + g["points"]
-            )
-            / F.lit(float(rules.form_points_max))
-        ).alias("form_share"),
-        F.array_max(F.transform(F.split(seq, "L"), lambda x: F.length(x))).cast("long").alias(
-            "longest_unbeaten"
-        ),
-        F.length(F.substring_index(seq, "L", -1)).cast("long").alias("current_unbeaten"),
-    )
+    s = s.select("*", (F.col("goals_for") - F.col("goals_against")).alias("goal_diff"), *_sequence_measures(rules))
     for k in range(1, rules.form_length + 1):
         s = s.withColumn(f"f{k}", _slot(F.col("seq"), F.col("played"), k))
     if focus is not None:
@@ -719,25 +723,13 @@ def season_summary(
             F.min(F.when(vs & (F.col("venue") == "H"), F.struct("kickoff", "match_id", "score", own.alias("own")))).alias("_fa"),
         ]
     s = rows.groupBy(*K, "team").agg(*aggs)
-    seq = F.array_join(F.transform("games", lambda g: g["result"]), "")
-    # At least 1: clubs with no finished match yet have an empty list here.
-    last_n = F.greatest(F.least(F.col("played"), F.lit(rules.form_length)), F.lit(1)).cast("int")
-    form = F.substring(seq, -rules.form_length, rules.form_length)
     in_last = F.filter("games", lambda g: g["matchday"] == F.col("_club_latest"))
     # Arrays are reduced to scalars here, before any window over the table key,
     # so a table's window partition holds one small row per club.
     s = s.select(
         "*",
         (F.col("goals_for") - F.col("goals_against")).alias("goal_diff"),
-        seq.alias("seq"),
-        form.alias("form"),
-        F.reverse(form).alias("form_newest_first"),
-        (
-            F.aggregate(F.slice("games", -last_n, last_n), F.lit(0).cast("long"), lambda acc, g: acc + g["points"])
-            / F.lit(float(rules.form_points_max))
-        ).alias("form_share"),
-        F.array_max(F.transform(F.split(seq, "L"), lambda x: F.length(x))).cast("long").alias("longest_unbeaten"),
-        F.length(F.substring_index(seq, "L", -1)).cast("long").alias("current_unbeaten"),
+        *_sequence_measures(rules),
         F.size(in_last).alias("_last_n"),
         F.aggregate(in_last, F.lit(0).cast("long"), lambda acc, g: acc + g["points"]).alias("_last_pts"),
         F.aggregate(in_last, F.lit(0).cast("long"), lambda acc, g: acc + g["gd"]).alias("_last_gd"),
