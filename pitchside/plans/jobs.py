@@ -313,7 +313,7 @@ def unbeaten_run_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def rearranged_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Matches overtaken by a later round that kicked off earlier."""
-    return _sched.rearranged_matches(_matches(spark, folder))
+    return _sched.rearranged_matches(_shared_matches(spark, folder))
 
 
 def schedule_integrity(spark: SparkSession, folder: str) -> DataFrame:
