@@ -359,3 +359,14 @@ def test_standings_plan_prunes_columns_and_stays_in_the_jvm(spark):
 def test_alias_lookup_is_broadcast_when_small(spark):
     plan = _plan(jobs.alias_clubs(spark, data_folder(SMALL)))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_league_report_reads_the_feed_once(spark):
+    from pitchside.plans import report as report_plan
+
+    folder = data_folder(SMALL)
+    rep = report_plan.league_report(jobs._matches(spark, folder), read_table(spark, folder, "crests"), jobs.FOCUS_CLUB)
+    plan = _plan(rep)
+    feed_scans = [line for line in plan.split("\n") if "FileScan" in line and "match_feed" in line]
+    assert len(feed_scans) == 1, feed_scans
+    assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
