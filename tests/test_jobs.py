@@ -370,3 +370,38 @@ def test_league_report_reads_the_feed_once(spark):
     feed_scans = [line for line in plan.split("\n") if "FileScan" in line and "match_feed" in line]
     assert len(feed_scans) == 1, feed_scans
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_jdbc_scan_reads_every_row_and_limits_only_when_asked(spark):
+    folder = data_folder(SMALL)
+    full = jobs.jdbc_scan(spark, folder)
+    want = sorted(tuple(r) for r in read_table(spark, folder, "competitions").collect())
+    assert sorted(tuple(r) for r in full.collect()) == want
+    assert jobs.jdbc_scan(spark, folder, limit=3).count() == 3
+
+
+def test_archive_ingest_quarantines_lines_that_cannot_form_a_match(spark):
+    from pitchside.sources.tables import RESULT_FILES
+
+    def line(n, date, home, away, fthg, ftag, time=None):
+        values = {"Div": "E0", "Date": date, "Time": time, "HomeTeam": home, "AwayTeam": away, "FTHG": fthg, "FTAG": ftag}
+        return tuple(["2021/E0.csv", n] + [values.get(f.name) for f in RESULT_FILES.fields[2:]])
+
+    # Made-up archive lines: valid, abandoned, bad date, missing club, same club, blank.
+    rows = [
+        line(2, "14/08/21", " Dolley ", "Wex", 2, 1, "15:00"),
+        line(3, "14/08/21", "Penham", "Varwood", None, None),
+        line(4, "31/02/21", "Penham", "Wex", 1, 1),
+        line(5, "15/08/21", None, "Wex", 0, 0),
+        line(6, "15/08/21", "Wex", "Wex ", 0, 0),
+        tuple(["2021/E0.csv", 7] + [None] * (len(RESULT_FILES.fields) - 2)),
+    ]
+    lines = spark.createDataFrame(rows, RESULT_FILES)
+    matches, quarantine = archive.archive_ingest(lines)
+    got = {r["home_team"]: r for r in matches.collect()}
+    assert set(got) == {"Dolley", "Penham"}
+    assert got["Dolley"]["status"] == "FINISHED" and got["Dolley"]["winner"] == "HOME_TEAM"
+    assert got["Dolley"]["kickoff"] == dt.datetime(2021, 8, 14, 15, 0)
+    assert got["Penham"]["status"] == "ABANDONED" and got["Penham"]["winner"] is None
+    reasons = {r["line_no"]: r["reason"] for r in quarantine.collect()}
+    assert reasons == {4: "no valid date", 5: "no home team", 6: "same club on both sides"}
