@@ -211,10 +211,17 @@ def latest_matches(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
 
 
 def league_report(spark: SparkSession, folder: str, focus: str = FOCUS_CLUB) -> DataFrame:
-    """The report of every table; also written as one HTML document per table, run-dated."""
-    report = _report.league_report(_matches(spark, folder), _t(spark, folder, "crests"), focus).cache()
-    _report.write_report_html(report, scratch_dir(spark, "report-html"), _dt.date.today().isoformat())
-    return report
+    """The report of every table; also written as one HTML document per table, run-dated.
+
+    The report is written once as a table; the HTML documents are built from
+    that table and the job returns it, so the report is computed once.
+    """
+    path = scratch_dir(spark, "report")
+    report = _report.league_report(_matches(spark, folder), _t(spark, folder, "crests"), focus)
+    report.write.mode("overwrite").parquet(f"{path}/table")
+    written = spark.read.parquet(f"{path}/table").select(*_report.REPORT_COLUMNS)
+    _report.write_report_html(written, f"{path}/html", _dt.date.today().isoformat())
+    return written
 
 
 def dated_report_write(spark: SparkSession, folder: str, run_date: str | None = None) -> DataFrame:

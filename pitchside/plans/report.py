@@ -21,7 +21,6 @@ from pitchside.operators.table import (
     table_order,
     team_summary,
 )
-from pitchside.plans.writes import spread_for_write
 from pitchside.rules import DEFAULT_RULES, K, Rules
 from pitchside.session import bounded_broadcast
 from pitchside.sources.feed import finished
@@ -165,8 +164,12 @@ def write_report_html(report: DataFrame, path: str, run_date: str) -> None:
     Dynamic partition overwrite replaces only the tables of this run's date.
     """
     docs = report_html(report).withColumn("run_date", F.lit(run_date))
+    # One row per table: hash partitioning spreads the documents over all
+    # tasks with no risk of skew, and each document is written by one task.
+    n = int(report.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        spread_for_write(docs.select("run_date", *K, "html"), K)
+        docs.select("run_date", *K, "html")
+        .repartition(n, *K)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_date", *K)

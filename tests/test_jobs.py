@@ -365,6 +365,8 @@ def test_league_report_reads_the_feed_once(spark):
     from pitchside.plans import report as report_plan
 
     folder = data_folder(SMALL)
+    # Another test may have cached an equal report; its cached plan would print twice.
+    spark.catalog.clearCache()
     rep = report_plan.league_report(jobs._matches(spark, folder), read_table(spark, folder, "crests"), jobs.FOCUS_CLUB)
     plan = _plan(rep)
     feed_scans = [line for line in plan.split("\n") if "FileScan" in line and "match_feed" in line]
