@@ -407,3 +407,13 @@ def test_archive_ingest_quarantines_lines_that_cannot_form_a_match(spark):
     assert got["Penham"]["status"] == "ABANDONED" and got["Penham"]["winner"] is None
     reasons = {r["line_no"]: r["reason"] for r in quarantine.collect()}
     assert reasons == {4: "no valid date", 5: "no home team", 6: "same club on both sides"}
+
+
+def test_movement_from_team_rows_equals_the_one_pass_summary(spark):
+    from pitchside.operators import table
+
+    folder = data_folder(SMALL)
+    m = jobs._matches(spark, folder)
+    from_rows = table.position_movement(team_matches(feed.finished(m)), table.latest_matchdays(m))
+    one_pass = jobs.position_movement(spark, folder)
+    assert sorted(map(tuple, from_rows.collect())) == sorted(map(tuple, one_pass.collect()))
