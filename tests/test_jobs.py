@@ -417,3 +417,19 @@ def test_movement_from_team_rows_equals_the_one_pass_summary(spark):
     from_rows = table.position_movement(team_matches(feed.finished(m)), table.latest_matchdays(m))
     one_pass = jobs.position_movement(spark, folder)
     assert sorted(map(tuple, from_rows.collect())) == sorted(map(tuple, one_pass.collect()))
+
+
+def test_snapshot_read_of_one_table_prunes_partitions(spark):
+    from pitchside.operators.table import STANDINGS_COLUMNS
+    from pitchside.plans import writes
+
+    folder = data_folder(SMALL)
+    table = jobs.standings(spark, folder)
+    path = scratch_dir(spark, "snapshot-test")
+    writes.write_snapshot(table, path)
+    comp, season = table.select("competition", "season").orderBy("competition", "season").first()
+    one = writes.read_snapshot_table(spark, path, jobs.STANDINGS_DDL, STANDINGS_COLUMNS, comp, season)
+    want = sorted(tuple(r) for r in table.where((F.col("competition") == comp) & (F.col("season") == season)).collect())
+    assert sorted(tuple(r) for r in one.collect()) == want
+    plan = _plan(one)
+    assert "PartitionFilters: [" in plan and "isnotnull(competition" in plan
