@@ -28,6 +28,11 @@ def table_order(*extra: Column) -> list[Column]:
     return [F.desc("points"), F.desc("goal_diff"), *extra, F.asc("team")]
 
 
+def rules_order(rules: Rules) -> list[Column]:
+    """The table order with the rules' extra tie-break keys."""
+    return table_order(*[F.desc(c) for c in rules.tiebreak])
+
+
 def number_positions(df: DataFrame, order: list[Column], keys=K, name: str = "position") -> DataFrame:
     """Positions 1..n per table with no gaps or shares."""
     return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
@@ -143,7 +148,7 @@ def team_summary(
         ).drop("_fh", "_fa")
     # Arrays and sequences are dropped before the window over the table key,
     # so a table's window partition holds one small row per club.
-    s = number_positions(s.drop("games", "seq"), table_order())
+    s = number_positions(s.drop("games", "seq"), rules_order(rules))
     if latest is not None:
         has_prev = F.col("_prev_played") > 0
         prev_window = Window.partitionBy(*K, has_prev).orderBy(
@@ -766,7 +771,7 @@ def season_summary(
             F.col("_fa.score").alias("focus_away"),
             F.col("_fa.own").alias("focus_away_own"),
         ).drop("_fh", "_fa")
-    s = number_positions(s, table_order())
+    s = number_positions(s, rules_order(rules))
     prev_window = Window.partitionBy(*K, has_prev).orderBy(
         F.desc("previous_points"), F.desc("previous_goal_diff"), F.asc("team")
     )

@@ -65,3 +65,23 @@ def test_unbeaten_spans_cover_every_unbeaten_result(spark):
         ("A", 1006): (2, True),
         ("C", 1000): (3, True),
     }
+
+
+def test_tiebreak_keys_come_from_the_rules(spark):
+    from pitchside.rules import AS_OF_RULES
+
+    # Same points and goal difference; B scored more goals.
+    rows = [
+        ("X", 2020, 1, 1, dt.datetime(2020, 8, 1), "H", "A", "Z", 1, 0, "W", 3, "1-0", "1-0"),
+        ("X", 2020, 2, 1, dt.datetime(2020, 8, 1), "H", "B", "Y", 3, 2, "W", 3, "3-2", "3-2"),
+    ]
+    schema = (
+        "competition string, season int, match_id bigint, matchday int, kickoff timestamp, venue string, "
+        "team string, opponent string, goals_for int, goals_against int, result string, points int, "
+        "score string, own_score string"
+    )
+    tm = spark.createDataFrame(rows, schema)
+    default = {r["team"]: r["position"] for r in team_summary(tm).collect()}
+    as_of = {r["team"]: r["position"] for r in team_summary(tm, AS_OF_RULES).collect()}
+    assert default == {"A": 1, "B": 2}
+    assert as_of == {"B": 1, "A": 2}
