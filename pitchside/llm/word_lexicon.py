@@ -10,6 +10,7 @@ the tokenizer itself.
 from __future__ import annotations
 
 import functools
+import gc
 import os
 import re
 import tempfile
@@ -166,13 +167,11 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
 
     def merge(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
     def learn(self, words: set[str]) -> None:
         """Remember the ids of words that aren't known yet."""
-        if len(self.known) + len(words) > REMEMBERED:
-            self.known = {}
         missing = list(words)
         if self.lexicon is not None:
             numbers = self.lexicon.find([w.encode() for w in missing])
@@ -184,21 +183,16 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        out: list[bytes] = []
-        for text in texts:
-            if _UNUSUAL.search(text) or any(s in text for s in self.special):
-                out += self.merge([text])
-                continue
-            words = text.lower().split()
-            known = self.known
-            try:
-                out.append(b"".join([known[w] for w in words]))
-            except KeyError:
-                self.learn({w for w in words if w not in known})
-                if self.known is not known:  # it was full and began anew
-                    self.learn({w for w in words if w not in self.known})
-                out.append(b"".join([self.known[w] for w in words]))
-        return out
+        whole = [bool(_UNUSUAL.search(t)) or any(s in t for s in self.special) for t in texts]
+        split = [[] if alone else t.lower().split() for t, alone in zip(texts, whole, strict=True)]
+        if len(self.known) > REMEMBERED:
+            self.known = {}
+        self.learn({w for words in split for w in words if w not in self.known})
+        known = self.known
+        return [
+            self.merge([text])[0] if alone else b"".join([known[w] for w in words])
+            for text, alone, words in zip(texts, whole, split, strict=True)
+        ]
 
 
 class Decoder:
@@ -284,8 +278,19 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, text: str = "text", size:
     lexicon = build_lexicon(docs, tokenizer_json, text, size)
 
     def start() -> Callable[[pa.Array], list[pa.Array]]:
+        # Spark runs a task on each core; the tokenizer must not start threads beside them.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = _encoder(tokenizer_json, SparkFiles.get(lexicon))
-        return lambda texts: [pa.array(encoder.encode([t or "" for t in texts.to_pylist()]), pa.binary())]
+
+        def encode(texts: pa.Array) -> list[pa.Array]:
+            # What is remembered has no cycles to search for.
+            gc.disable()
+            try:
+                return [pa.array(encoder.encode([t or "" for t in texts.to_pylist()]), pa.binary())]
+            finally:
+                gc.enable()
+
+        return encode
 
     return add_columns(docs, [text], [T.StructField("token_ids", T.BinaryType())], start)
 
