@@ -69,15 +69,15 @@ def score_corrections(feed: DataFrame) -> DataFrame:
         .withColumn("score", scoreline("home_goals", "away_goals"))
     )
     order = Window.partitionBy("match_id").orderBy("fetched_at", "fetch_id")
-    v = v.withColumn(
-        "changed", F.lag("score").over(order).isNotNull() & (F.lag("score").over(order) != F.col("score"))
-    )
+    final = F.last("score").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    v = v.withColumn("is_final", F.col("score") == final)
+    v = v.withColumn("after_other", F.min("is_final").over(order.rowsBetween(Window.unboundedPreceding, -1)) == F.lit(False))
     per = v.groupBy("match_id").agg(
         F.min(F.struct("fetched_at", "fetch_id", "score")).alias("first"),
         F.max(F.struct("fetched_at", "fetch_id", "score", "competition", "season")).alias("last"),
         F.count_distinct("score").alias("distinct_scores"),
-        # The final score's block starts at the last change point.
-        F.max(F.when(F.col("changed"), F.col("fetched_at"))).alias("corrected_at"),
+        # The first time that the final score replaced another.
+        F.min(F.when(F.col("is_final") & F.col("after_other"), F.col("fetched_at"))).alias("corrected_at"),
     )
     return per.where(F.col("distinct_scores") >= 2).select(
         "match_id",
@@ -203,13 +203,16 @@ FROM v GROUP BY match_id HAVING count(DISTINCT kickoff) >= 2
 SCORE_CORRECTIONS_SQL = f"""
 WITH v AS (SELECT *, home_goals || '-' || away_goals AS score FROM ({_VERSIONED}) x
            WHERE status = 'FINISHED' AND home_goals IS NOT NULL AND away_goals IS NOT NULL),
-l AS (SELECT *, lag(score) OVER (PARTITION BY match_id ORDER BY fetched_at, fetch_id) AS prev FROM v)
+f AS (SELECT *, score = last_value(score) OVER (PARTITION BY match_id ORDER BY fetched_at, fetch_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS is_final FROM v),
+l AS (SELECT *, bool_or(NOT is_final) OVER (PARTITION BY match_id ORDER BY fetched_at, fetch_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS after_other FROM f)
 SELECT match_id, arg_max(competition, (fetched_at, fetch_id)) AS competition,
        arg_max(season, (fetched_at, fetch_id)) AS season,
        arg_min(score, (fetched_at, fetch_id)) AS first_score,
        arg_max(score, (fetched_at, fetch_id)) AS final_score,
        count(DISTINCT score) AS distinct_scores,
-       max(CASE WHEN prev IS NOT NULL AND prev <> score THEN fetched_at END) AS corrected_at
+       min(CASE WHEN is_final AND after_other THEN fetched_at END) AS corrected_at
 FROM l GROUP BY match_id HAVING count(DISTINCT score) >= 2
 """
 

@@ -32,7 +32,9 @@ def _commits(spark: SparkSession, table_dir: str) -> list:
     """Commit records (batch_id, version, competition, season): table metadata only."""
     try:
         return spark.read.schema(_COMMITS_DDL).json(f"{table_dir}/_commits").collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
 
 

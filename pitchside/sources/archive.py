@@ -46,7 +46,8 @@ def read_archive_csv(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """
     raw = spark.read.text(paths, wholetext=True).select(
         F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)$", 1).alias("source_file"),
-        "value",
+        # A byte-order mark would hide the first column's name.
+        F.regexp_replace("value", "^\ufeff", "").alias("value"),
     )
     lines = raw.select("source_file", F.posexplode(F.split("value", r"\r?\n")).alias("idx", "text"))
 
@@ -72,9 +73,13 @@ def read_archive_csv(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     return joined.select("source_file", "line_no", *cols)
 
 
+def _has_value() -> F.Column:
+    return F.greatest(*[F.col(c).isNotNull() for c in ARCHIVE_COLUMNS])
+
+
 def nonblank(lines: DataFrame) -> DataFrame:
     """Lines with any value besides source_file and line_no."""
-    return lines.where(F.greatest(*[F.col(c).isNotNull() for c in ARCHIVE_COLUMNS]))
+    return lines.where(_has_value())
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -124,8 +129,11 @@ def archive_selection(
     last_season: int = 2022,
     divisions: tuple[str, ...] = ("E0", "E1", "E2", "E3"),
 ) -> DataFrame:
-    """Archive files of a season range times a set of division codes, with line counts."""
-    files = nonblank(lines).groupBy("source_file").agg(F.count(F.lit(1)).alias("lines"))
+    """Archive files of a season range times a set of division codes, with their non-blank lines.
+
+    A file with only blank lines is listed with 0.
+    """
+    files = lines.groupBy("source_file").agg(F.count_if(_has_value()).alias("lines"))
     shaped = files.select(
         "source_file",
         path_season().alias("season"),

@@ -276,6 +276,7 @@ def test_csv_roundtrip_keeps_nulls_empty_text_and_accents(spark):
     rows = [
         ("9394/E0.csv", 2, "E0", dt.date(1993, 8, 14), "", "H", "Zélholm, \"Old\" Boys", "Dolley  FC", 1, 0, "W", 3, "1-0"),
         ("9394/E0.csv", 2, None, None, None, "A", "Dolley  FC", None, None, None, None, None, None),
+        ("9394/E0.csv", 3, "E0", None, " M Dean ", "H", "line\nbreak", 'back\\slash "\\"', None, None, None, None, " "),
     ]
     df = spark.createDataFrame(rows, TEAM_RESULTS_DDL)
     path = scratch_dir(spark, "csv-test")
@@ -291,7 +292,7 @@ def test_archive_csv_reader_maps_columns_by_each_files_header(spark, tmp_path):
     old.mkdir()
     new.mkdir()
     (old / "E0.csv").write_text(
-        "Div,Date,HomeTeam,AwayTeam,FTHG,FTAG,FTR\nE0,14/08/93,Dolley,\"Zélholm, FC\",2,1,H\n,,,,,,\n",
+        "\ufeffDiv,Date,HomeTeam,AwayTeam,FTHG,FTAG,FTR\nE0,14/08/93,Dolley,\"Zélholm, FC\",2,1,H\n,,,,,,\n",
         encoding="utf-8",
     )
     (new / "E1.csv").write_text(
@@ -302,6 +303,7 @@ def test_archive_csv_reader_maps_columns_by_each_files_header(spark, tmp_path):
     got = {(r["source_file"], r["line_no"]): r for r in lines.collect()}
     assert set(got) == {("9394/E0.csv", 2), ("9394/E0.csv", 3), ("2021/E1.csv", 2)}
     a = got[("9394/E0.csv", 2)]
+    assert a["Div"] == "E0"
     assert (a["AwayTeam"], a["FTHG"], a["FTAG"], a["Referee"], a["HS"]) == ("Zélholm, FC", 2, 1, None, None)
     b = got[("2021/E1.csv", 2)]
     assert (b["Time"], b["Referee"], b["FTHG"], b["HS"], b["AS"]) == ("15:00", "J Doe", 0, 7, 9)
@@ -310,6 +312,23 @@ def test_archive_csv_reader_maps_columns_by_each_files_header(spark, tmp_path):
     assert (union[("9394/E0.csv", 2)]["season"], union[("2021/E1.csv", 2)]["season"]) == (1993, 2020)
 
 
+def test_files_of_blank_lines_are_listed(spark, tmp_path):
+    (tmp_path / "9394").mkdir()
+    (tmp_path / "9394" / "E0.csv").write_text("Div,Date\n,\n", encoding="utf-8")
+    lines = archive.read_archive_csv(spark, str(tmp_path / "9394" / "E0.csv"))
+    assert [tuple(r) for r in archive.archive_selection(lines).select("source_file", "lines").collect()] == [("9394/E0.csv", 0)]
+
+
+def test_strengths_need_enough_matches():
+    import pandas as pd
+
+    from pitchside.operators.ratings import _poisson_fit
+
+    columns = ["competition", "season", "home_team", "away_team", "games", "home_sum", "away_sum"]
+    one_round = pd.DataFrame([("L", 2024, "A", "B", 1, 1, 2), ("L", 2024, "C", "D", 1, 3, 1)], columns=columns)
+    assert _poisson_fit(one_round).empty
+
+
 def test_dense_ids_equal_a_global_row_number(spark):
     from pyspark.sql import Window
 
