@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.rules import DEFAULT_RULES, K, Rules
-from pitchside.session import bounded_broadcast
 from pitchside.operators.reshape import TEAM_MATCHES_SQL
 from pitchside.sources.feed import CURRENT_MATCHES_SQL, FINISHED_MATCHES_SQL
 
@@ -82,7 +81,7 @@ def team_summary(
     table costs no second pass over the matches.
     """
     if latest is not None:
-        tm = tm.join(bounded_broadcast(latest.select(*K, "latest_matchday")), list(K), "left")
+        tm = tm.join(latest.select(*K, "latest_matchday"), list(K), "left")
     played = F.count(F.lit(1))
     home = F.col("venue") == "H"
     away = F.col("venue") == "A"
@@ -219,7 +218,7 @@ def roster_sizes(matches: DataFrame) -> DataFrame:
 
 def season_projection(summary: DataFrame, sizes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Maximum reachable and projected points from the club count of each table."""
-    s = summary.join(bounded_broadcast(sizes), list(K), "left")
+    s = summary.join(sizes, list(K), "left")
     length = (F.lit(rules.meetings_per_season) * (F.col("clubs") - 1)).cast("int")
     remaining = (length - F.col("played")).cast("long")
     expected = F.col("points") / F.col("played") * remaining + F.col("points")
@@ -315,7 +314,8 @@ def standings_every_matchday(tm: DataFrame, clubs: DataFrame, latest: DataFrame)
     part = [*K, "team"]
     per_day = (
         tm.where(F.col("matchday").isNotNull())
-        .groupBy(*K, "team", "matchday")
+        # Matches before the first matchday count from it on.
+        .groupBy(*K, "team", F.greatest("matchday", F.lit(1)).alias("matchday"))
         .agg(
             F.count(F.lit(1)).alias("d_played"),
             F.sum("points").cast("long").alias("d_points"),
@@ -326,7 +326,7 @@ def standings_every_matchday(tm: DataFrame, clubs: DataFrame, latest: DataFrame)
     )
     days = (
         clubs.select(*K, "team")
-        .join(bounded_broadcast(latest.where(F.col("latest_matchday").isNotNull()).select(*K, "latest_matchday")), list(K))
+        .join(latest.where(F.col("latest_matchday") >= 1).select(*K, "latest_matchday"), list(K))
         .select(*K, "team", F.explode(F.sequence(F.lit(1), F.col("latest_matchday"))).alias("matchday"))
         .repartition(*part)
     )
@@ -368,7 +368,7 @@ def title_clinch(
     season_length = F.lit(rules.meetings_per_season) * (F.col("clubs") - 1)
     reach = F.col("points") + F.lit(rules.win_points) * (season_length - F.col("played"))
     per_day = (
-        every_day.join(bounded_broadcast(top.select(*K, "champion", "clubs")), list(K))
+        every_day.join(top.select(*K, "champion", "clubs"), list(K))
         .groupBy(*K, "matchday")
         .agg(
             F.max(F.when(F.col("team") == F.col("champion"), F.col("points"))).alias("cp"),
@@ -710,7 +710,10 @@ def season_summary(
             )
         ).alias("games"),
         F.min(
-            F.when(F.col("status") == "SCHEDULED", F.struct("kickoff", "match_id", "opponent", "venue"))
+            F.when(
+                F.col("status") == "SCHEDULED",
+                F.struct(F.col("kickoff").isNull(), "kickoff", "match_id", "opponent", "venue"),
+            )
         ).alias("_next"),
     ]
     if focus is not None:

@@ -22,7 +22,6 @@ from pitchside.operators.table import (
     team_summary,
 )
 from pitchside.rules import DEFAULT_RULES, K, Rules
-from pitchside.session import bounded_broadcast
 from pitchside.sources.feed import finished
 from pitchside.operators.reshape import team_matches
 
@@ -38,7 +37,7 @@ REPORT_COLUMNS = [
 
 def crest_lookup(table: DataFrame, crests: DataFrame) -> DataFrame:
     """Each table row's crest URL and escaped image tag ('-' without a crest)."""
-    c = bounded_broadcast(crests.select(F.col("team").alias("_crest_team"), "url"))
+    c = crests.select(F.col("team").alias("_crest_team"), "url")
     return table.join(c, table["team"] == c["_crest_team"], "left").select(
         *K, "team", "url", crest_tag("url").alias("crest")
     )
@@ -52,7 +51,7 @@ def league_report(matches: DataFrame, crests: DataFrame, focus: str, rules: Rule
     """
     s = season_summary(matches, rules, focus=focus)
     s = s.join(
-        bounded_broadcast(crests.select(F.col("team").alias("_crest_team"), "url")),
+        crests.select(F.col("team").alias("_crest_team"), "url"),
         F.col("team") == F.col("_crest_team"),
         "left",
     )

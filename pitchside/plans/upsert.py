@@ -2,14 +2,14 @@
 
 Layout under the table folder:
 
-* ``v-<batch>-<uuid>/competition=../season=..`` holds the merged rows of the
+* ``matches/version=../competition=../season=..`` holds the merged rows of the
   tables (K) a batch touched, written in full before the batch commits;
 * ``_commits/`` holds one small JSON record per committed batch and K.
 
 The current table is, for each K, the partition in the newest committed
-version that contains it. A batch only rewrites the K it touches. A version
-folder without a commit record is ignored, so a stop at any point loses
-nothing, and a committed batch id is never applied twice.
+version that lists it. A batch only rewrites the K it touches. A version
+without a commit record is ignored, so a stop at any point loses nothing, and
+a committed batch id is never applied twice.
 """
 
 from __future__ import annotations
@@ -25,87 +25,70 @@ from pitchside.rules import K
 from pitchside.sources.feed import MATCH_COLUMNS, MATCHES_DDL, apply_aliases, latest_feed_states, latest_state
 
 STORED_DDL = MATCHES_DDL + ", fetched_at timestamp, fetch_id bigint"
+STORED_COLUMNS = [*MATCH_COLUMNS, "fetched_at", "fetch_id"]
 _COMMITS_DDL = "batch_id bigint, version string, competition string, season int"
 
 
-def _commits(spark: SparkSession, table_dir: str) -> list:
-    """Commit records (batch_id, version, competition, season): table metadata only."""
+def _commits(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Commit records (batch_id, version, competition, season)."""
     try:
-        return spark.read.schema(_COMMITS_DDL).json(f"{table_dir}/_commits").collect()
+        return spark.read.schema(_COMMITS_DDL).json(f"{table_dir}/_commits")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return []
+        return spark.createDataFrame([], _COMMITS_DDL)
 
 
-def committed_batches(spark: SparkSession, table_dir: str) -> set[int]:
-    return {r["batch_id"] for r in _commits(spark, table_dir)}
+def touched_tables(spark: SparkSession, table_dir: str, batch_id: int) -> DataFrame:
+    """The tables (K) that a committed batch rewrote, also those it left without matches."""
+    return _commits(spark, table_dir).where(F.col("batch_id") == batch_id).select(*K).distinct()
 
 
-def _newest_versions(commits: list) -> dict[tuple, str]:
-    newest: dict[tuple, tuple[int, str]] = {}
-    for r in commits:
-        key = (r["competition"], r["season"])
-        if key not in newest or (r["batch_id"], r["version"]) > newest[key]:
-            newest[key] = (r["batch_id"], r["version"])
-    return {k: v for k, (_, v) in newest.items()}
+def _current(spark: SparkSession, table_dir: str) -> DataFrame:
+    """For each K, its rows in the newest committed version that lists it.
 
-
-def _current(spark: SparkSession, table_dir: str, commits: list, only: DataFrame | None = None) -> DataFrame | None:
-    """For each K, its rows in the newest committed version that contains it.
-
-    The versions each K comes from are applied as a semi-join on the partition
-    columns, so a version folder is read only for the tables it supplies.
+    One scan over the versions still in use, of which there are at most as many
+    as tables; their names are all that reaches the driver.
     """
-    newest = _newest_versions(commits)
-    if not newest:
-        return None
-    keys = spark.createDataFrame(
-        [(c, s, v) for (c, s), v in newest.items()], "competition string, season int, version string"
+    newest = F.max(F.struct("batch_id", "version"))["version"].alias("version")
+    listed = _commits(spark, table_dir).groupBy(*K).agg(newest)
+    versions = [r["version"] for r in listed.select("version").distinct().collect()]
+    if not versions:
+        return spark.createDataFrame([], STORED_DDL).select(*STORED_COLUMNS)
+    base = f"{table_dir}/matches"
+    stored = (
+        spark.read.schema(STORED_DDL + ", version string")
+        .option("basePath", base)
+        .parquet(*[f"{base}/version={v}" for v in sorted(versions)])
     )
-    if only is not None:
-        keys = keys.join(only, list(K), "left_semi")
-    out = None
-    for v in sorted(set(newest.values())):
-        part = spark.read.schema(STORED_DDL).parquet(f"{table_dir}/{v}").join(
-            F.broadcast(keys.where(F.col("version") == v).select(*K)), list(K), "left_semi"
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    return stored.join(listed, ["version", *K], "left_semi").select(*STORED_COLUMNS)
 
 
 def read_stored(spark: SparkSession, table_dir: str, with_version: bool = False) -> DataFrame:
     """The stored matches table as of the last committed batch."""
-    cols = MATCH_COLUMNS + (["fetched_at", "fetch_id"] if with_version else [])
-    current = _current(spark, table_dir, _commits(spark, table_dir))
-    if current is None:
-        return spark.createDataFrame([], STORED_DDL).select(*cols)
-    return current.select(*cols)
+    return _current(spark, table_dir).select(*(STORED_COLUMNS if with_version else MATCH_COLUMNS))
 
 
 def merge_batch(spark: SparkSession, table_dir: str, batch_id: int, feed_rows: DataFrame, aliases: DataFrame) -> bool:
     """Merge one landed batch into the stored table; False if it was already committed.
 
     A batch row replaces the stored row of its match only with a greater
-    (fetched_at, fetch_id), so a late file never overwrites a newer state.
+    (fetched_at, fetch_id), so a late file never overwrites a newer state. A match
+    that moved to another competition or season leaves the table it was stored in.
     """
-    commits = _commits(spark, table_dir)
-    if batch_id in {r["batch_id"] for r in commits}:
+    if not touched_tables(spark, table_dir, batch_id).isEmpty():
         return False
     incoming = apply_aliases(latest_feed_states(feed_rows, keep_version=True), aliases, ["home_team", "away_team"])
-    touched = incoming.select(*K).distinct()
-    stored = _current(spark, table_dir, commits, only=touched)
-    if stored is not None:
-        merged = latest_state(stored.unionByName(incoming.select(*stored.columns)), keep_version=True)
-    else:
-        merged = incoming
+    stored = _current(spark, table_dir)
+    held = stored.join(incoming.select("match_id"), "match_id", "left_semi").select(*K)
+    touched = incoming.select(*K).union(held).distinct()
+    before = stored.join(touched, list(K), "left_semi")
+    merged = latest_state(before.unionByName(incoming.select(*STORED_COLUMNS)), keep_version=True)
     version = f"v-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
     spread = spread_for_write(merged, K)
-    spread.write.mode("errorifexists").partitionBy(*K).parquet(f"{table_dir}/{version}")
-    # The commit lists the tables the new version holds, read back from what was written.
-    written = spark.read.schema(STORED_DDL).parquet(f"{table_dir}/{version}").select(*K).distinct()
+    spread.write.mode("errorifexists").partitionBy(*K).parquet(f"{table_dir}/matches/version={version}")
     (
-        written.select(F.lit(batch_id).cast("long").alias("batch_id"), F.lit(version).alias("version"), *K)
+        touched.select(F.lit(batch_id).cast("long").alias("batch_id"), F.lit(version).alias("version"), *K)
         .coalesce(1)
         .write.mode("append")
         .json(f"{table_dir}/_commits")

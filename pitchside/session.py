@@ -1,17 +1,12 @@
-"""Session-level helpers: shared folders, checkpoints and size-checked broadcasts."""
+"""Session-level helpers: settings, and shared folders for checkpoints and results."""
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Lookup tables up to this many rows are broadcast to every task; larger ones
-# take a shuffle join, which Spark's adaptive execution may still turn into a
-# broadcast once it sees the real size.
-BROADCAST_MAX_ROWS = 200_000
+from pyspark.sql import SparkSession
 
 
 def recommended_conf() -> dict[str, str]:
@@ -38,7 +33,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        if not sc.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
         configured = tempfile.mkdtemp(prefix="pitchside-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
@@ -50,13 +45,3 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run's output."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/pitchside-{name}-{uuid.uuid4().hex[:12]}"
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast a lookup only when its row count is proven small.
-
-    The count runs over the lookup alone. Beyond the bound the frame is returned
-    as is and the join falls back to a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pitchside.functions.results import winner_from_goals
 from pitchside.functions.text import strip_space
 from pitchside.functions.timeparse import day_first_date, season_code, season_of_date, two_digit_year
-from pitchside.session import bounded_broadcast, checkpoint_dir
+from pitchside.session import checkpoint_dir
 from pitchside.sources.tables import ARCHIVE_COLUMNS, RESULT_FILES
 
 # Names of the four top division codes of the archive's home country.
@@ -64,7 +64,7 @@ def read_archive_csv(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     body = lines.where((F.col("idx") > 0) & (F.col("text") != "")).select(
         "source_file", (F.col("idx") + 1).cast("int").alias("line_no"), fields(F.col("text")).alias("vals")
     )
-    joined = body.join(bounded_broadcast(headers), "source_file")
+    joined = body.join(headers, "source_file")
     cols = []
     for field in RESULT_FILES.fields[2:]:
         pos = F.array_position("names", F.lit(field.name))
@@ -219,7 +219,7 @@ def dense_order_ids(df: DataFrame, order: list, name: str) -> DataFrame:
         (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
     )
     return (
-        placed.join(bounded_broadcast(offsets), "_pid")
+        placed.join(offsets, "_pid")
         .withColumn(name, F.coalesce(F.col("_before"), F.lit(0)) + F.col("_mid") - F.col("_first"))
         .drop("_pid", "_mid", "_first", "_before")
     )

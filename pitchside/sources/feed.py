@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from pitchside.functions.text import strip_space
 from pitchside.functions.timeparse import kickoff_instant
-from pitchside.session import bounded_broadcast
 
 MATCH_COLUMNS = [
     "competition", "season", "match_id", "matchday", "kickoff", "status",
@@ -122,8 +121,8 @@ def latest_state(states: DataFrame, keep_version: bool = False) -> DataFrame:
 
 
 def alias_lookup(aliases: DataFrame) -> DataFrame:
-    """Distinct (name, alias) pairs of the alias list, size-checked for broadcast."""
-    return bounded_broadcast(aliases.select("name", "alias").distinct())
+    """Distinct (name, alias) pairs of the alias list."""
+    return aliases.select("name", "alias").distinct()
 
 
 def apply_aliases(df: DataFrame, aliases: DataFrame, columns: list[str]) -> DataFrame:

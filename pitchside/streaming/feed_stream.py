@@ -16,7 +16,7 @@ from pyspark.sql.utils import AnalysisException
 
 from pitchside.operators.reshape import team_matches
 from pitchside.operators.table import STANDINGS_COLUMNS, standings
-from pitchside.plans.upsert import merge_batch, read_stored
+from pitchside.plans.upsert import merge_batch, read_stored, touched_tables
 from pitchside.plans.writes import spread_for_write
 from pitchside.rules import K
 from pitchside.functions.timeparse import utc_wall_clock
@@ -59,8 +59,19 @@ def stream_current_matches(
     return read_stored(spark, table_dir)
 
 
-def _changed_keys(batch: DataFrame) -> DataFrame:
-    return batch.select(*K).distinct()
+def _replace(results: DataFrame, changed: DataFrame, keys: list[str], folder: str) -> None:
+    """Overwrite the partitions of the changed keys with their results.
+
+    A key without results gets one row that holds nulls besides the key, so that its
+    earlier results disappear; readers skip such rows.
+    """
+    (
+        spread_for_write(changed.join(results, keys, "left"), keys)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*keys)
+        .parquet(folder)
+    )
 
 
 def stream_standings(
@@ -81,23 +92,16 @@ def stream_standings(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_batch(spark, table_dir, int(batch_id), batch, aliases)
-        changed = _changed_keys(batch)
+        changed = touched_tables(spark, table_dir, int(batch_id))
         matches = read_stored(spark, table_dir).join(changed, list(K), "left_semi")
-        revised = standings(team_matches(finished(matches)))
-        (
-            spread_for_write(revised, K)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*K)
-            .parquet(standings_dir)
-        )
+        _replace(standings(team_matches(finished(matches))), changed, list(K), standings_dir)
 
     _run(feed_stream(spark, landing_dir, files_per_batch), handle, checkpoint)
     ddl = (
         "competition string, season int, team string, played bigint, won bigint, drawn bigint, "
         "lost bigint, goals_for bigint, goals_against bigint, goal_diff bigint, points bigint, position int"
     )
-    return spark.read.schema(ddl).parquet(standings_dir).select(*STANDINGS_COLUMNS)
+    return spark.read.schema(ddl).parquet(standings_dir).where("team is not null").select(*STANDINGS_COLUMNS)
 
 
 def daily_goals(matches: DataFrame) -> DataFrame:
@@ -122,20 +126,15 @@ def stream_daily_goals(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_batch(spark, table_dir, int(batch_id), batch, aliases)
-        changed = batch.select("competition").distinct()
+        changed = touched_tables(spark, table_dir, int(batch_id)).select("competition").distinct()
         matches = read_stored(spark, table_dir).join(changed, "competition", "left_semi")
-        (
-            daily_goals(matches)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("competition")
-            .parquet(goals_dir)
-        )
+        _replace(daily_goals(matches), changed, ["competition"], goals_dir)
 
     _run(feed_stream(spark, landing_dir, files_per_batch), handle, checkpoint)
     return (
         spark.read.schema("competition string, day date, matches bigint, goals bigint")
         .parquet(goals_dir)
+        .where("day is not null")
         .select("competition", "day", "matches", "goals")
     )
 

@@ -1,14 +1,15 @@
 """Streaming jobs: restarting from the checkpoint, late files, and the HTML report writer."""
 
+import datetime as dt
 import glob
 import os
 
 from pyspark.sql import functions as F
 
-from pitchside.plans import jobs, report
+from pitchside.plans import jobs, report, upsert
 from pitchside.session import scratch_dir
 from pitchside.sources import feed
-from pitchside.sources.tables import read_table
+from pitchside.sources.tables import MATCH_FEED, read_table
 from pitchside.streaming import feed_stream
 from tests.conftest import data_folder
 
@@ -46,6 +47,45 @@ def test_stream_restarts_from_checkpoint_and_keeps_newest_states(spark):
     assert sorted(tuple(r) for r in rerun.collect()) == want
 
 
+def _state(fetch, season, status, goals):
+    """One landed state of match 1, made up for the test."""
+    score = (None, (goals, 0), (None, None)) if goals is not None else None
+    at = dt.datetime(2024, 8, 17 + fetch)
+    return (fetch, at, at, "XL", season, 1, "2024-08-17T14:00:00Z", status, 1, (1, "Ash"), (2, "Birch"), score)
+
+
+def test_withdrawn_result_leaves_the_streamed_tables(spark):
+    aliases = spark.createDataFrame([], "name string, alias string")
+    work = scratch_dir(spark, "withdrawn-test")
+    landing = work + "/landing"
+
+    def stream():
+        table = feed_stream.stream_standings(
+            spark, landing, aliases, work + "/table", work + "/standings", work + "/ckpt"
+        )
+        goals = feed_stream.stream_daily_goals(
+            spark, landing, aliases, work + "/table-2", work + "/goals", work + "/ckpt-2"
+        )
+        return [r["team"] for r in table.orderBy("position").collect()], [r["goals"] for r in goals.collect()]
+
+    _land(spark.createDataFrame([_state(1, 2024, "FINISHED", 2)], MATCH_FEED), landing, "a")
+    assert stream() == (["Ash", "Birch"], [2])
+    _land(spark.createDataFrame([_state(2, 2024, "POSTPONED", None)], MATCH_FEED), landing, "b")
+    assert stream() == ([], [])
+
+
+def test_match_that_changes_season_is_stored_once(spark):
+    aliases = spark.createDataFrame([], "name string, alias string")
+    table = scratch_dir(spark, "moved-test")
+    for i, state in enumerate([_state(1, 2024, "SCHEDULED", None), _state(3, 2025, "SCHEDULED", None)]):
+        assert upsert.merge_batch(spark, table, i, spark.createDataFrame([state], MATCH_FEED), aliases)
+    # An older state that arrives late changes nothing.
+    late = spark.createDataFrame([_state(2, 2024, "FINISHED", 1)], MATCH_FEED)
+    assert upsert.merge_batch(spark, table, 2, late, aliases)
+    stored = upsert.read_stored(spark, table)
+    assert [(r["season"], r["status"]) for r in stored.collect()] == [(2025, "SCHEDULED")]
+
+
 def test_html_report_is_one_escaped_document_per_table(spark):
     small = data_folder("sf0.001")
     rep = jobs.league_report(spark, small)
