@@ -1,43 +1,17 @@
 """Rounding of doubles to decimal places, halves to even on the exact binary value.
 
-Spark's round/bround go through the shortest decimal text of a double, so
-0.15 is treated as an exact tie. Reports here round the exact double value
-instead (0.15 is stored as 0.1499999..., so it rounds to 0.1). The per-value
-work is a tiny Arrow-batched helper applied to already aggregated table rows.
+Spark's round and bround go through the shortest decimal text of a double, so 0.15
+counts as a tie. Number formatting rounds the value that is stored: 0.15 is kept as
+0.1499999..., so it rounds to 0.1.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-
-
-def _round_exact(values: pd.Series, places: pd.Series) -> pd.Series:
-    out = [
-        None if (v is None or pd.isna(v)) else float(round(float(v), int(p)))
-        for v, p in zip(values, places)
-    ]
-    return pd.Series(out, dtype="float64")
-
-
-_udf_cache: dict[str, object] = {}
-
-
-def _round_exact_udf():
-    if "udf" not in _udf_cache:
-        _udf_cache["udf"] = pandas_udf(_round_exact, "double")
-    return _udf_cache["udf"]
 
 
 def round_exact(x: Column | str, places: int) -> Column:
-    """x rounded to `places` decimals, halves to even on the exact double value."""
-    c = F.col(x) if isinstance(x, str) else x
-    return _round_exact_udf()(c.cast("double"), F.lit(places))
-
-
-def round_to_integer(x: Column | str) -> Column:
-    """Nearest integer, halves to even (rint works on the exact double)."""
+    """x rounded to `places` decimals (at least one), halves to even on the exact double value."""
     c = F.col(x) if isinstance(x, str) else x
-    return F.rint(c)
+    return F.call_function("format_number", c.cast("double"), F.lit("0." + "0" * places)).try_cast("double")

@@ -1,9 +1,9 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the landed
 tables (`<folder>/<table>.parquet`) and returns the job's result DataFrame.
 
-Jobs that must write (snapshots, exports, dated reports, upserts) write into a
-fresh folder under the shared checkpoint folder and return what they wrote,
-read back.
+Jobs that must write (snapshots, exports, dated reports, upserts) return what they
+wrote, read back. Dated reports go to the folder `output`; without one, and for the
+other jobs, that is a fresh folder under the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ from pitchside.sources.tables import read_table
 
 # Default parameters of the parameterised jobs.
 FOCUS_CLUB = "Real Merewood"
+MAIN_LEAGUE = "TPL"
 AS_OF_MATCHDAY = 10
 CATALOGUE_COMPETITION_ID = 2
 CATALOGUE_SEASON_ID = 20231
@@ -56,6 +57,28 @@ def _matches(spark: SparkSession, folder: str) -> DataFrame:
     return _feed.current_matches(_t(spark, folder, "match_feed"), _t(spark, folder, "club_aliases"))
 
 
+def _matches_of(spark: SparkSession, folder: str, competition: str | None, season: int | None) -> DataFrame:
+    """Current matches, or only those of one competition, one season or both.
+
+    Of the feed, only matches that were ever seen there are reduced: a match may have
+    moved away since.
+    """
+    chosen = {"competition": competition, "season": season}
+    wanted = [F.col(c) == v for c, v in chosen.items() if v is not None]
+    if not wanted:
+        return _matches(spark, folder)
+    feed = _t(spark, folder, "match_feed")
+    seen = feed
+    for condition in wanted:
+        seen = seen.where(condition)
+    found = _feed.current_matches(
+        feed.join(seen.select("id").distinct(), "id", "left_semi"), _t(spark, folder, "club_aliases")
+    )
+    for condition in wanted:
+        found = found.where(condition)
+    return found
+
+
 def _shared_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Current matches materialised once in the shared checkpoint folder.
 
@@ -210,23 +233,66 @@ def latest_matches(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     return _sched.latest_matches(_feed.finished(_matches(spark, folder)), k)
 
 
-def league_report(spark: SparkSession, folder: str, focus: str = FOCUS_CLUB) -> DataFrame:
-    """The report of every table; also written as one HTML document per table, run-dated.
+def league_report(
+    spark: SparkSession,
+    folder: str,
+    focus: str = FOCUS_CLUB,
+    competition: str | None = None,
+    season: int | None = None,
+    output: str | None = None,
+    run_date: str | None = None,
+) -> DataFrame:
+    """The report of every table, or of a chosen one; also written as run-dated HTML documents.
 
-    The report is written once as a table; the HTML documents are built from
-    that table and the job returns it, so the report is computed once.
+    The report is computed once, stored, and read for the documents and the result.
     """
+    report = _stored_report(spark, folder, focus, competition, season)
+    _report.write_report_html(
+        _report.report_html(report), output or scratch_dir(spark, "html"), run_date or _dt.date.today().isoformat()
+    )
+    return report
+
+
+def _stored_report(
+    spark: SparkSession, folder: str, focus: str, competition: str | None, season: int | None
+) -> DataFrame:
     path = scratch_dir(spark, "report")
-    report = _report.league_report(_matches(spark, folder), _t(spark, folder, "crests"), focus)
-    report.write.mode("overwrite").parquet(f"{path}/table")
-    written = spark.read.parquet(f"{path}/table").select(*_report.REPORT_COLUMNS)
-    _report.write_report_html(written, f"{path}/html", _dt.date.today().isoformat())
-    return written
+    matches = _matches_of(spark, folder, competition, season)
+    _report.league_report(matches, _t(spark, folder, "crests"), focus).write.parquet(path)
+    return spark.read.parquet(path).select(*_report.REPORT_COLUMNS)
 
 
-def dated_report_write(spark: SparkSession, folder: str, run_date: str | None = None) -> DataFrame:
-    """Standings written under the run date; a rerun replaces only its own date."""
-    path = scratch_dir(spark, "dated")
+def report_html(
+    spark: SparkSession,
+    folder: str,
+    focus: str | None = None,
+    competition: str | None = None,
+    season: int | None = None,
+    output: str | None = None,
+    run_date: str | None = None,
+) -> DataFrame:
+    """The league report as people read it: one HTML document per table, also written run-dated.
+
+    The default focus club is the first by name in the main league's standings.
+    """
+    if focus is None:
+        main = _tm(spark, folder).where(F.col("competition") == MAIN_LEAGUE)
+        focus = main.agg(F.min("team")).first()[0] or ""
+    documents = _report.report_html(_stored_report(spark, folder, focus, competition, season))
+    _report.write_report_html(
+        documents, output or scratch_dir(spark, "html"), run_date or _dt.date.today().isoformat()
+    )
+    return documents
+
+
+def dated_report_write(
+    spark: SparkSession, folder: str, run_date: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Standings written under the run date; a rerun replaces only its own date.
+
+    Returns the rows of all dates in the folder `output`.
+    """
+    path = output or scratch_dir(spark, "dated")
     _writes.write_dated(standings(spark, folder), path, run_date or _dt.date.today().isoformat())
     return _writes.read_dated(spark, path, STANDINGS_DDL).select("run_date", *_table.STANDINGS_COLUMNS)
 

@@ -3,7 +3,7 @@ record against a focus club, projections, crests and next fixtures.
 
 The per-club measures come from one fused aggregate (team_summary); the
 table-level inputs (club counts, latest round) and the crest lookup join as
-size-checked broadcasts, and next fixtures join on (K, team).
+small lookups, and next fixtures join on (K, team).
 """
 
 from __future__ import annotations
@@ -46,8 +46,7 @@ def crest_lookup(table: DataFrame, crests: DataFrame) -> DataFrame:
 def league_report(matches: DataFrame, crests: DataFrame, focus: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The full report of every competition and season, one row per club.
 
-    One pass over the current matches (season_summary) plus a size-checked
-    broadcast of the crest list.
+    One pass over the current matches (season_summary), joined with the crest list.
     """
     s = season_summary(matches, rules, focus=focus)
     s = s.join(
@@ -105,18 +104,8 @@ def league_report(matches: DataFrame, crests: DataFrame, focus: str, rules: Rule
     )
 
 
-# Report headers, in column order, as shown to readers of the HTML table.
-REPORT_HEADERS = {
-    "position": "Pos", "movement": "", "crest": "", "team": "Club", "played": "P",
-    "won": "W", "drawn": "D", "lost": "L", "goals_for": "GF", "goals_against": "GA",
-    "goal_diff": "GD", "points": "Pts", "f5": "f5", "f4": "f4", "f3": "f3", "f2": "f2",
-    "f1": "f1", "longest_unbeaten": "Longest unbeaten", "current_unbeaten": "Unbeaten",
-    "win_rate": "Win %", "form_share": "Form %", "points_pg": "Pts/G",
-    "home_points_pg": "Home Pts/G", "away_points_pg": "Away Pts/G", "goal_diff_pg": "GD/G",
-    "clean_sheets": "Clean sheets", "focus_home": "Focus home", "focus_away": "Focus away",
-    "points_taken": "Pts taken", "share_taken": "% taken", "points_left": "Pts left",
-    "max_points": "Max pts", "expected_rounded": "Expected pts", "next_opponent": "Next",
-}
+# The document's columns: the club first, then the report's own order.
+DOCUMENT_COLUMNS = ["position", "movement", "crest", "team", *REPORT_COLUMNS[REPORT_COLUMNS.index("played") :]]
 
 _PERCENT = {"win_rate", "form_share", "share_taken"}
 _TWO_PLACES = {"points_pg", "home_points_pg", "away_points_pg", "goal_diff_pg"}
@@ -129,50 +118,44 @@ def _cell(name: str) -> Column:
     elif name in _TWO_PLACES:
         text = F.expr(f"format_number(`{name}`, '0.00')")
     elif name == "crest":
-        return F.concat(F.lit("<td>"), c, F.lit("</td>"))  # already an escaped tag
+        text = c  # already an escaped tag
     else:
         text = html_escape(c.cast("string"))
     return F.concat(F.lit("<td>"), F.coalesce(text, F.lit("-")), F.lit("</td>"))
 
 
 def report_html(report: DataFrame) -> DataFrame:
-    """One HTML table document per (competition, season), rows in position order.
+    """One HTML table per (competition, season), rows in position order.
 
-    Row markup is built on executors; each table's rows (one per club) are
-    gathered in position order with an ordered collect and joined into one text.
+    Shares show as whole percents, rates per game with two decimals, and missing
+    values as '-'. A table's rows, one per club, are gathered and joined into one text.
     """
-    cols = [c for c in REPORT_HEADERS]
-    header = "<tr>" + "".join(f"<th>{REPORT_HEADERS[c]}</th>" for c in cols) + "</tr>"
-    row = F.concat(F.lit("<tr>"), *[_cell(c) for c in cols], F.lit("</tr>"))
-    rows = report.select(*K, "position", row.alias("tr"))
-    docs = rows.groupBy(*K).agg(F.sort_array(F.collect_list(F.struct("position", "tr"))).alias("rows"))
-    body = F.array_join(F.transform("rows", lambda r: r["tr"]), "\n")
-    return docs.select(
-        *K,
+    header = "".join(f"<th>{c}</th>" for c in DOCUMENT_COLUMNS)
+    row = F.concat(F.lit("<tr>"), *[_cell(c) for c in DOCUMENT_COLUMNS], F.lit("</tr>"))
+    rows = F.sort_array(F.collect_list(F.struct("position", row.alias("tr"))))["tr"]
+    return report.groupBy(*K).agg(
         F.concat(
-            F.lit('<table border="1" class="dataframe">\n<thead>' + header + "</thead>\n<tbody>\n"),
-            body,
-            F.lit("\n</tbody>\n</table>\n"),
-        ).alias("html"),
+            F.lit(f"<table><thead><tr>{header}</tr></thead><tbody>"),
+            F.array_join(rows, ""),
+            F.lit("</tbody></table>"),
+        ).alias("html")
     )
 
 
-def write_report_html(report: DataFrame, path: str, run_date: str) -> None:
-    """Write one HTML document per table under run_date=<date>/competition=/season=.
+def write_report_html(documents: DataFrame, path: str, run_date: str) -> None:
+    """Write each document under run_date=<date>/competition=/season=.
 
-    Dynamic partition overwrite replaces only the tables of this run's date.
+    All documents of an earlier run for the date are replaced; other dates stay.
     """
-    docs = report_html(report).withColumn("run_date", F.lit(run_date))
-    # One row per table: hash partitioning spreads the documents over all
-    # tasks with no risk of skew, and each document is written by one task.
-    n = int(report.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # One row per table: hash partitioning spreads the documents over all tasks.
+    n = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        docs.select("run_date", *K, "html")
+        documents.select(*K, "html")
         .repartition(n, *K)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date", *K)
-        .text(path)
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(*K)
+        .text(f"{path}/run_date={run_date}")
     )
 
 

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from pitchside.operators import schedule, table
 from pitchside.plans import jobs, report, upsert
 from pitchside.session import scratch_dir
 from pitchside.sources import feed
@@ -60,13 +61,13 @@ def test_withdrawn_result_leaves_the_streamed_tables(spark):
     landing = work + "/landing"
 
     def stream():
-        table = feed_stream.stream_standings(
+        standings = feed_stream.stream_standings(
             spark, landing, aliases, work + "/table", work + "/standings", work + "/ckpt"
         )
         goals = feed_stream.stream_daily_goals(
             spark, landing, aliases, work + "/table-2", work + "/goals", work + "/ckpt-2"
         )
-        return [r["team"] for r in table.orderBy("position").collect()], [r["goals"] for r in goals.collect()]
+        return [r["team"] for r in standings.orderBy("position").collect()], [r["goals"] for r in goals.collect()]
 
     _land(spark.createDataFrame([_state(1, 2024, "FINISHED", 2)], MATCH_FEED), landing, "a")
     assert stream() == (["Ash", "Birch"], [2])
@@ -76,13 +77,13 @@ def test_withdrawn_result_leaves_the_streamed_tables(spark):
 
 def test_match_that_changes_season_is_stored_once(spark):
     aliases = spark.createDataFrame([], "name string, alias string")
-    table = scratch_dir(spark, "moved-test")
+    folder = scratch_dir(spark, "moved-test")
     for i, state in enumerate([_state(1, 2024, "SCHEDULED", None), _state(3, 2025, "SCHEDULED", None)]):
-        assert upsert.merge_batch(spark, table, i, spark.createDataFrame([state], MATCH_FEED), aliases)
+        assert upsert.merge_batch(spark, folder, i, spark.createDataFrame([state], MATCH_FEED), aliases)
     # An older state that arrives late changes nothing.
     late = spark.createDataFrame([_state(2, 2024, "FINISHED", 1)], MATCH_FEED)
-    assert upsert.merge_batch(spark, table, 2, late, aliases)
-    stored = upsert.read_stored(spark, table)
+    assert upsert.merge_batch(spark, folder, 2, late, aliases)
+    stored = upsert.read_stored(spark, folder)
     assert [(r["season"], r["status"]) for r in stored.collect()] == [(2025, "SCHEDULED")]
 
 
@@ -90,7 +91,7 @@ def test_html_report_is_one_escaped_document_per_table(spark):
     small = data_folder("sf0.001")
     rep = jobs.league_report(spark, small)
     path = scratch_dir(spark, "html-test")
-    report.write_report_html(rep, path, "2025-02-16")
+    report.write_report_html(report.report_html(rep), path, "2025-02-16")
     tables = {(r["competition"], r["season"]) for r in rep.select("competition", "season").distinct().collect()}
     docs = glob.glob(_local(path) + "/run_date=2025-02-16/competition=*/season=*/*.txt")
     seen = {(d.split("competition=")[1].split("/")[0], int(d.split("season=")[1].split("/")[0])) for d in docs}
@@ -101,3 +102,56 @@ def test_html_report_is_one_escaped_document_per_table(spark):
     positions = [text.index(f"<td>{c}</td>") for c in clubs if "&" not in c and "<" not in c]
     assert positions == sorted(positions)
     assert "&v=" not in text
+
+
+def test_document_cells(spark):
+    row = {c: None for c in report.REPORT_COLUMNS}
+    row |= {"competition": "XL", "season": 2024, "team": "Ash & Elm", "position": 1, "crest": "-", "played": 8}
+    row |= {"win_rate": 0.625, "points_pg": 1.125, "goal_diff_pg": 2.675}
+    ddl = ", ".join(
+        f"{c} " + ("double" if c.endswith(("rate", "share", "_pg", "share_taken")) else "int" if isinstance(v, int) else "string")
+        for c, v in row.items()
+    )
+    html = report.report_html(spark.createDataFrame([row], ddl)).first()["html"]
+    cells = html.split("<tbody><tr><td>")[1].removesuffix("</td></tr></tbody></table>").split("</td><td>")
+    shown = dict(zip(report.DOCUMENT_COLUMNS, cells, strict=True))
+    assert {c: v for c, v in shown.items() if v != "-"} == {
+        "position": "1", "team": "Ash &amp; Elm", "played": "8",
+        "win_rate": "62%", "points_pg": "1.12", "goal_diff_pg": "2.67",
+    }
+
+
+def test_reports_of_two_dates_share_a_folder(spark):
+    small, path = data_folder("sf0.001"), scratch_dir(spark, "dates-test")
+    for date in ["2025-01-01", "2025-01-02", "2025-01-02"]:
+        both = jobs.dated_report_write(spark, small, date, path)
+    rows = jobs.standings(spark, small).count()
+    assert {str(r["run_date"]): r["count"] for r in both.groupBy("run_date").count().collect()} == {
+        "2025-01-01": rows, "2025-01-02": rows
+    }
+
+
+def test_report_of_one_table_equals_its_part_of_the_whole(spark):
+    small = data_folder("sf0.001")
+    whole = jobs.league_report(spark, small)
+    competition, season = whole.select("competition", "season").orderBy("competition", "season").first()
+    path = scratch_dir(spark, "one-table-test")
+    one = jobs.league_report(spark, small, competition=competition, season=season, output=path, run_date="2025-01-01")
+    part = whole.where((F.col("competition") == competition) & (F.col("season") == season))
+    assert one.count() and sorted(map(str, one.collect())) == sorted(map(str, part.collect()))
+    assert len(glob.glob(_local(path) + "/run_date=2025-01-01/competition=*/season=*")) == 1
+
+
+def test_matchday_zero_counts_from_the_first_and_undated_matches_come_last(spark):
+    tm = spark.createDataFrame([("XL", 2024, "Ash", 0, 3, 2, 0), ("XL", 2024, "Ash", 2, 1, 1, 1)],
+                               "competition string, season int, team string, matchday int, points int, goals_for int, goals_against int")
+    clubs = tm.select("competition", "season", "team").distinct()
+    latest = clubs.select("competition", "season", F.lit(2).alias("latest_matchday"))
+    days = table.standings_every_matchday(tm, clubs, latest).orderBy("matchday").collect()
+    assert [(r["matchday"], r["played"], r["points"]) for r in days] == [(1, 1, 3), (2, 2, 4)]
+    dated = dt.datetime(2025, 1, 4)
+    matches = spark.createDataFrame(
+        [("XL", 2024, 1, None, "SCHEDULED", "Ash", "Elm"), ("XL", 2024, 2, dated, "SCHEDULED", "Elm", "Ash")],
+        "competition string, season int, match_id long, kickoff timestamp, status string, home_team string, away_team string",
+    )
+    assert {r["match_id"] for r in schedule.next_fixture(matches).collect()} == {2}
