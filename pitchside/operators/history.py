@@ -149,8 +149,9 @@ def feed_quality(feed: DataFrame) -> DataFrame:
 def feed_freshness(feed: DataFrame) -> DataFrame:
     """How current and timely the landed feed is, per competition.
 
-    Out-of-order fetches are found on one row per fetch: a fetch is out of
-    order when some fetch with a later fetched_at landed before it.
+    A fetch is out of order when some fetch with a later fetched_at landed before it.
+    Fetches are compared within their day, and with the earliest landing of all
+    later days, so that no task holds a competition's whole history.
     """
     lag_us = F.unix_micros("landed_at") - F.unix_micros("fetched_at")
     fetches = feed.groupBy("competition", "fetch_id").agg(
@@ -159,13 +160,18 @@ def feed_freshness(feed: DataFrame) -> DataFrame:
         F.max("landed_at").alias("last_landing"),
         F.max(lag_us).alias("lag_us"),
     )
-    later = (
-        Window.partitionBy("competition")
+    by_day = Window.partitionBy("competition").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    in_day = (
+        Window.partitionBy("competition", "day")
         .orderBy(F.desc(F.unix_micros("fetched_at")))
         .rangeBetween(Window.unboundedPreceding, -1)
     )
-    fetches = fetches.withColumn(
-        "out_of_order", F.coalesce(F.min("landed_at").over(later) < F.col("landed_at"), F.lit(False))
+    fetches = fetches.withColumn("day", F.to_date("fetched_at"))
+    days = fetches.groupBy("competition", "day").agg(F.min("landed_at").alias("landed"))
+    days = days.select("competition", "day", F.min("landed").over(by_day).alias("later_days"))
+    earliest = F.least("later_days", F.min("landed_at").over(in_day))
+    fetches = fetches.join(days, ["competition", "day"], "left").withColumn(
+        "out_of_order", F.coalesce(earliest < F.col("landed_at"), F.lit(False))
     )
     return fetches.groupBy("competition").agg(
         F.max("fetched_at").alias("last_fetched_at"),
