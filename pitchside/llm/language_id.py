@@ -231,6 +231,7 @@ def identify(docs: DataFrame, models: Models, text: str = "text") -> DataFrame:
     share of the best language against the others, 0 for `und`), `accepted`,
     `entropy` (mean for each letter under the best language) and `letters`, and
     replaces columns of these names. Equally likely languages go to the first by name.
+    Where no language was learned, every text is `und`, and those with a letter are accepted.
     """
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
@@ -240,10 +241,10 @@ def identify(docs: DataFrame, models: Models, text: str = "text") -> DataFrame:
         def predict(texts: pa.Array) -> list[pa.Array]:
             found = [letters.ngrams(t or "") for t in texts.to_pylist()]
             sizes = np.fromiter(map(len, found), np.int64, len(found))
-            known = np.flatnonzero(sizes > 0) if models.languages else np.zeros(0, np.int64)
+            known = np.flatnonzero(sizes > 0)
             best = np.full(len(found), len(models.languages))
-            score, entropy, accepted = np.zeros(len(found)), np.zeros(len(found)), np.zeros(len(found), bool)
-            if len(known):
+            score, entropy, accepted = np.zeros(len(found)), np.zeros(len(found)), sizes > 0
+            if len(known) and models.languages:
                 each = models.cross_entropy([found[i] for i in known])
                 best[known] = each.argmin(1)
                 entropy[known] = each.min(1)

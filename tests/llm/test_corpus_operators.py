@@ -161,3 +161,9 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark):
     empty = docs.limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, folder).count() == 0
+
+
+def test_unlabelled_documents_pass_the_language_stage(spark):
+    docs = table(spark, "sf0.001", "documents").withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.count() == docs.filter(F.col("text").rlike(r"\p{L}")).count() > 0
