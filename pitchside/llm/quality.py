@@ -33,7 +33,7 @@ LABELLERS = [
 ]
 # With fewer words, repetition says nothing and its labellers abstain.
 FEWEST_WORDS = 10
-# Documents that train the scorer, at most; half of them likely good, half likely bad.
+# Different texts that train the scorer, about, at most; half of them likely good, half likely bad.
 TRAINING_DOCUMENTS = 6_000
 FEATURES = 1 << 18
 # Weight of a text's character sequences, taken together, against one measure.
@@ -143,21 +143,28 @@ def _logistic(x: float) -> float:
 
 
 def train(docs: DataFrame, text: str = "text", documents: int = TRAINING_DOCUMENTS) -> np.ndarray:
-    """A scorer's weights, learned from all documents' votes and about `documents` whole texts."""
+    """A scorer's weights, learned from all documents' votes and about `documents` whole texts.
 
-    def start() -> Callable[[pa.Array], list[pa.Array]]:
-        return lambda texts: [pa.array([votes(measures(t)) for t in texts.to_pylist()], pa.int32())]
+    Copies count as votes, but of the texts that train the scorer each is another one:
+    a few much-copied texts are neither missed nor sent more than once.
+    """
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            found = pa.array([votes(measures(t)) for t in batch.column(0).to_pylist()], pa.int32())
+            yield pa.RecordBatch.from_arrays([batch.column(1), found], names=["digest", "votes"])
 
     texts = docs.select(F.col(f"`{text}`").alias("text")).filter(F.length("text") > 0)
-    voted = add_columns(texts, ["text"], [T.StructField("votes", T.IntegerType())], start)
-    counted = voted.groupBy("votes").count().toArrow()
-    patterns, counts = counted["votes"].to_numpy(), counted["count"].to_numpy()
+    hashed = texts.withColumn("digest", F.xxhash64("text"))
+    different = hashed.mapInArrow(vote, "digest long, votes int").groupBy("digest", "votes").count()
+    counted = different.groupBy("votes").agg(F.sum("count").alias("rows"), F.count("*").alias("texts")).toArrow()
+    patterns, counts = counted["votes"].to_numpy(), counted["rows"].to_numpy()
     if not len(patterns):
         return fit_scorer([], np.zeros(0))
     chance = posteriors(patterns, counts)
     good = chance >= 0.5
     known = dict(zip(patterns.tolist(), chance.tolist(), strict=True))
-    shares = [min(1.0, documents / 2 / max(counts[side].sum(), 1)) for side in (~good, good)]
+    shares = [min(1.0, documents / 2 / max(counted["texts"].to_numpy()[side].sum(), 1)) for side in (~good, good)]
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -169,10 +176,12 @@ def train(docs: DataFrame, text: str = "text", documents: int = TRAINING_DOCUMEN
                 names=["text", "chance"],
             )
 
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
-    drawn = texts.withColumn("draw", draw).filter(F.col("draw") < max(shares))
-    chosen = drawn.mapInArrow(sample, "text string, chance double").toArrow()
-    return fit_scorer(chosen["text"].to_pylist(), chosen["chance"].to_numpy())
+    draw = F.pmod("digest", F.lit(1 << 20)) / (1 << 20)
+    drawn = hashed.select("text", draw.alias("draw")).filter(F.col("draw") < max(shares))
+    chosen = drawn.mapInArrow(sample, "text string, chance double").distinct().toArrow()
+    # In a fixed order, as the scorer depends on it.
+    pairs = sorted(zip(chosen["text"].to_pylist(), chosen["chance"].to_pylist(), strict=True))
+    return fit_scorer([t for t, _ in pairs], np.array([c for _, c in pairs]))
 
 
 def score(docs: DataFrame, weights: np.ndarray, text: str = "text") -> DataFrame:
