@@ -22,8 +22,10 @@ from pitchside.llm.batches import add_columns, small_batches, written
 
 # Characters in the longest n-grams; four 16-bit codes fill a 64-bit hash without collisions.
 ORDER = 4
-# Labelled documents that each language learns from, at most.
+# Different labelled texts that each language learns from, about, at most.
 TRAINING_DOCUMENTS = 3_000
+# A language with fewer learns from all its texts and keeps none back to calibrate on.
+CALIBRATED_FROM = 30
 # N-grams kept for each language, the most frequent first.
 NGRAMS = 150_000
 # A text is rejected at this many times the farthest distance of the calibration texts.
@@ -34,6 +36,8 @@ UNKNOWN = "und"
 
 _BITS = np.uint64(16)
 _NO_LETTER = np.uint16(1)
+# Unassigned characters may be letters in a later version of Unicode.
+_ANY_LETTER = r"[\p{L}\p{Cn}]"
 
 
 @functools.lru_cache(maxsize=1)
@@ -144,9 +148,9 @@ class Models:
         language = np.searchsorted(np.array(self.languages, object), np.array(tests["lang"].to_pylist(), object))
         entropy, sizes = tests["entropy"].to_numpy(), tests["letters"].to_numpy()
         total = np.bincount(language, sizes, len(self.languages))
-        everywhere = (entropy * sizes).sum() / sizes.sum()
         own = np.bincount(language, entropy * sizes, len(self.languages)) / np.maximum(total, 1)
-        self.usual = np.where(total > 0, own, everywhere)
+        # Other languages don't tell what is usual in one without such texts; it rejects nothing.
+        self.usual = np.where(total > 0, own, np.inf)
         self.farthest = REJECTION_MARGIN * max(1.0, self._distance(language, entropy, sizes).max())
 
     def _distance(self, language: np.ndarray, entropy: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -165,21 +169,27 @@ def _rows(keys: np.ndarray, rows: np.ndarray, wanted: np.ndarray, otherwise: flo
 
 
 def _chosen(labelled: DataFrame, limit: int) -> DataFrame:
-    """About `limit` rows of each language, or all if it has fewer, chosen by a hash of the text."""
-    counts = labelled.groupBy("lang").agg((F.lit(float(limit)) / F.count("*")).alias("share"))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
-    return labelled.join(counts, "lang").filter(draw < F.col("share")).select("text", "lang")
+    """About `limit` different texts of each language, or all if it has fewer, chosen by a hash of the text.
+
+    `tests` marks the one in ten that only calibrates, in languages with enough others.
+    """
+    texts = labelled.filter(F.col("text").rlike(_ANY_LETTER)).withColumn("digest", F.xxhash64("text"))
+    counts = texts.groupBy("lang").agg(F.countDistinct("digest").alias("n"))
+    draw = F.pmod("digest", F.lit(1 << 20)) / (1 << 20)
+    tests = (F.least("n", F.lit(limit)) >= CALIBRATED_FROM) & (F.pmod(F.xxhash64("text", F.lit(1)), F.lit(10)) == 0)
+    drawn = texts.join(counts, "lang").filter(draw < F.lit(float(limit)) / F.col("n"))
+    return drawn.select("text", "lang", tests.alias("tests")).distinct()
 
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", documents: int = TRAINING_DOCUMENTS) -> Models:
     """Models of all languages in `labelled`, from about `documents` whole texts of each.
 
-    Rows without text or language are ignored, and so are languages without a
-    letter. One text in ten only calibrates.
+    Rows without text or language are ignored, and so are texts without a letter.
+    Copies of a text count once. One text in ten only calibrates, but a language with
+    few texts learns from all of them.
     """
     rows = labelled.select(F.col(f"`{text}`").alias("text"), F.col(f"`{lang}`").alias("lang")).dropna()
-    chosen = _chosen(rows, documents).withColumn("tests", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(10)) == 0)
-    chosen = written(chosen, "labelled-texts")
+    chosen = written(_chosen(rows, documents), "labelled-texts")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = Letters()

@@ -72,6 +72,18 @@ def test_languages_of_unseen_documents(spark):
     ]
 
 
+def test_languages_with_few_texts_are_learned_and_accepted(spark):
+    # Invented texts: one for each of 40 languages, one with 300 copies of each text, and a large language.
+    rows = [(f"{chr(0x4E00 + 50 * i)}{chr(0x4E01 + 50 * i)}{chr(0x4E02 + 50 * i)} " * 3, f"single{i:02}") for i in range(40)]
+    rows += [("много копий этого текста", "copied"), ("и этого текста тоже", "copied")] * 300
+    rows += [(f"the same few words {chr(97 + i % 26)} and {chr(97 + i // 26)} again and again", "large") for i in range(400)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    models = language_id.train(docs, documents=100)
+    assert models.languages == sorted({lang for _, lang in rows})
+    found = language_id.identify(docs.distinct(), models).collect()
+    assert all(r.lang == r.lang_pred and r.accepted for r in found)
+
+
 def test_quality_agrees_with_labels_it_never_saw(spark):
     docs = table(spark, "sf0.01", "documents").select("doc_id", "text")
     labels = table(spark, "sf0.01", "labels").select("doc_id", "quality").dropna().withColumnRenamed("quality", "label")
