@@ -1,7 +1,7 @@
 """Language identification with interpolated Kneser-Ney character models.
 
 Each language gets a model of its letter sequences. All models share sorted arrays of
-hashed n-grams, with one column for each language. A text goes to the language
+hashed n-grams, each with the counts of the languages that have it. A text goes to the language
 under which its letters have the lowest mean cross-entropy. A text that even this
 language explains much worse than the texts it was calibrated on is rejected.
 """
@@ -14,7 +14,8 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,12 +27,12 @@ ORDER = 4
 TRAINING_DOCUMENTS = 3_000
 # A language with fewer learns from all its texts and keeps none back to calibrate on.
 CALIBRATED_FROM = 30
-# N-grams kept for each language, the most frequent first.
-NGRAMS = 150_000
 # A text is rejected at this many times the farthest distance of the calibration texts.
 REJECTION_MARGIN = 4.0
 # Letters beyond these make neither the score nor the rejection stricter.
 SCORED_LETTERS = 100
+# Different n-grams whose chances in all languages are computed at once.
+TOGETHER = 1 << 16
 UNKNOWN = "und"
 
 _BITS = np.uint64(16)
@@ -76,49 +77,71 @@ class Letters:
         return grams
 
 
+class Counts:
+    """Numbers for pairs of an n-gram and a language; only pairs that occur take space."""
+
+    def __init__(self, table: pa.Table, languages: list[str], names: list[str]):
+        grams = table["gram"].to_numpy().view(np.uint64)
+        language = pc.index_in(table["lang"], value_set=pa.array(languages, pa.string())).to_numpy()
+        order = np.argsort(grams, kind="stable")
+        self.grams, starts = np.unique(grams[order], return_index=True)
+        self.starts = np.append(starts, len(grams))
+        self.language = language[order].astype(np.int32)
+        self.numbers = [table[name].to_numpy()[order] for name in names]
+        self.width = len(languages)
+
+    def find(self, wanted: np.ndarray) -> list[np.ndarray]:
+        """For each number, a row for each wanted n-gram with a column for each language; 0 if unseen."""
+        at = np.minimum(np.searchsorted(self.grams, wanted), len(self.grams) - 1)
+        row = np.flatnonzero(self.grams[at] == wanted)
+        begin, end = self.starts[at[row]], self.starts[at[row] + 1]
+        sizes = end - begin
+        pairs = np.repeat(end - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+        row, out = np.repeat(row, sizes), []
+        for numbers in self.numbers:
+            out.append(np.zeros((len(wanted), self.width)))
+            out[-1][row, self.language[pairs]] = numbers[pairs]
+        return out
+
+
 @dataclass
 class Models:
-    """The models of all languages. For each order from 1: hashes, discounted shares, back-off weights."""
+    """The models of all languages. For each order from 1: counts of n-grams and contexts, discounts."""
 
     languages: list[str]
-    letters: int
-    grams: list[np.ndarray] = field(default_factory=list)
-    shares: list[np.ndarray] = field(default_factory=list)
-    contexts: list[np.ndarray] = field(default_factory=list)
-    weights: list[np.ndarray] = field(default_factory=list)
-    # Logarithms of the whole probabilities of the longest n-grams seen in any language.
-    logs: np.ndarray | None = None
+    letters: int = 1
+    grams: list[Counts] = field(default_factory=list)
+    contexts: list[Counts] = field(default_factory=list)
+    discounts: list[np.ndarray] = field(default_factory=list)
     usual: np.ndarray | None = None
     farthest: float = np.inf
 
     @staticmethod
-    def fit(languages: list[str], language: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> Models:
-        """From counts of the longest n-grams, each with the number of its language."""
-        models = Models(languages, len(np.unique(grams & np.uint64(0xFFFF))) + 1)
-        n = len(languages)
-        tables = []
-        for order in range(ORDER, 0, -1):
-            keys, at = np.unique(grams, return_inverse=True)
-            table = np.zeros((len(keys), n))
-            np.add.at(table, (at, language), counts)
-            tables.append((keys, table))
+    def fit(counted: DataFrame) -> Models:
+        """From counts `n` of the longest n-grams `gram` of each `lang`."""
+        orders = [counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))]
+        for order in range(ORDER - 1, 0, -1):
             # A shorter n-gram counts once for each character seen before it.
-            seen_at, seen_language = np.nonzero(table)
-            shorter = np.uint64((1 << 16 * (order - 1)) - 1)
-            grams, language, counts = keys[seen_at] & shorter, seen_language, np.ones(len(seen_at))
-        for keys, table in reversed(tables):
-            once, twice = (table == 1).sum(0), (table == 2).sum(0)
-            discount = np.where(once > 0, once / np.maximum(once + 2 * twice, 1), 0.5)
-            contexts, at = np.unique(keys >> _BITS, return_inverse=True)
-            total, kinds = np.zeros((len(contexts), n)), np.zeros((len(contexts), n))
-            np.add.at(total, at, table)
-            np.add.at(kinds, at, table > 0)
-            safe = np.maximum(total, 1)
-            models.grams.append(keys)
-            models.shares.append(np.maximum(table - discount, 0) / safe[at])
-            models.contexts.append(contexts)
-            models.weights.append(np.where(total > 0, discount * kinds / safe, 1.0))
-        models.logs = np.log(models.chance(models.grams[-1], ORDER)).astype(np.float32)
+            shorter = F.col("gram").bitwiseAND(F.lit((1 << 16 * order) - 1)).alias("gram")
+            orders.append(orders[-1].groupBy("lang", shorter).agg(F.count("*").alias("n")))
+        numbered = [grams.withColumn("order", F.lit(ORDER - i)) for i, grams in enumerate(orders)]
+        grams = written(functools.reduce(DataFrame.unionByName, numbered), "ngrams")
+        once, twice = (F.count_if(F.col("n") == k).alias(name) for k, name in ((1, "once"), (2, "twice")))
+        rare = grams.groupBy("order", "lang").agg(once, twice)
+        discount = F.when(F.col("once") > 0, F.col("once") / (F.col("once") + 2 * F.col("twice"))).otherwise(0.5)
+        discounts = {(r["order"], r["lang"]): r["discount"] for r in rare.withColumn("discount", discount).collect()}
+        models = Models(sorted({lang for _, lang in discounts}))
+        if not models.languages:
+            return models
+        context = F.shiftrightunsigned("gram", 16).alias("gram")
+        contexts = grams.groupBy("order", "lang", context).agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
+        all_grams, all_contexts = grams.toArrow(), contexts.toArrow()
+        for order in range(1, ORDER + 1):
+            own = pc.field("order") == order
+            models.grams.append(Counts(all_grams.filter(own), models.languages, ["n"]))
+            models.contexts.append(Counts(all_contexts.filter(own), models.languages, ["total", "kinds"]))
+            models.discounts.append(np.array([discounts[order, lang] for lang in models.languages]))
+        models.letters = len(models.grams[0].grams) + 1
         return models
 
     def chance(self, grams: np.ndarray, order: int) -> np.ndarray:
@@ -126,20 +149,20 @@ class Models:
         if order == 0:
             return np.full((len(grams), len(self.languages)), 1 / self.letters)
         shorter = self.chance(grams & np.uint64((1 << 16 * (order - 1)) - 1), order - 1)
-        weight = _rows(self.contexts[order - 1], self.weights[order - 1], grams >> _BITS, 1.0)
-        return _rows(self.grams[order - 1], self.shares[order - 1], grams, 0.0) + weight * shorter
+        (seen,), (total, kinds) = self.grams[order - 1].find(grams), self.contexts[order - 1].find(grams >> _BITS)
+        discount = self.discounts[order - 1]
+        both = np.maximum(seen - discount, 0) + discount * kinds * shorter
+        return np.where(total > 0, both / np.maximum(total, 1), shorter)
 
     def cross_entropy(self, texts: list[np.ndarray]) -> np.ndarray:
         """The mean negative logarithm of each text's n-grams in each language; texts aren't empty."""
         sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-        grams = np.concatenate(texts)
-        at = np.minimum(np.searchsorted(self.grams[-1], grams), len(self.grams[-1]) - 1)
-        logs = self.logs[at]
-        unseen = np.flatnonzero(self.grams[-1][at] != grams)
-        rare, back = np.unique(grams[unseen], return_inverse=True)
-        logs[unseen] = np.log(self.chance(rare, ORDER))[back]
+        grams, at = np.unique(np.concatenate(texts), return_inverse=True)
+        logs = np.empty((len(grams), len(self.languages)), np.float32)
+        for begin in range(0, len(grams), TOGETHER):
+            logs[begin : begin + TOGETHER] = np.log(self.chance(grams[begin : begin + TOGETHER], ORDER))
         starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
-        return -np.add.reduceat(logs, starts, axis=0, dtype=np.float64) / sizes[:, None]
+        return -np.add.reduceat(logs[at], starts, axis=0, dtype=np.float64) / sizes[:, None]
 
     def calibrate(self, tests: pa.Table) -> None:
         """Set each language's usual cross-entropy and the rejection limit from identified, labelled texts."""
@@ -163,11 +186,6 @@ class Models:
         return self._distance(language, entropy, sizes) <= self.farthest
 
 
-def _rows(keys: np.ndarray, rows: np.ndarray, wanted: np.ndarray, otherwise: float) -> np.ndarray:
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where((keys[at] == wanted)[:, None], rows[at], otherwise)
-
-
 def _chosen(labelled: DataFrame, limit: int) -> DataFrame:
     """About `limit` different texts of each language, or all if it has fewer, chosen by a hash of the text.
 
@@ -177,7 +195,8 @@ def _chosen(labelled: DataFrame, limit: int) -> DataFrame:
     counts = texts.groupBy("lang").agg(F.countDistinct("digest").alias("n"))
     draw = F.pmod("digest", F.lit(1 << 20)) / (1 << 20)
     tests = (F.least("n", F.lit(limit)) >= CALIBRATED_FROM) & (F.pmod(F.xxhash64("text", F.lit(1)), F.lit(10)) == 0)
-    drawn = texts.join(counts, "lang").filter(draw < F.lit(float(limit)) / F.col("n"))
+    # A row for each language: sent to all tasks, so that no text is dealt out by its language.
+    drawn = texts.join(F.broadcast(counts), "lang").filter(draw < F.lit(float(limit)) / F.col("n"))
     return drawn.select("text", "lang", tests.alias("tests")).distinct()
 
 
@@ -203,24 +222,10 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", documents
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["lang", "gram", "n"])
 
     counted = chosen.filter(~F.col("tests")).select("text", "lang").mapInArrow(count, "lang string, gram long, n long")
-    frequent = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
-    table = (
-        counted.groupBy("lang", "gram")
-        .agg(F.sum("n").alias("n"))
-        .withColumn("rank", F.row_number().over(frequent))
-        .filter(F.col("rank") <= NGRAMS)
-        .toArrow()
-    )
-    names = np.array(table["lang"].to_pylist(), object)
-    languages = sorted(set(names.tolist()))
-    models = Models.fit(
-        languages,
-        np.searchsorted(np.array(languages, object), names),
-        table["gram"].to_numpy().view(np.uint64),
-        table["n"].to_numpy(),
-    )
-    if languages:
-        tests = identify(chosen.filter("tests"), models).filter(F.col("lang").isin(languages) & (F.col("letters") > 0))
+    models = Models.fit(counted)
+    if models.languages:
+        known = F.col("lang").isin(models.languages) & (F.col("letters") > 0)
+        tests = identify(chosen.filter("tests"), models).filter(known)
         models.calibrate(tests.select("lang", "entropy", "letters").toArrow())
     return models
 

@@ -2,7 +2,7 @@
 
 import hashlib
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -84,6 +84,38 @@ def test_languages_with_few_texts_are_learned_and_accepted(spark):
     assert all(r.lang == r.lang_pred and r.accepted for r in found)
 
 
+def surprise(text, texts, letters):
+    """The mean cross-entropy of a text under interpolated Kneser-Ney counts of `texts`."""
+    ngrams = language_id.Letters().ngrams
+    counts = Counter(g for t in texts for g in ngrams(t).tolist())
+    orders = [counts]
+    for order in range(language_id.ORDER - 1, 0, -1):
+        orders.append(Counter(g % (1 << 16 * order) for g in orders[-1]))
+    chances = dict.fromkeys(ngrams(text).tolist(), 1 / letters)
+    for order, own in enumerate(reversed(orders), 1):
+        once, twice = (sum(n == k for n in own.values()) for k in (1, 2))
+        discount = once / (once + 2 * twice) if once else 0.5
+        total, kinds = Counter(), Counter(g >> 16 for g in own)
+        for g, n in own.items():
+            total[g >> 16] += n
+        for g, shorter in chances.items():
+            part = g % (1 << 16 * order)
+            if of := total[part >> 16]:
+                chances[g] = (max(own[part] - discount, 0) + discount * kinds[part >> 16] * shorter) / of
+    return -np.mean([np.log(chances[g]) for g in ngrams(text).tolist()])
+
+
+def test_models_hold_every_sequence_of_a_script_with_many_letters(spark):
+    draw = np.random.default_rng(1)
+    # Invented texts of random ideographs, with far more different sequences than an alphabet has.
+    texts = ["".join(map(chr, 0x4E00 + (draw.random(9_000) ** 3 * 3_000).astype(int))) for _ in range(22)]
+    docs = spark.createDataFrame([*((t, "many") for t in texts), ("a few letters", "few")], "text string, lang string")
+    models = language_id.train(docs)
+    for row in language_id.identify(docs.filter("lang = 'many'").limit(3), models).collect():
+        assert row.lang_pred == "many"
+        assert row.entropy == pytest.approx(surprise(row.text, texts, models.letters), rel=1e-4)
+
+
 def test_quality_agrees_with_labels_it_never_saw(spark):
     docs = table(spark, "sf0.01", "documents").select("doc_id", "text")
     labels = table(spark, "sf0.01", "labels").select("doc_id", "quality").dropna().withColumnRenamed("quality", "label")
