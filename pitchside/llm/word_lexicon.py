@@ -35,14 +35,15 @@ LONGEST_WORD = 48
 # Encoded words that one Python worker remembers.
 REMEMBERED = 400_000
 
-# Characters for which splitting at white space and lower-casing give, word by word, what the
-# tokenizer gives for the whole text: Latin, Cyrillic without combining marks, common
-# punctuation, kana, CJK ideographs and Hangul syllables. Texts with others (combining marks,
-# a Greek final sigma, ...) are encoded whole.
+# Characters that the tokenizer lower-cases as Python does: Latin, Cyrillic without combining
+# marks, common punctuation, kana, CJK ideographs and Hangul syllables. Words with others
+# (combining marks, a Greek final sigma, ...) are looked up and encoded as they are written.
 _UNUSUAL = re.compile(
     "[^\t-\r\x20-\x7e\x85\xa0-ɏЀ-҂Ҋ-ԯ‐-‧€"
     "ぁ-ゖァ-ヺ一-龥가-힣]"
 )
+# Python splits words at these characters, the tokenizer doesn't; texts with one are encoded whole.
+_UNSURE_BREAK = re.compile("[\x1c-\x1f]")
 
 
 # -- the automaton -------------------------------------------------------------------------
@@ -164,6 +165,7 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.lexicon = lexicon
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.spaced = [s for s in self.special if len(s.split()) != 1 or s != s.strip()]
         self.known: dict[str, bytes] = {}
 
     def merge(self, texts: list[str]) -> list[bytes]:
@@ -181,18 +183,34 @@ class WordEncoder:
             missing = [w for w, number in zip(missing, numbers.tolist(), strict=True) if number < 0]
         self.known.update(zip(missing, self.merge(missing), strict=True))
 
+    def split(self, text: str) -> list[str]:
+        """A text's words, lower-cased where that doesn't change their ids."""
+        lower = text.lower()
+        if not self._keeps_case(text, lower):
+            return lower.split()
+        return [w if self._keeps_case(w, w.lower()) else w.lower() for w in text.split()]
+
+    def _keeps_case(self, text: str, lower: str) -> bool:
+        return bool(_UNUSUAL.search(text)) or any(s in lower for s in self.special)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        whole = [bool(_UNUSUAL.search(t)) or any(s in t for s in self.special) for t in texts]
-        split = [[] if alone else t.lower().split() for t, alone in zip(texts, whole, strict=True)]
+        whole = [bool(_UNSURE_BREAK.search(t)) or any(s in t for s in self.spaced) for t in texts]
+        split = [[] if alone else self.split(t) for t, alone in zip(texts, whole, strict=True)]
         if len(self.known) > REMEMBERED:
             self.known = {}
-        self.learn({w for words in split for w in words if w not in self.known})
+        new = {w for words in split for w in words if w not in self.known}
+        self.learn(new)
         known = self.known
-        return [
+        encoded = [
             self.merge([text])[0] if alone else b"".join([known[w] for w in words])
             for text, alone, words in zip(texts, whole, split, strict=True)
         ]
+        # Scripts without spaces have words as long as paragraphs, which hardly come again.
+        for word in new:
+            if len(word) > LONGEST_WORD:
+                del known[word]
+        return encoded
 
 
 class Decoder:
@@ -260,10 +278,9 @@ def build_lexicon(docs: DataFrame, tokenizer_json: str, text: str = "text", size
         .to_pylist()
     )
     encoder = WordEncoder(tokenizer_json)
-    plain = [w for w in frequent if not _UNUSUAL.search(w) and w not in encoder.special]
-    ids = (np.frombuffer(own, "<u4").tolist() for own in encoder.merge(plain))
+    ids = (np.frombuffer(own, "<u4").tolist() for own in encoder.merge(frequent))
     path = os.path.join(tempfile.mkdtemp(prefix="lexicon-"), f"lexicon-{uuid.uuid4().hex}.npy")
-    Lexicon.write(path, dict(zip((w.encode() for w in plain), ids, strict=True)))
+    Lexicon.write(path, dict(zip((w.encode() for w in frequent), ids, strict=True)))
     docs.sparkSession.sparkContext.addFile(path)
     return os.path.basename(path)
 

@@ -12,7 +12,7 @@ from pitchside.llm import packing, prefix_counts, word_lexicon
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 pytestmark = pytest.mark.skipif(not FOLDER, reason="needs the tokenizer files")
-TEXTS = [None, "", " ", "The cat's  hat\n", "<|endoftext|>x", "naïve ½ ①", "ΌΣΟΣ", "é", "ab" * 3000, "中文 한글 カナ", "▁ ▁a", "The cat's  hat\n"]
+TEXTS = [None, "", " ", "The cat's  hat\n", "<|endoftext|>x", "naïve ½ ①", "<|ENDOFTEXT|> A", "你好。 Ça 😀→ वह ΣΑΣ", "ΌΣΟΣ", "é", "ab" * 3000, "中文 한글 カナ", "▁ ▁a", "The cat's  hat\n"]
 
 
 def odd_texts(n):
@@ -34,6 +34,16 @@ def test_ids_and_decoding_equal_the_library(spark):
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_only_words_with_unusual_characters_are_encoded_anew(monkeypatch):
+    encoder = word_lexicon.WordEncoder(word_lexicon.tokenizer_text("word_bpe_49k.json", FOLDER))
+    encoder.encode(["some plain words"])
+    merge, sent = encoder.merge, []
+    monkeypatch.setattr(encoder, "merge", lambda texts: sent.extend(texts) or merge(texts))
+    text = "Some words。 PLAIN 😀 words"
+    assert encoder.encode([text]) == merge([text])
+    assert sorted(sent) == ["words。", "😀"]
+
+
 def test_automaton_numbers_words_in_order(tmp_path):
     words = sorted(f"{a}{b}{c}".encode() for a in ("", "un", "re") for b in ("do", "tie", "pack") for c in ("", "ing", "s"))
     word_lexicon.Lexicon.write(str(tmp_path / "words.npy"), {w: [i, i + 1] for i, w in enumerate(words)})
