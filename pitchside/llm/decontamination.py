@@ -282,14 +282,15 @@ def _cut(text: str, spans: list[list[int]], n_words: int, longest: int, one_in:
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of every document stands in benchmark items, and in which."""
+    """How much of every document stands in benchmark items, in which, and what is left without it."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return find_copied(docs, items).select(
+    return remove_copied(find_copied(docs, items)).select(
         "doc_id",
         "n_words",
         n_copied().alias("n_hit"),
         F.size("copied_items").cast("long").alias("n_items"),
         F.sha2(F.array_join("copied_items", ",").cast("binary"), 256).alias("items_sha256"),
         is_contaminated().alias("contaminated"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("cleaned_sha256"),
     )

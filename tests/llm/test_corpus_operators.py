@@ -55,6 +55,15 @@ def test_removing_passages_leaves_other_text_alone(spark):
     assert [r.text for r in decontamination.remove_copied(found).orderBy("doc_id").collect()] == ["Before, ; after.", "Clean — text."]
 
 
+def test_long_passages_are_cut_from_documents_that_count_as_clean(spark, tmp_path):
+    passage, rest = " ".join(f"w{i}" for i in range(15)), " other" * 400
+    spark.createDataFrame([(1, passage + rest)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, passage)], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    (row,) = decontamination.contaminated_documents(spark, str(tmp_path)).collect()
+    assert (row.n_hit, row.contaminated) == (15, False)
+    assert row.cleaned_sha256 == hashlib.sha256(rest.encode()).hexdigest()
+
+
 # -- language and quality
 
 
