@@ -19,6 +19,8 @@ from pitchside.llm.batches import written
 
 # Vectors in a shard, about.
 SHARD_VECTORS = 8_000
+# Queries that a task searches a shard for, about.
+BLOCK_QUERIES = 20_000
 # Neighbours of a vector in the upper graphs; twice as many in the lowest.
 NEIGHBOURS = 16
 # Candidates kept while a graph is built, and while it is searched.
@@ -207,10 +209,17 @@ _ARROW_INDEX = pa.schema(
 )
 
 
+def in_blocks(queries: DataFrame, block_queries: int) -> tuple[DataFrame, int]:
+    """`queries` with the number of their `block` of about `block_queries` rows, and how many blocks there are."""
+    blocks = max(1, math.ceil(queries.count() / block_queries))
+    return queries.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))), blocks
+
+
 def search_index(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """(`query_id`, `id`, `score`): the `k` nearest found for each query (`id`, `v`) in each shard.
 
-    Scores are cosines of the original vectors in double precision.
+    Scores are cosines of the original vectors in double precision. A task holds one
+    shard and one block of queries.
     """
 
     def search(group: pa.Table, shard: pa.Table) -> pa.Table:
@@ -232,8 +241,11 @@ def search_index(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         return pa.table(found, schema=pa.schema([("query_id", pa.int64()), ("id", pa.int64()), ("score", pa.float64())]))
 
     shards = index.select(F.col("dim").alias("dim"), F.col("shard").alias("shard"))
-    sent = queries.withColumn("dim", F.size("v")).join(shards, "dim")
-    return sent.groupBy("dim", "shard").cogroup(index.groupBy("dim", "shard")).applyInArrow(
+    dealt, blocks = in_blocks(queries, BLOCK_QUERIES)
+    sent = dealt.withColumn("dim", F.size("v")).join(shards, "dim")
+    graphs = index.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+    key = ["dim", "shard", "block"]
+    return sent.groupBy(*key).cogroup(graphs.groupBy(*key)).applyInArrow(
         search, "query_id long, id long, score double"
     )
 

@@ -196,6 +196,17 @@ def test_neighbours_against_all_vectors(spark):
     assert hits / (5 * len(queries)) >= 0.9
 
 
+def test_queries_are_searched_in_blocks(spark, monkeypatch):
+    draw = np.random.default_rng(3)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(draw.normal(size=(300, 8)))], "vec_id long, embedding array<double>")
+    whole = neighbour_graph.nearest_neighbours(df, df).collect()
+    monkeypatch.setattr(neighbour_graph, "BLOCK_QUERIES", 50)
+    assert sorted(neighbour_graph.nearest_neighbours(df, df).collect()) == sorted(whole)
+    dealt, blocks = neighbour_graph.in_blocks(df.withColumnRenamed("vec_id", "id"), 50)
+    sizes = [r["count"] for r in dealt.groupBy("block").count().collect()]
+    assert len(sizes) == blocks == 6 and max(sizes) < 100
+
+
 # -- preferences
 
 
