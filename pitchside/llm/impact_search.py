@@ -29,8 +29,8 @@ BEST = 10
 ITEMS_TOGETHER = 5_000
 # Vectors in a bucket.
 BUCKET = 4_096
-# The longest vectors are searched first; their scores are what others must reach.
-FIRST_SEARCHED = 8_192
+# This share of the vectors, the longest, is searched first; their scores are what others must reach.
+FIRST_SEARCHED = 0.05
 # Terms of an item, the weightiest first, whose coordinates bound the scores.
 BOUNDING_TERMS = 12
 # Bounds are computed in floating point and may be too low by this share.
@@ -200,7 +200,8 @@ def _search_items(docs: DataFrame, ids: list, words: list[list[bytes]]) -> DataF
     items = Items(ids, [own[np.argsort(-weights[own], kind="stable")] for own in numbers], weights)
 
     vectors = written(_impacts(counted, weights, documents, total[1] or 1), "impacts")
-    longest = vectors.orderBy(F.desc("length")).limit(FIRST_SEARCHED)
+    shortest = vectors.select(F.percentile_approx("length", 1 - FIRST_SEARCHED)).first()[0]
+    longest = vectors.filter(F.col("length") >= F.lit(shortest))
     least = [1] * len(ids)
     for row in _best(_search(longest, items, least)).filter(F.col("rank") == BEST).collect():
         least[row["item"]] = row["score"]

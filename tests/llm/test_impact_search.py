@@ -33,7 +33,7 @@ def every_score(docs, items):
     return sorted(rows)
 
 
-@pytest.mark.parametrize("bucket,first", [(4_096, 8_192), (16, 20)])
+@pytest.mark.parametrize("bucket,first", [(4_096, 0.05), (16, 0.5)])
 def test_equals_scoring_every_document(spark, monkeypatch, bucket, first):
     monkeypatch.setattr(impact_search, "BUCKET", bucket)
     monkeypatch.setattr(impact_search, "FIRST_SEARCHED", first)
