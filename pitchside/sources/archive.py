@@ -8,7 +8,7 @@ file's division code and season comes from the four-digit code in its path
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchside.functions.results import winner_from_goals
@@ -33,44 +33,51 @@ LOWER_NAMES = {c: c.lower() for c in ARCHIVE_COLUMNS} | {
     "AS": "as_shots",
 }
 
-_CSV_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Quoted parts may hold line breaks and commas; a quote that never closes ends with its line.
+_CSV_RECORD = r'((?:[^"\r\n]++|"[^"]*+"|"[^\r\n]*+)*+)(?:\r\n|\n|\r|$)'
+_CSV_FIELD = r',((?:"[^"]*+")++(?=,|$)|[^,]*+)'
 
 
-def read_archive_csv(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+def _csv_fields(record: Column) -> Column:
+    """A record's fields as written, without the quotes around them; empty ones are null."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CSV_FIELD))
+
+    def value(field: Column) -> Column:
+        quoted = field.rlike('(?s)^".*"$') & (F.length(field) > 1)
+        inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.nullif(F.when(quoted, inner).otherwise(field), F.lit(""))
+
+    return F.transform(raw, value)
+
+
+def read_archive_csv(spark: SparkSession, paths: list[str] | str, blank_lines: bool = False) -> DataFrame:
     """Read archive CSV files into the result_files line shape.
 
-    Each file is read whole (a season file is a few hundred lines) and split
-    into numbered lines; every line's fields are matched to the names in its
-    own file's header line, so files with different column sets never shift
-    values. `source_file` is the path's last two components ('9394/E0.csv').
+    Each file is read whole (a season file is a few hundred lines) and split into
+    numbered lines, the header being line 1; line breaks in a quoted field don't count.
+    Every line's fields are matched to the names in its own file's header, so files with
+    different column sets never shift values. Text stays as it is written, white space
+    included. `source_file` is the path's last two components ('9394/E0.csv').
     """
     raw = spark.read.text(paths, wholetext=True).select(
         F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)$", 1).alias("source_file"),
         # A byte-order mark would hide the first column's name.
         F.regexp_replace("value", "^\ufeff", "").alias("value"),
     )
-    lines = raw.select("source_file", F.posexplode(F.split("value", r"\r?\n")).alias("idx", "text"))
-
-    def fields(c):
-        unquoted = F.transform(
-            F.split(c, _CSV_FIELD_SPLIT),
-            lambda f: F.replace(F.regexp_replace(F.trim(f), r'^"|"$', ""), F.lit('""'), F.lit('"')),
-        )
-        return F.transform(unquoted, lambda f: F.when(f != "", f))
-
-    headers = lines.where(F.col("idx") == 0).select(
-        "source_file", F.transform(fields(F.col("text")), lambda f: F.trim(f)).alias("names")
-    )
-    body = lines.where((F.col("idx") > 0) & (F.col("text") != "")).select(
-        "source_file", (F.col("idx") + 1).cast("int").alias("line_no"), fields(F.col("text")).alias("vals")
-    )
-    joined = body.join(headers, "source_file")
+    records = raw.select("source_file", F.regexp_extract_all("value", F.lit(_CSV_RECORD)).alias("records"))
+    # The pattern also matches at the very end, behind the last line.
+    body = F.slice("records", F.lit(2), F.greatest(F.size("records") - 2, F.lit(0)))
+    names = F.transform(_csv_fields(F.get("records", F.lit(0))), lambda name: F.trim(name))
+    lines = records.select("source_file", names.alias("names"), F.posexplode(body).alias("at", "text"))
+    if not blank_lines:
+        lines = lines.filter("text != ''")
+    fields = lines.select("source_file", (F.col("at") + 2).alias("line_no"), "names", _csv_fields(F.col("text")).alias("vals"))
     cols = []
     for field in RESULT_FILES.fields[2:]:
         pos = F.array_position("names", F.lit(field.name))
         value = F.get("vals", (pos - 1).cast("int"))
         cols.append(F.when(pos > 0, value).try_cast(field.dataType).alias(field.name))
-    return joined.select("source_file", "line_no", *cols)
+    return fields.select("source_file", "line_no", *cols)
 
 
 def _has_value() -> F.Column:

@@ -8,8 +8,9 @@ that land late or twice never overwrite a newer state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitchside.functions.text import strip_space
 from pitchside.functions.timeparse import kickoff_instant
@@ -218,62 +219,72 @@ SELECT n.name, coalesce(a.alias, n.name) AS shown FROM n LEFT JOIN a ON a.name =
 """
 
 
-def read_match_json(spark, paths, competition: str | None = None, season: int | None = None) -> DataFrame:
-    """Read landed JSON responses of the main feed into match_feed rows.
-
-    Each file is one response: `{"fetch_id", "fetched_at", "matches": [...]}`
-    with match objects named as in the feed (`utcDate`, `homeTeam.shortName`,
-    `score.fullTime`...). The schema is declared, so no inference pass runs.
-    Competition and season come from the landing path
-    `.../competition=<code>/season=<year>/...` unless given; landed_at is the
-    file's modification time.
-    """
-    from pyspark.sql.types import (
-        ArrayType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
+def _match_type() -> T.StructType:
+    """A match object with the feed's own field names."""
+    goals = "struct<home:int,away:int>"
+    team = "struct<id:bigint,shortName:string>"
+    return T.StructType.fromDDL(
+        f"id bigint, utcDate string, status string, matchday int, homeTeam {team}, awayTeam {team}, "
+        f"score struct<winner:string,fullTime:{goals},halfTime:{goals}>"
     )
 
-    pair = StructType([StructField("home", IntegerType()), StructField("away", IntegerType())])
-    team = StructType([StructField("id", LongType()), StructField("shortName", StringType())])
-    match = StructType(
+
+def read_responses(spark: SparkSession, paths: list[str] | str, per_line: bool = True) -> DataFrame:
+    """Landed JSON responses of the main feed, one in each line of a file or one in each file.
+
+    Returns `file`, `landed` (the file's modification time), the `text`, the parsed
+    `response` and, for those that can't be loaded, the `reason`. The schema is declared,
+    so no inference pass runs. Blank lines are no responses.
+    """
+    response = T.StructType(
         [
-            StructField("id", LongType()),
-            StructField("utcDate", StringType()),
-            StructField("status", StringType()),
-            StructField("matchday", IntegerType()),
-            StructField("homeTeam", team),
-            StructField("awayTeam", team),
-            StructField(
-                "score",
-                StructType(
-                    [
-                        StructField("winner", StringType()),
-                        StructField("fullTime", pair),
-                        StructField("halfTime", pair),
-                    ]
-                ),
-            ),
+            T.StructField("fetch_id", T.LongType()),
+            T.StructField("fetched_at", T.TimestampType()),
+            T.StructField("landed_at", T.TimestampType()),
+            T.StructField("competition", T.StringType()),
+            T.StructField("season", T.IntegerType()),
+            T.StructField("matches", T.ArrayType(_match_type())),
+            T.StructField("_corrupt_record", T.StringType()),
         ]
     )
-    response = StructType(
-        [
-            StructField("fetch_id", LongType()),
-            StructField("fetched_at", TimestampType()),
-            StructField("matches", ArrayType(match)),
-        ]
+    lines = spark.read.text(paths, wholetext=not per_line).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_modification_time").alias("landed"),
+        F.regexp_replace("value", "^\ufeff", "").alias("text"),
     )
-    raw = spark.read.schema(response).option("multiLine", True).json(paths)
-    path = F.col("_metadata.file_path")
-    comp = F.lit(competition) if competition is not None else F.regexp_extract(path, r"competition=([^/]+)", 1)
-    seas = (
-        F.lit(season) if season is not None else F.regexp_extract(path, r"season=(\d+)", 1).try_cast("int")
+    parsed = lines.filter(F.trim("text") != "").withColumn("response", F.from_json("text", response))
+    reason = (
+        F.when(F.col("response").isNull() | F.col("response._corrupt_record").isNotNull(), "not a whole JSON response")
+        .when(F.col("response.matches").isNull(), "no list of matches")
+        .when(F.col("response.fetch_id").isNull() | F.col("response.fetched_at").isNull(), "no fetch id or time")
     )
-    rows = raw.select(
-        "fetch_id",
-        "fetched_at",
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        comp.alias("competition"),
-        seas.cast("int").alias("season"),
-        F.explode("matches").alias("m"),
+    return parsed.withColumn("reason", reason)
+
+
+def response_matches(responses: DataFrame, competition: str | None = None, season: int | None = None) -> DataFrame:
+    """The match_feed rows of the responses that have no `reason` against them.
+
+    A response that doesn't name its competition and season gets them from the landing
+    path `.../competition=<code>/season=<year>/...`, and its file's time as `landed_at`.
+    """
+    path_competition = F.nullif(F.regexp_extract("file", r"competition=([^/]+)", 1), F.lit(""))
+    path_season = F.regexp_extract("file", r"season=(\d+)", 1).try_cast("int")
+    rows = responses.filter(F.col("reason").isNull()).select(
+        "response.fetch_id",
+        "response.fetched_at",
+        F.coalesce("response.landed_at", "landed").alias("landed_at"),
+        F.coalesce(F.lit(competition), "response.competition", path_competition).alias("competition"),
+        F.coalesce(F.lit(season).cast("int"), "response.season", path_season).alias("season"),
+        F.explode("response.matches").alias("m"),
+    )
+
+    def team(side: str) -> Column:
+        return F.struct(F.col(f"m.{side}.id").alias("id"), F.col(f"m.{side}.shortName").alias("short_name"))
+
+    score = F.struct(
+        F.col("m.score.winner").alias("winner"),
+        F.struct(F.col("m.score.fullTime.home").alias("home"), F.col("m.score.fullTime.away").alias("away")).alias("full_time"),
+        F.struct(F.col("m.score.halfTime.home").alias("home"), F.col("m.score.halfTime.away").alias("away")).alias("half_time"),
     )
     return rows.select(
         "fetch_id",
@@ -281,19 +292,18 @@ def read_match_json(spark, paths, competition: str | None = None, season: int |
         "landed_at",
         "competition",
         "season",
-        F.col("m.id").alias("id"),
+        "m.id",
         F.col("m.utcDate").alias("utc_date"),
-        F.col("m.status").alias("status"),
-        F.col("m.matchday").alias("matchday"),
-        F.struct(F.col("m.homeTeam.id").alias("id"), F.col("m.homeTeam.shortName").alias("short_name")).alias(
-            "home_team"
-        ),
-        F.struct(F.col("m.awayTeam.id").alias("id"), F.col("m.awayTeam.shortName").alias("short_name")).alias(
-            "away_team"
-        ),
-        F.struct(
-            F.col("m.score.winner").alias("winner"),
-            F.col("m.score.fullTime").alias("full_time"),
-            F.col("m.score.halfTime").alias("half_time"),
-        ).alias("score"),
+        "m.status",
+        "m.matchday",
+        team("homeTeam").alias("home_team"),
+        team("awayTeam").alias("away_team"),
+        score.alias("score"),
     )
+
+
+def read_match_json(
+    spark: SparkSession, paths: list[str] | str, competition: str | None = None, season: int | None = None, per_line: bool = True
+) -> DataFrame:
+    """The match_feed rows of all whole responses in landed JSON files; `read_responses` also shows the others."""
+    return response_matches(read_responses(spark, paths, per_line), competition, season)
