@@ -16,9 +16,11 @@ TEAM_MATCH_COLUMNS = [
 ]
 
 
-def team_matches(finished_matches: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def team_matches(finished_matches: DataFrame, rules: Rules = DEFAULT_RULES, carry: tuple[str, ...] = ()) -> DataFrame:
     """Two rows per finished match, venue 'H' and 'A', each from that club's side.
 
+    Further columns named in `carry` are kept.
+
     The unpivot is one `inline` of a two-element array, a narrow projection
     with no shuffle.
     """
@@ -45,6 +47,7 @@ def team_matches(finished_matches: DataFrame, rules: Rules = DEFAULT_RULES) -> D
         "matchday",
         "kickoff",
         scoreline("home_goals", "away_goals").alias("score"),
+        *carry,
         F.inline(sides),
     )
     result = result_from_goals("goals_for", "goals_against")
@@ -63,6 +66,7 @@ def team_matches(finished_matches: DataFrame, rules: Rules = DEFAULT_RULES) -> D
         points_of(result, rules).cast("int").alias("points"),
         "score",
         scoreline("goals_for", "goals_against").alias("own_score"),
+        *carry,
     )
 
 

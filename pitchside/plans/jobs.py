@@ -11,11 +11,12 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.operators import approx as _approx
 from pitchside.operators import archive_stats as _arch
+from pitchside.operators import backfill as _backfill
 from pitchside.operators import headtohead as _h2h
 from pitchside.operators import history as _hist
 from pitchside.operators import ratings as _ratings
@@ -57,24 +58,25 @@ def _matches(spark: SparkSession, folder: str) -> DataFrame:
     return _feed.current_matches(_t(spark, folder, "match_feed"), _t(spark, folder, "club_aliases"))
 
 
-def _matches_of(spark: SparkSession, folder: str, competition: str | None, season: int | None) -> DataFrame:
-    """Current matches, or only those of one competition, one season or both.
-
-    Of the feed, only matches that were ever seen there are reduced: a match may have
-    moved away since.
-    """
+def _of(competition: str | None, season: int | None) -> list[Column]:
+    """Conditions for one competition, one season or both."""
     chosen = {"competition": competition, "season": season}
-    wanted = [F.col(c) == v for c, v in chosen.items() if v is not None]
-    if not wanted:
-        return _matches(spark, folder)
-    feed = _t(spark, folder, "match_feed")
+    return [F.col(c) == v for c, v in chosen.items() if v is not None]
+
+
+def _seen_in(feed: DataFrame, competition: str | None, season: int | None) -> DataFrame:
+    """The feed's rows of matches that were ever seen there; a match may have moved away since."""
     seen = feed
-    for condition in wanted:
+    for condition in _of(competition, season):
         seen = seen.where(condition)
-    found = _feed.current_matches(
-        feed.join(seen.select("id").distinct(), "id", "left_semi"), _t(spark, folder, "club_aliases")
-    )
-    for condition in wanted:
+    return feed if seen is feed else feed.join(seen.select("id").distinct(), "id", "left_semi")
+
+
+def _matches_of(spark: SparkSession, folder: str, competition: str | None, season: int | None) -> DataFrame:
+    """Current matches, or only those of one competition, one season or both."""
+    feed = _seen_in(_t(spark, folder, "match_feed"), competition, season)
+    found = _feed.current_matches(feed, _t(spark, folder, "club_aliases"))
+    for condition in _of(competition, season):
         found = found.where(condition)
     return found
 
@@ -297,6 +299,31 @@ def dated_report_write(
     return _writes.read_dated(spark, path, STANDINGS_DDL).select("run_date", *_table.STANDINGS_COLUMNS)
 
 
+def report_backfill(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    run_date: str | None = None,
+    competition: str | None = None,
+    season: int | None = None,
+) -> DataFrame:
+    """The dated tables of all past run dates, each from what had landed by that day.
+
+    `run_date` rebuilds one date alone, `competition` and `season` those tables alone;
+    everything else in the folder `output` stays. Returns the rows of the whole folder.
+    """
+    path = output or scratch_dir(spark, "backfill")
+    feed = _t(spark, folder, "match_feed")
+    if run_date is not None:
+        feed = feed.where(F.to_date("landed_at") <= F.lit(run_date).cast("date"))
+    tables = _backfill.standings_every_day(_seen_in(feed, competition, season), _t(spark, folder, "club_aliases"))
+    wanted = _of(competition, season) + ([] if run_date is None else [F.col("run_date") == F.lit(run_date).cast("date")])
+    for condition in wanted:
+        tables = tables.where(condition)
+    _writes.write_dates(tables, path, STANDINGS_DDL, _of(competition, season))
+    return _writes.read_dated(spark, path, STANDINGS_DDL).select("run_date", *_table.STANDINGS_COLUMNS)
+
+
 def focus_table_as_of(
     spark: SparkSession, folder: str, n: int = AS_OF_MATCHDAY, focus: str = FOCUS_CLUB
 ) -> DataFrame:

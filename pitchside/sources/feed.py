@@ -52,8 +52,8 @@ def flatten_feed(feed: DataFrame) -> DataFrame:
     )
 
 
-def _raw_states(feed: DataFrame) -> DataFrame:
-    """The columns a match state needs, as landed (no parsing yet)."""
+def raw_states(feed: DataFrame, *more: str) -> DataFrame:
+    """The columns a match state needs, and those named in `more`, as landed (no parsing yet)."""
     return feed.select(
         "competition",
         "season",
@@ -68,6 +68,7 @@ def _raw_states(feed: DataFrame) -> DataFrame:
         F.col("score.winner").alias("winner"),
         "fetched_at",
         "fetch_id",
+        *more,
     )
 
 
@@ -86,8 +87,9 @@ def newest_by_version(
     return newest.select(key, *[F.col(f"_s.{c}").alias(c) for c in payload])
 
 
-def _shape(raw: DataFrame, keep_version: bool) -> DataFrame:
-    cols = [
+def shape_states(raw: DataFrame, keep: list[str]) -> DataFrame:
+    """Raw states in canonical match shape, with the columns in `keep`."""
+    return raw.select(
         "competition",
         "season",
         "match_id",
@@ -99,10 +101,8 @@ def _shape(raw: DataFrame, keep_version: bool) -> DataFrame:
         "home_goals",
         "away_goals",
         "winner",
-    ]
-    if keep_version:
-        cols += ["fetched_at", "fetch_id"]
-    return raw.select(*cols)
+        *keep,
+    )
 
 
 def latest_feed_states(feed: DataFrame, keep_version: bool = False) -> DataFrame:
@@ -111,7 +111,8 @@ def latest_feed_states(feed: DataFrame, keep_version: bool = False) -> DataFrame
     Kickoff parsing and name cleaning run after the reduction, once per match
     instead of once per landed copy.
     """
-    return _shape(newest_by_version(_raw_states(feed), keep_version=True), keep_version)
+    newest = newest_by_version(raw_states(feed), keep_version=True)
+    return shape_states(newest, ["fetched_at", "fetch_id"] if keep_version else [])
 
 
 def latest_state(states: DataFrame, keep_version: bool = False) -> DataFrame:
