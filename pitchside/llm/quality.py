@@ -142,11 +142,11 @@ def _logistic(x: float) -> float:
     return float(1 / (1 + np.exp(-np.clip(x, -50, 50))))
 
 
-def train(docs: DataFrame, text: str = "text", documents: int = TRAINING_DOCUMENTS) -> np.ndarray:
-    """A scorer's weights, learned from all documents' votes and about `documents` whole texts.
+def training_texts(docs: DataFrame, text: str = "text", documents: int = TRAINING_DOCUMENTS) -> DataFrame:
+    """About `documents` whole texts and their chance (`text`, `chance`) to be good, from all documents' votes.
 
-    Copies count as votes, but of the texts that train the scorer each is another one:
-    a few much-copied texts are neither missed nor sent more than once.
+    Copies count as votes, but of the texts returned each is another one: a few
+    much-copied texts are neither missed nor sent more than once.
     """
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,7 +160,7 @@ def train(docs: DataFrame, text: str = "text", documents: int = TRAINING_DOCUMEN
     counted = different.groupBy("votes").agg(F.sum("count").alias("rows"), F.count("*").alias("texts")).toArrow()
     patterns, counts = counted["votes"].to_numpy(), counted["rows"].to_numpy()
     if not len(patterns):
-        return fit_scorer([], np.zeros(0))
+        return docs.sparkSession.createDataFrame([], "text string, chance double")
     chance = posteriors(patterns, counts)
     good = chance >= 0.5
     known = dict(zip(patterns.tolist(), chance.tolist(), strict=True))
@@ -178,10 +178,22 @@ def train(docs: DataFrame, text: str = "text", documents: int = TRAINING_DOCUMEN
 
     draw = F.pmod("digest", F.lit(1 << 20)) / (1 << 20)
     drawn = hashed.select("text", draw.alias("draw")).filter(F.col("draw") < max(shares))
-    chosen = drawn.mapInArrow(sample, "text string, chance double").distinct().toArrow()
-    # In a fixed order, as the scorer depends on it.
-    pairs = sorted(zip(chosen["text"].to_pylist(), chosen["chance"].to_pylist(), strict=True))
-    return fit_scorer([t for t, _ in pairs], np.array([c for _, c in pairs]))
+    return drawn.mapInArrow(sample, "text string, chance double").distinct()
+
+
+def train(docs: DataFrame, text: str = "text", documents: int = TRAINING_DOCUMENTS) -> np.ndarray:
+    """A scorer's weights, learned from the training texts."""
+
+    def fit(rows: pa.Table) -> pa.Table:
+        # In a fixed order, as the scorer depends on it.
+        pairs = sorted(zip(rows["text"].to_pylist(), rows["chance"].to_pylist(), strict=True))
+        weights = fit_scorer([t for t, _ in pairs], np.array([c for _, c in pairs]))
+        return pa.table({"weights": pa.array([weights.tobytes()], pa.binary())})
+
+    # One task fits the scorer: the sample is bounded, and its texts never reach the driver.
+    chosen = training_texts(docs, text, documents)
+    fitted = chosen.groupBy(F.lit(True)).applyInArrow(fit, "weights binary").first()
+    return np.frombuffer(fitted["weights"], np.float32) if fitted else fit_scorer([], np.zeros(0))
 
 
 def score(docs: DataFrame, weights: np.ndarray, text: str = "text") -> DataFrame:

@@ -140,13 +140,12 @@ def test_models_of_empty_tables(spark):
     assert quality.score(one, quality.train(none)).count() == 2
 
 
-def test_much_copied_bad_texts_train_the_scorer_once(spark, monkeypatch):
+def test_much_copied_bad_texts_train_the_scorer_once(spark):
     # Invented texts: four bad ones with 200 copies each among 400 different good ones.
     bad = [f"{mark * 3} 12 {mark}{mark} BUY {mark} NOW{mark} " * 6 for mark in "#$%@"]
     good = [" ".join(f"{chr(97 + (i * j) % 26)}word{chr(97 + j)}{i}" for j in range(20)) for i in range(400)]
     docs = spark.createDataFrame([(t,) for t in [*bad * 200, *good]], "text string")
-    fit, seen = quality.fit_scorer, []
-    monkeypatch.setattr(quality, "fit_scorer", lambda texts, chances: seen.extend(texts) or fit(texts, chances))
+    seen = [row.text for row in quality.training_texts(docs, documents=40).collect()]
     weights = quality.train(docs, documents=40)
     assert len(seen) == len(set(seen)) < 60
     assert set(bad) <= set(seen)
