@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 from pitchside.operators import approx as _approx
 from pitchside.operators import archive_stats as _arch
 from pitchside.operators import backfill as _backfill
+from pitchside.operators import context as _context
+from pitchside.operators import forecast as _forecast
 from pitchside.operators import headtohead as _h2h
 from pitchside.operators import history as _hist
+from pitchside.operators import naming as _naming
 from pitchside.operators import ratings as _ratings
 from pitchside.operators import runs as _runs
 from pitchside.operators import schedule as _sched
@@ -225,6 +228,11 @@ def crest_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return _report.crest_lookup(standings(spark, folder), _t(spark, folder, "crests"))
 
 
+def alias_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """A short, unique display name for every club of a competition."""
+    return _naming.alias_suggestions(_t(spark, folder, "match_feed"))
+
+
 def distinct_clubs(spark: SparkSession, folder: str) -> DataFrame:
     """Clubs per table and the number of current matches each appears in."""
     return _table.roster(_matches(spark, folder))
@@ -395,6 +403,11 @@ def form_table(spark: SparkSession, folder: str, last: int = 6) -> DataFrame:
     return _table.form_table(_tm(spark, folder), last)
 
 
+def match_context(spark: SparkSession, folder: str) -> DataFrame:
+    """Both clubs' position, points and form just before each kickoff."""
+    return _context.match_context(_shared_matches(spark, folder))
+
+
 def fixture_difficulty(spark: SparkSession, folder: str) -> DataFrame:
     """Mean current position and points rate of each club's remaining opponents."""
     m = _shared_matches(spark, folder)
@@ -411,6 +424,11 @@ def unbeaten_run_spans(spark: SparkSession, folder: str) -> DataFrame:
     return _runs.unbeaten_run_spans(_tm(spark, folder))
 
 
+def congested_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Spells in which a club plays again and again within four days."""
+    return _runs.congested_spells(_matches(spark, folder))
+
+
 def rearranged_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Matches overtaken by a later round that kicked off earlier."""
     return _sched.rearranged_matches(_shared_matches(spark, folder))
@@ -562,6 +580,11 @@ def referee_summary(spark: SparkSession, folder: str) -> DataFrame:
     return _arch.referee_summary(_t(spark, folder, "result_files"))
 
 
+def archive_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive goals, cards and results by season, division and referee, with every subtotal."""
+    return _arch.archive_totals(_t(spark, folder, "result_files"))
+
+
 def team_match_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Season totals of match statistics for and against every archive club."""
     return _arch.team_match_stats(_t(spark, folder, "result_files"))
@@ -644,6 +667,16 @@ def poisson_strengths(spark: SparkSession, folder: str) -> DataFrame:
     return _ratings.poisson_strengths(m, _table.standings(_team_matches(m)))
 
 
+def result_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Chances of home win, draw and away win of every match, learned from earlier matches only."""
+    return _forecast.result_forecast(_shared_matches(spark, folder))
+
+
+def season_simulation(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance of every club to finish in each position of each unfinished season."""
+    return _forecast.season_simulation(_shared_matches(spark, folder))
+
+
 def approx_distinct_clubs(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate count of distinct clubs per competition (HyperLogLog sketch)."""
     return _approx.approx_distinct_clubs(_t(spark, folder, "match_feed"))
