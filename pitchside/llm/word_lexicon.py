@@ -3,32 +3,36 @@
 The words of all documents are counted; the most frequent ones are encoded once
 and compiled into a minimal acyclic automaton, in which words share prefixes and
 suffixes. Walking a word through it yields the word's number, and with it its
-ids. Tasks memory-map the compiled file. Words outside it are merged exactly by
-the tokenizer itself.
+ids. Tasks memory-map the compiled file. Words outside it are split as the tokenizer
+splits them, and their pieces merged exactly by its model.
 """
 
 from __future__ import annotations
 
 import functools
 import gc
+import json
 import os
 import re
-import tempfile
+import struct
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from pitchside.llm.batches import add_columns, small_batches
+from pitchside.llm.batches import add_columns, file_system, small_batches, written
+from pitchside.session import scratch_dir
 
-# Words kept in the compiled lexicon, the most frequent first.
+# The most words in the compiled lexicon; the most frequent are kept.
 LEXICON_WORDS = 200_000
 # A longer word isn't looked up: it is rare, and would widen every lookup of its batch.
 LONGEST_WORD = 48
@@ -107,7 +111,7 @@ class Lexicon:
     """A compiled lexicon file: the automaton and the ids of its words by number."""
 
     def __init__(self, path: str):
-        data = np.load(path, mmap_mode="r")
+        data = np.asarray(np.load(path, mmap_mode="r"))
         lengths = data[: data[0] + 1][1:]
         parts = np.split(data[data[0] + 1 :], np.cumsum(lengths)[:-1])
         self.keys, self.targets, self.skipped, self.ends, self.starts, self.ids = parts
@@ -120,7 +124,9 @@ class Lexicon:
         flat = np.array([i for own in ids for i in own], np.int64)
         parts = [*compile_automaton(words), starts, flat]
         header = [len(parts), *map(len, parts)]
-        np.save(path, np.concatenate([np.array(header, np.int64), *(p.astype(np.int64) for p in parts)]))
+        system, name = file_system(path)
+        with system.open_output_stream(name, compression=None) as file:
+            np.save(file, np.concatenate([np.array(header, np.int64), *(p.astype(np.int64) for p in parts)]))
 
     def find(self, words: list[bytes]) -> np.ndarray:
         """The number of each word, -1 for those it doesn't hold; all words advance together."""
@@ -145,13 +151,33 @@ class Lexicon:
             row, state, sums = row[~done], state[~done], sums[~done]
         return number
 
-    def ids_of(self, number: int) -> np.ndarray:
-        return self.ids[self.starts[number] : self.starts[number + 1]]
+    def ids_of(self, number: int) -> bytes:
+        """The ids of a word, as little-endian unsigned 32-bit integers."""
+        return self.ids[self.starts[number] : self.starts[number + 1]].astype("<u4").tobytes()
 
 
 # -- encoding ------------------------------------------------------------------------------
 
 
+def _piece_pattern(tokenizer_json: str) -> regex.Pattern | None:
+    """What the tokenizer cuts out of a text before it merges bytes, or a line break; None if it works otherwise."""
+    steps = (json.loads(tokenizer_json).get("pre_tokenizer") or {}).get("pretokenizers") or []
+    if [step["type"] for step in steps] != ["Split", "ByteLevel"]:
+        return None
+    cut, signs = steps
+    kept = cut["behavior"] == "Removed" and cut["invert"] and "Regex" in cut["pattern"]
+    if not kept or signs["add_prefix_space"] or signs["use_regex"]:
+        return None
+    return regex.compile(f"(?:{cut['pattern']['Regex']})|\n")
+
+
+def _byte_signs() -> dict[int, str]:
+    """The characters that stand for bytes in a byte-level vocabulary, where they differ from Latin-1."""
+    signs = sorted(pre_tokenizers.ByteLevel.alphabet())
+    own = {ord(s) for s in signs if ord(s) < 256}
+    return dict(zip((b for b in range(256) if b not in own), signs[len(own) :], strict=True))
+
+
 class WordEncoder:
     """Encodes texts word by word: remembered words, then the lexicon, then exact merging.
 
@@ -167,50 +193,98 @@ class WordEncoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.spaced = [s for s in self.special if len(s.split()) != 1 or s != s.strip()]
         self.known: dict[str, bytes] = {}
+        self.pattern = _piece_pattern(tokenizer_json)
+        self.model, self.signs = self.tokenizer.model, _byte_signs()
+        self.pieces: dict[str, bytes] = {}
 
     def merge(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
-    def learn(self, words: set[str]) -> None:
-        """Remember the ids of words that aren't known yet."""
-        missing = list(words)
+    def merge_pieces(self, words: list[str]) -> list[bytes]:
+        """The ids of lower-case words of usual characters, which the tokenizer would only cut up and merge."""
+        cut = self.pattern.findall("\n".join(words))
+        if len(self.pieces) > REMEMBERED:
+            self.pieces = {}
+        new = {piece for piece in cut if piece not in self.pieces}
+        for piece in new:
+            signs = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.signs)
+            merged = [token.id for token in self.model.tokenize(signs)]
+            self.pieces[piece] = struct.pack(f"<{len(merged)}I", *merged)
+        found, own = [], []
+        for piece in cut:
+            if piece == "\n":
+                found.append(b"".join(own))
+                own = []
+            else:
+                own.append(self.pieces[piece])
+        found.append(b"".join(own))
+        for piece in new:
+            if len(piece) > LONGEST_WORD:
+                del self.pieces[piece]
+        return found
+
+    def learn(self, words: list[str], unusual: set[str]) -> None:
+        """Remember the ids of words that aren't known yet; the `unusual` go to the tokenizer as they are."""
+        missing = words
         if self.lexicon is not None:
-            numbers = self.lexicon.find([w.encode() for w in missing])
-            for word, number in zip(missing, numbers.tolist(), strict=True):
+            numbers = self.lexicon.find([w.encode() for w in words]).tolist()
+            for word, number in zip(words, numbers, strict=True):
                 if number >= 0:
-                    self.known[word] = self.lexicon.ids_of(number).astype("<u4").tobytes()
-            missing = [w for w, number in zip(missing, numbers.tolist(), strict=True) if number < 0]
-        self.known.update(zip(missing, self.merge(missing), strict=True))
-
-    def split(self, text: str) -> list[str]:
-        """A text's words, lower-cased where that doesn't change their ids."""
-        lower = text.lower()
-        if not self._keeps_case(text, lower):
-            return lower.split()
-        return [w if self._keeps_case(w, w.lower()) else w.lower() for w in text.split()]
+                    self.known[word] = self.lexicon.ids_of(number)
+            missing = [w for w, number in zip(words, numbers, strict=True) if number < 0]
+        whole = [w for w in missing if self.pattern is None or w in unusual]
+        if whole:
+            self.known.update(zip(whole, self.merge(whole), strict=True))
+            missing = [w for w in missing if w not in self.known]
+        if missing:
+            self.known.update(zip(missing, self.merge_pieces(missing), strict=True))
 
     def _keeps_case(self, text: str, lower: str) -> bool:
         return bool(_UNUSUAL.search(text)) or any(s in lower for s in self.special)
 
+    def _lower(self, text: str, unusual: set[str]) -> str:
+        """The text, lower-cased where that doesn't change its ids; adds the other words to `unusual`."""
+        lower = text.lower()
+        if not self._keeps_case(text, lower):
+            return lower
+        words = text.split()
+        kept = {w for w in words if self._keeps_case(w, w.lower())}
+        unusual |= kept
+        return " ".join([w if w in kept else w.lower() for w in words])
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers."""
-        whole = [bool(_UNSURE_BREAK.search(t)) or any(s in t for s in self.spaced) for t in texts]
-        split = [[] if alone else self.split(t) for t, alone in zip(texts, whole, strict=True)]
+        """Each text's ids as little-endian unsigned 32-bit integers.
+
+        All texts are split as one column, so that each different word is looked up once.
+        """
+        unusual: set[str] = set()
+        whole = {i for i, t in enumerate(texts) if _UNSURE_BREAK.search(t) or any(s in t for s in self.spaced)}
+        lower = pa.array(["" if i in whole else self._lower(t, unusual) for i, t in enumerate(texts)], pa.large_string())
+        split = pc.utf8_split_whitespace(lower)
+        column = split.flatten().dictionary_encode()
+        words = column.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > REMEMBERED:
             self.known = {}
-        new = {w for words in split for w in words if w not in self.known}
-        self.learn(new)
-        known = self.known
-        encoded = [
-            self.merge([text])[0] if alone else b"".join([known[w] for w in words])
-            for text, alone, words in zip(texts, whole, split, strict=True)
-        ]
+        new = [w for w in words if w not in self.known]
+        self.learn(new, unusual)
+
+        found = [self.known[w] for w in words]
+        ids = np.frombuffer(b"".join(found), "<u4")
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts = np.cumsum(sizes) - sizes
+        at = column.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes[at])])
+        raw = ids[np.repeat(starts[at] - ends[:-1], sizes[at]) + np.arange(ends[-1])].tobytes()
+        bounds = (4 * ends[split.offsets.to_numpy()]).tolist()
         # Scripts without spaces have words as long as paragraphs, which hardly come again.
         for word in new:
             if len(word) > LONGEST_WORD:
-                del known[word]
-        return encoded
+                del self.known[word]
+        return [
+            self.merge([text])[0] if i in whole else raw[begin:end]
+            for i, (text, begin, end) in enumerate(zip(texts, bounds[:-1], bounds[1:], strict=True))
+        ]
 
 
 class Decoder:
@@ -261,28 +335,36 @@ def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     return counted.groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame, size: int) -> DataFrame:
+    """The most frequent `word`s of `word_counts` that occur again, at most `size` of them.
+
+    Words are taken by classes of similar frequency, so that none need be sorted.
+    """
+    again = counts.filter((F.col("n") > 1) & (F.octet_length("word") <= LONGEST_WORD))
+    again = written(again.select("word", F.floor(8 * F.log2("n")).alias("frequency")), "word-counts")
+    left, least = size, None
+    # At most 8 * 63 classes, however many words.
+    for row in again.groupBy("frequency").count().orderBy(F.desc("frequency")).collect():
+        left -= row["count"]
+        if left < 0:
+            break
+        least = row["frequency"]
+    return again.filter(F.col("frequency") >= F.lit(least)).select("word")
+
+
 def build_lexicon(docs: DataFrame, tokenizer_json: str, text: str = "text", size: int = LEXICON_WORDS) -> str:
-    """Compile the `size` most frequent words and send the file to every executor.
+    """Compile up to `size` of the most frequent words and send the file to every executor.
 
-    Returns the name under which tasks find the file. Spark also sends it to
-    executors that join later.
+    Returns the name under which tasks find the file. It is kept in the shared
+    checkpoint folder, and Spark also sends it to executors that join later.
     """
-    frequent = (
-        word_counts(docs, text)
-        .filter(F.octet_length("word") <= LONGEST_WORD)
-        .orderBy(F.desc("n"), "word")
-        .limit(size)
-        .select("word")
-        .toArrow()
-        .column(0)
-        .to_pylist()
-    )
+    frequent = frequent_words(word_counts(docs, text), size).toArrow().column(0).to_pylist()
     encoder = WordEncoder(tokenizer_json)
     ids = (np.frombuffer(own, "<u4").tolist() for own in encoder.merge(frequent))
-    path = os.path.join(tempfile.mkdtemp(prefix="lexicon-"), f"lexicon-{uuid.uuid4().hex}.npy")
+    path = f"{scratch_dir(docs.sparkSession, 'lexicon')}-{uuid.uuid4().hex}.npy"
     Lexicon.write(path, dict(zip((w.encode() for w in frequent), ids, strict=True)))
     docs.sparkSession.sparkContext.addFile(path)
-    return os.path.basename(path)
+    return path.rsplit("/", 1)[1]
 
 
 def encode_texts(docs: DataFrame, tokenizer_json: str, text: str = "text", size: int = LEXICON_WORDS) -> DataFrame:

@@ -44,13 +44,20 @@ def test_only_words_with_unusual_characters_are_encoded_anew(monkeypatch):
     assert sorted(sent) == ["words。", "😀"]
 
 
+def test_lexicon_takes_the_most_frequent_words_that_occur_again(spark):
+    counts = spark.createDataFrame([("a", 90), ("b", 40), ("c", 40), ("d", 2), ("e", 1), ("x" * 60, 99)], "word string, n long")
+    for size, words in [(0, ""), (1, "a"), (2, "a"), (3, "abc"), (9, "abcd")]:
+        assert sorted(r.word for r in word_lexicon.frequent_words(counts, size).collect()) == list(words)
+    assert word_lexicon.frequent_words(counts.limit(0), 3).count() == 0
+
+
 def test_automaton_numbers_words_in_order(tmp_path):
     words = sorted(f"{a}{b}{c}".encode() for a in ("", "un", "re") for b in ("do", "tie", "pack") for c in ("", "ing", "s"))
     word_lexicon.Lexicon.write(str(tmp_path / "words.npy"), {w: [i, i + 1] for i, w in enumerate(words)})
     lexicon = word_lexicon.Lexicon(str(tmp_path / "words.npy"))
     assert lexicon.find(words).tolist() == list(range(len(words)))
     assert lexicon.find([b"", b"u", b"undoin", b"doingx", b"zzz"]).tolist() == [-1] * 5
-    assert lexicon.ids_of(4).tolist() == [4, 5]
+    assert np.frombuffer(lexicon.ids_of(4), "<u4").tolist() == [4, 5]
     assert len(lexicon.ends) < 20  # endings are shared
 
 
