@@ -14,12 +14,11 @@ from collections.abc import Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.llm.batches import small_batches, written
+from pitchside.llm.batches import file_system, small_batches, written
 from pitchside.session import scratch_dir
 
 # Shorter payloads are stored again each time, longer ones once.
@@ -28,6 +27,8 @@ REVISITED_FROM = 1000
 ARCHIVE_BYTES = 256 << 20
 LEVEL = 5
 _CHUNK = 1 << 20
+# A field of revisits: the size of the payload that they don't repeat.
+_FULL_LENGTH = "X-Payload-Length"
 _INDEX = "archive string, offset long, length long, page_id long, record_type string, refers_to long"
 
 
@@ -35,15 +36,17 @@ def mark_revisits(pages: DataFrame, page_id: str = "page_id", url: str = "url",
     """(`page_id`, `url`, `payload`, `digest`, `refers_to`): what each page's record holds.
 
     Of equal payloads from REVISITED_FROM bytes on, the largest page id is stored and
-    the others refer to it. A null html is an empty payload.
+    the others refer to it. A null html is an empty payload. Pages without an id are always
+    stored, and so are repeated rows of the page that others refer to.
     """
     payload = F.coalesce(F.col(f"`{html}`"), F.lit("")).cast("binary")
     rows = pages.select(F.col(f"`{page_id}`").alias("page_id"), F.col(f"`{url}`").alias("url"), payload.alias("payload"))
     rows = rows.withColumn("digest", F.sha1("payload"))
-    large = rows.filter(F.octet_length("payload") >= REVISITED_FROM)
-    stored = large.groupBy("digest").agg(F.max("page_id").alias("stored"), F.count("*").alias("n")).filter("n > 1")
-    refers = F.when(F.col("page_id") != F.col("stored"), F.col("stored")).alias("refers_to")
-    return rows.join(stored, "digest", "left").select("page_id", "url", "payload", "digest", refers)
+    # Only ids and digests meet by digest; payloads then find their page's answer, however many are equal.
+    large = rows.filter(F.octet_length("payload") >= REVISITED_FROM).select("page_id", "digest").distinct()
+    stored = large.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1")
+    revisits = large.join(stored, "digest").filter("page_id != refers_to").select("page_id", "digest", "refers_to")
+    return rows.join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "payload", "digest", "refers_to")
 
 
 def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
@@ -54,21 +57,17 @@ def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, r
         f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
         f"WARC-Target-URI: {' '.join((url or '').split())}",
         f"WARC-Payload-Digest: sha1:{digest}",
-        *([] if refers_to is None else [f"WARC-Refers-To: <urn:page:{refers_to}>"]),
+        *([] if refers_to is None else [f"WARC-Refers-To: <urn:page:{refers_to}>", f"{_FULL_LENGTH}: {len(payload)}"]),
         f"Content-Length: {len(kept)}",
     ]
     return "\r\n".join([*head, "", ""]).encode() + kept + b"\r\n\r\n"
 
 
-def _open(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
-
-
 class _Whole:
     """A file that gets its name only when it is complete, so that a repeated task replaces it."""
 
     def __init__(self, path: str):
-        self.system, self.path = _open(path)
+        self.system, self.path = file_system(path)
         self.draft = f"{self.path}.{TaskContext.get().taskAttemptId()}"
         self.file = self.system.open_output_stream(self.draft, compression=None)
 
@@ -79,7 +78,7 @@ class _Whole:
 
 def write_archives(records: DataFrame, folder: str) -> DataFrame:
     """Write the rows of `mark_revisits` to archives of one gzip stream each; returns their paths."""
-    system, path = _open(folder)
+    system, path = file_system(folder)
     system.create_dir(path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,13 +147,13 @@ def normalise(archives: DataFrame, folder: str) -> DataFrame:
 
     Beside each archive lies its index as a text file: offset, length and record id.
     """
-    system, path = _open(folder)
+    system, path = file_system(folder)
     system.create_dir(path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for archive in batch.column(0).to_pylist():
-                source, name = _open(archive)
+                source, name = file_system(archive)
                 target = f"{folder}/{archive.rsplit('/', 1)[1]}"
                 out, sidecar, offset, rows = _Whole(target), _Whole(f"{target}.idx"), 0, []
                 with source.open_input_stream(name, compression=None) as file:
@@ -183,7 +182,10 @@ def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
 
 
 def read_records(index: DataFrame) -> DataFrame:
-    """The indexed records' size and SHA-1 of the payload, each fetched by its offset."""
+    """The indexed records' size and SHA-1 of the payload, each fetched by its offset.
+
+    Those of a revisit are of the payload that it refers to, as its header states them.
+    """
     schema = "page_id long, record_type string, refers_to long, payload_bytes long, payload_digest string"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,13 +195,15 @@ def read_records(index: DataFrame) -> DataFrame:
             for row in batch.to_pylist():
                 if row["archive"] != name:
                     name = row["archive"]
-                    system, path = _open(name)
+                    system, path = file_system(name)
                     file = system.open_input_file(path)
                 file.seek(row["offset"])
-                _, record, begin = next(_records(iter([gzip.decompress(file.read(row["length"]))])))
-                payload = record[begin:-4]
-                digest = hashlib.sha1(payload).hexdigest()
-                rows.append((row["page_id"], row["record_type"], row["refers_to"], len(payload), digest))
+                head, record, begin = next(_records(iter([gzip.decompress(file.read(row["length"]))])))
+                if row["record_type"] == "revisit":
+                    size, digest = int(head[_FULL_LENGTH]), head["WARC-Payload-Digest"].removeprefix("sha1:")
+                else:
+                    size, digest = len(record) - begin - 4, hashlib.sha1(record[begin:-4]).hexdigest()
+                rows.append((row["page_id"], row["record_type"], row["refers_to"], size, digest))
             if rows:
                 yield _batch(rows, schema)
 
@@ -207,20 +211,8 @@ def read_records(index: DataFrame) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive all pages, normalise the archives, and read every record back.
-
-    A revisit has the size and digest of the payload that it refers to.
-    """
+    """Archive all pages, normalise the archives, and read every record back."""
     records = mark_revisits(spark.read.parquet(f"{folder}/pages.parquet"))
     archives = write_archives(records, scratch_dir(spark, "warc-streams"))
-    found = written(read_records(normalise(archives, scratch_dir(spark, "warc"))), "records")
-    full = found.filter("record_type = 'response'").groupBy(F.col("page_id").alias("refers_to"))
-    full = full.agg(F.max(F.struct("payload_bytes", "payload_digest")).alias("full"))
-    revisit = F.col("record_type") == "revisit"
-    return found.join(full, "refers_to", "left").select(
-        "page_id",
-        F.when(revisit, F.col("full.payload_bytes")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
-        F.when(revisit, F.col("full.payload_digest")).otherwise(F.col("payload_digest")).alias("payload_digest"),
-        "record_type",
-        "refers_to",
-    )
+    found = read_records(normalise(archives, scratch_dir(spark, "warc")))
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -155,19 +155,29 @@ def test_much_copied_bad_texts_train_the_scorer_once(spark):
 # -- archives
 
 
+def archived(spark, pages):
+    records = warc.mark_revisits(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    archives = warc.write_archives(records, scratch_dir(spark, "test-streams"))
+    return warc.read_records(warc.normalise(archives, scratch_dir(spark, "test-warc"))).collect()
+
+
 def test_archives_return_every_page(spark):
     large = "é" * 600
     pages = [(1, "u", large), (2, "u", large), (3, None, large), (4, "u", None), (5, "a\nb", "small"), (6, "u", "small"), (7, "u", "WARC/1.1\r\n\r\n" * 9)]
-    records = warc.mark_revisits(spark.createDataFrame(pages, "page_id long, url string, html string"))
-    archives = warc.write_archives(records, scratch_dir(spark, "test-streams"))
-    found = {r.page_id: r for r in warc.read_records(warc.normalise(archives, scratch_dir(spark, "test-warc"))).collect()}
+    found = {r.page_id: r for r in archived(spark, pages)}
     assert len(found) == len(pages)
     for page, _, html in pages:
         row, payload = found[page], (html or "").encode()
-        if page in (1, 2):
-            assert (row.record_type, row.refers_to, row.payload_bytes) == ("revisit", 3, 0)
-        else:
-            assert (row.record_type, row.payload_bytes, row.payload_digest) == ("response", len(payload), hashlib.sha1(payload).hexdigest())
+        assert (row.record_type, row.refers_to) == (("revisit", 3) if page in (1, 2) else ("response", None))
+        assert (row.payload_bytes, row.payload_digest) == (len(payload), hashlib.sha1(payload).hexdigest())
+
+
+def test_archives_of_pages_without_or_with_repeated_ids(spark):
+    large, long = "a" * 1000, "b" * 3_000_000
+    pages = [(None, None, large), (None, "u", large), (1, "u", large), (1, "u", large), (1, "v", long), (2, "u", large), (2, "u", large)]
+    found = sorted((r.page_id or 0, r.payload_bytes, r.refers_to or 0) for r in archived(spark, pages))
+    assert found == [(0, 1000, 0), (0, 1000, 0), (1, 1000, 2), (1, 1000, 2), (1, 3_000_000, 0), (2, 1000, 0), (2, 1000, 0)]
+    assert archived(spark, []) == []
 
 
 # -- neighbours
