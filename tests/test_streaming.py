@@ -11,8 +11,9 @@ from pitchside.plans import jobs, report, upsert
 from pitchside.session import scratch_dir
 from pitchside.sources import feed
 from pitchside.sources.tables import MATCH_FEED, read_table
-from pitchside.streaming import feed_stream
+from pitchside.streaming import change_alerts, feed_stream
 from tests.conftest import data_folder
+from tests.oracle import compare, duckdb_connection
 
 
 def _local(path):
@@ -155,3 +156,28 @@ def test_matchday_zero_counts_from_the_first_and_undated_matches_come_last(spark
         "competition string, season int, match_id long, kickoff timestamp, status string, home_team string, away_team string",
     )
     assert {r["match_id"] for r in schedule.next_fixture(matches).collect()} == {2}
+
+
+def test_change_alerts_come_once_across_restarts(spark):
+    small = data_folder("sf0.001")
+    feed_rows = read_table(spark, small, "match_feed")
+    days = [r[0] for r in feed_rows.select(F.to_date("landed_at").alias("d")).distinct().orderBy("d").collect()]
+    work = scratch_dir(spark, "alerts-test")
+    cuts = [days[0], days[len(days) // 3], days[2 * len(days) // 3], dt.date(9999, 1, 1)]
+    for part, (begin, end) in enumerate(zip(cuts, cuts[1:])):
+        day = F.to_date("landed_at")
+        _land(feed_rows.where((day >= begin) & (day < end)), f"{work}/landing", f"part-{part}")
+        for _ in range(2):  # The second run finds nothing new.
+            alerts = change_alerts.stream_change_alerts(spark, f"{work}/landing", f"{work}/alerts", f"{work}/ckpt")
+    assert alerts.count() > 0
+    assert compare(alerts, duckdb_connection(small), change_alerts.CHANGE_ALERTS_SQL) == []
+
+
+def test_late_files_with_older_states_raise_no_alert(spark):
+    work = scratch_dir(spark, "late-alerts-test")
+    # The newest score lands first, then an older one, then a correction; the copy repeats it.
+    states = [_state(3, 2024, "FINISHED", 1), _state(1, 2024, "FINISHED", 0), _state(5, 2024, "FINISHED", 2)]
+    for part, state in enumerate([*states, states[-1]]):
+        _land(spark.createDataFrame([state], MATCH_FEED), f"{work}/landing", f"part-{part}")
+        alerts = change_alerts.stream_change_alerts(spark, f"{work}/landing", f"{work}/alerts", f"{work}/ckpt")
+    assert [(r.fetch_id, r.old_score, r.new_score) for r in alerts.collect()] == [(5, "1-0", "2-0")]
