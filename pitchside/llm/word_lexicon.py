@@ -36,8 +36,11 @@ from pitchside.session import scratch_dir
 LEXICON_WORDS = 200_000
 # A longer word isn't looked up: it is rare, and would widen every lookup of its batch.
 LONGEST_WORD = 48
-# Encoded words that one Python worker remembers.
+# Pieces of words that one Python worker remembers the ids of, and words that it counts at once.
 REMEMBERED = 400_000
+# Stands between the ids of two words; no vocabulary is that large.
+_BREAK_ID = 0xFFFFFFFF
+_BREAK = struct.pack("<I", _BREAK_ID)
 
 # Characters that the tokenizer lower-cases as Python does: Latin, Cyrillic without combining
 # marks, common punctuation, kana, CJK ideographs and Hangul syllables. Words with others
@@ -195,7 +198,7 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
         self.pattern = _piece_pattern(tokenizer_json)
         self.model, self.signs = self.tokenizer.model, _byte_signs()
-        self.pieces: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {"\n": _BREAK}
 
     def merge(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -205,40 +208,41 @@ class WordEncoder:
         """The ids of lower-case words of usual characters, which the tokenizer would only cut up and merge."""
         cut = self.pattern.findall("\n".join(words))
         if len(self.pieces) > REMEMBERED:
-            self.pieces = {}
-        new = {piece for piece in cut if piece not in self.pieces}
+            self.pieces = {"\n": _BREAK}
+        new = set(cut).difference(self.pieces)
         for piece in new:
             signs = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.signs)
             merged = [token.id for token in self.model.tokenize(signs)]
             self.pieces[piece] = struct.pack(f"<{len(merged)}I", *merged)
-        found, own = [], []
-        for piece in cut:
-            if piece == "\n":
-                found.append(b"".join(own))
-                own = []
-            else:
-                own.append(self.pieces[piece])
-        found.append(b"".join(own))
+        raw = b"".join(map(self.pieces.__getitem__, cut))
+        # Scripts without spaces have pieces as long as paragraphs, which hardly come again.
         for piece in new:
             if len(piece) > LONGEST_WORD:
                 del self.pieces[piece]
-        return found
+        breaks = 4 * np.flatnonzero(np.frombuffer(raw, "<u4") == _BREAK_ID)
+        return [raw[a:b] for a, b in zip([0, *(breaks + 4).tolist()], [*breaks.tolist(), len(raw)], strict=True)]
+
+    def look_up(self, words: list[str], unusual: set[str]) -> list[bytes]:
+        """The ids of words that aren't remembered; those in the lexicon are from now on.
 
-    def learn(self, words: list[str], unusual: set[str]) -> None:
-        """Remember the ids of words that aren't known yet; the `unusual` go to the tokenizer as they are."""
-        missing = words
+        The `unusual` go to the tokenizer as they are.
+        """
+        found: list[bytes] = [b""] * len(words)
+        missing = range(len(words))
         if self.lexicon is not None:
-            numbers = self.lexicon.find([w.encode() for w in words]).tolist()
-            for word, number in zip(words, numbers, strict=True):
-                if number >= 0:
-                    self.known[word] = self.lexicon.ids_of(number)
-            missing = [w for w, number in zip(words, numbers, strict=True) if number < 0]
-        whole = [w for w in missing if self.pattern is None or w in unusual]
+            numbers = self.lexicon.find([w.encode() for w in words])
+            held = np.flatnonzero(numbers >= 0)
+            for i, number in zip(held.tolist(), numbers[held].tolist(), strict=True):
+                found[i] = self.known[words[i]] = self.lexicon.ids_of(number)
+            missing = np.flatnonzero(numbers < 0).tolist()
+        whole = [i for i in missing if self.pattern is None or words[i] in unusual]
         if whole:
-            self.known.update(zip(whole, self.merge(whole), strict=True))
-            missing = [w for w in missing if w not in self.known]
-        if missing:
-            self.known.update(zip(missing, self.merge_pieces(missing), strict=True))
+            missing = sorted(set(missing).difference(whole))
+        for own, merge in ((whole, self.merge), (missing, self.merge_pieces)):
+            if own:
+                for i, ids in zip(own, merge([words[i] for i in own]), strict=True):
+                    found[i] = ids
+        return found
 
     def _keeps_case(self, text: str, lower: str) -> bool:
         return bool(_UNUSUAL.search(text)) or any(s in lower for s in self.special)
@@ -264,12 +268,11 @@ class WordEncoder:
         split = pc.utf8_split_whitespace(lower)
         column = split.flatten().dictionary_encode()
         words = column.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        new = [w for w in words if w not in self.known]
-        self.learn(new, unusual)
+        found = list(map(self.known.get, words))
+        new = [i for i, own in enumerate(found) if own is None]
+        for i, own in zip(new, self.look_up([words[i] for i in new], unusual), strict=True):
+            found[i] = own
 
-        found = [self.known[w] for w in words]
         ids = np.frombuffer(b"".join(found), "<u4")
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         starts = np.cumsum(sizes) - sizes
@@ -277,10 +280,6 @@ class WordEncoder:
         ends = np.concatenate([[0], np.cumsum(sizes[at])])
         raw = ids[np.repeat(starts[at] - ends[:-1], sizes[at]) + np.arange(ends[-1])].tobytes()
         bounds = (4 * ends[split.offsets.to_numpy()]).tolist()
-        # Scripts without spaces have words as long as paragraphs, which hardly come again.
-        for word in new:
-            if len(word) > LONGEST_WORD:
-                del self.known[word]
         return [
             self.merge([text])[0] if i in whole else raw[begin:end]
             for i, (text, begin, end) in enumerate(zip(texts, bounds[:-1], bounds[1:], strict=True))
