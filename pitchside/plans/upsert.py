@@ -2,11 +2,12 @@
 
 Layout under the table folder:
 
-* ``matches/version=../competition=../season=..`` holds the merged rows of the
-  tables (K) a batch touched, written in full before the batch commits;
+* ``matches/version=..`` holds the merged rows of the tables (K) a batch touched,
+  written in full before the batch commits. A version has a few large files, however
+  many tables it covers;
 * ``_commits/`` holds one small JSON record per committed batch and K.
 
-The current table is, for each K, the partition in the newest committed
+The current table is, for each K, its rows in the newest committed
 version that lists it. A batch only rewrites the K it touches. A version
 without a commit record is ignored, so a stop at any point loses nothing, and
 a committed batch id is never applied twice.
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from pitchside.plans.writes import spread_for_write
+from pitchside.plans.writes import computed_once
 from pitchside.rules import K
 from pitchside.sources.feed import MATCH_COLUMNS, MATCHES_DDL, apply_aliases, latest_feed_states, latest_state
 
@@ -44,14 +45,19 @@ def touched_tables(spark: SparkSession, table_dir: str, batch_id: int) -> DataFr
     return _commits(spark, table_dir).where(F.col("batch_id") == batch_id).select(*K).distinct()
 
 
+def newest_batches(spark: SparkSession, table_dir: str, keys: list[str]) -> DataFrame:
+    """For each of the `keys`, the newest committed `batch_id` that touched it, and its `version`."""
+    newest = F.max(F.struct("batch_id", "version")).alias("newest")
+    return _commits(spark, table_dir).groupBy(*keys).agg(newest).select(*keys, "newest.*")
+
+
 def _current(spark: SparkSession, table_dir: str) -> DataFrame:
     """For each K, its rows in the newest committed version that lists it.
 
     One scan over the versions still in use, of which there are at most as many
     as tables; their names are all that reaches the driver.
     """
-    newest = F.max(F.struct("batch_id", "version"))["version"].alias("version")
-    listed = _commits(spark, table_dir).groupBy(*K).agg(newest)
+    listed = newest_batches(spark, table_dir, list(K))
     versions = [r["version"] for r in listed.select("version").distinct().collect()]
     if not versions:
         return spark.createDataFrame([], STORED_DDL).select(*STORED_COLUMNS)
@@ -78,15 +84,15 @@ def merge_batch(spark: SparkSession, table_dir: str, batch_id: int, feed_rows: D
     """
     if not touched_tables(spark, table_dir, batch_id).isEmpty():
         return False
-    incoming = apply_aliases(latest_feed_states(feed_rows, keep_version=True), aliases, ["home_team", "away_team"])
+    states = latest_feed_states(feed_rows, keep_version=True)
+    incoming = computed_once(apply_aliases(states, aliases, ["home_team", "away_team"]), "incoming")
     stored = _current(spark, table_dir)
     held = stored.join(incoming.select("match_id"), "match_id", "left_semi").select(*K)
-    touched = incoming.select(*K).union(held).distinct()
+    touched = computed_once(incoming.select(*K).union(held).distinct(), "touched")
     before = stored.join(touched, list(K), "left_semi")
     merged = latest_state(before.unionByName(incoming.select(*STORED_COLUMNS)), keep_version=True)
     version = f"v-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-    spread = spread_for_write(merged, K)
-    spread.write.mode("errorifexists").partitionBy(*K).parquet(f"{table_dir}/matches/version={version}")
+    merged.write.mode("errorifexists").parquet(f"{table_dir}/matches/version={version}")
     (
         touched.select(F.lit(batch_id).cast("long").alias("batch_id"), F.lit(version).alias("version"), *K)
         .coalesce(1)

@@ -16,8 +16,7 @@ from pyspark.sql.utils import AnalysisException
 
 from pitchside.operators.reshape import team_matches
 from pitchside.operators.table import STANDINGS_COLUMNS, standings
-from pitchside.plans.upsert import merge_batch, read_stored, touched_tables
-from pitchside.plans.writes import spread_for_write
+from pitchside.plans.upsert import merge_batch, newest_batches, read_stored, touched_tables
 from pitchside.rules import K
 from pitchside.functions.timeparse import utc_wall_clock
 from pitchside.sources.feed import FINISHED_MATCHES_SQL, finished
@@ -59,21 +58,31 @@ def stream_current_matches(
     return read_stored(spark, table_dir)
 
 
-def _replace(results: DataFrame, changed: DataFrame, keys: list[str], folder: str) -> None:
-    """Overwrite the partitions of the changed keys with their results.
-
-    A key without results gets one row that holds nulls besides the key, so that its
-    earlier results disappear; readers skip such rows.
-    """
+def _write_revised(results: DataFrame, folder: str, batch_id: int) -> None:
+    """Store a batch's results of the keys it changed; a rerun of the batch replaces them."""
     (
-        spread_for_write(changed.join(results, keys, "left"), keys)
+        results.withColumn("batch_id", F.lit(batch_id))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*keys)
+        .partitionBy("batch_id")
         .parquet(folder)
     )
 
 
+def _read_revised(spark: SparkSession, folder: str, ddl: str, table_dir: str, keys: list[str]) -> DataFrame:
+    """For each key, its results as of the newest batch that changed it, none if that batch left it without any."""
+    newest = newest_batches(spark, table_dir, keys).drop("version")
+    batches = [r["batch_id"] for r in newest.select("batch_id").distinct().collect()]
+    try:
+        stored = spark.read.schema(f"{ddl}, batch_id bigint").parquet(folder)
+    except AnalysisException as error:
+        # No batch has had a result yet.
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], ddl)
+    return stored.where(F.col("batch_id").isin(batches)).join(newest, [*keys, "batch_id"], "left_semi").drop("batch_id")
+
+
 def stream_standings(
     spark: SparkSession,
     landing_dir: str,
@@ -87,21 +96,21 @@ def stream_standings(
 
     The stored matches hold each match's latest state, so a corrected or late
     result replaces the earlier one and a match no longer finished drops out.
-    The revised tables overwrite their own (competition, season) partitions.
+    The revised tables are stored by batch, and a table is read from the last batch that changed it.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_batch(spark, table_dir, int(batch_id), batch, aliases)
         changed = touched_tables(spark, table_dir, int(batch_id))
         matches = read_stored(spark, table_dir).join(changed, list(K), "left_semi")
-        _replace(standings(team_matches(finished(matches))), changed, list(K), standings_dir)
+        _write_revised(standings(team_matches(finished(matches))), standings_dir, int(batch_id))
 
     _run(feed_stream(spark, landing_dir, files_per_batch), handle, checkpoint)
     ddl = (
         "competition string, season int, team string, played bigint, won bigint, drawn bigint, "
         "lost bigint, goals_for bigint, goals_against bigint, goal_diff bigint, points bigint, position int"
     )
-    return spark.read.schema(ddl).parquet(standings_dir).where("team is not null").select(*STANDINGS_COLUMNS)
+    return _read_revised(spark, standings_dir, ddl, table_dir, list(K)).select(*STANDINGS_COLUMNS)
 
 
 def daily_goals(matches: DataFrame) -> DataFrame:
@@ -128,15 +137,11 @@ def stream_daily_goals(
         merge_batch(spark, table_dir, int(batch_id), batch, aliases)
         changed = touched_tables(spark, table_dir, int(batch_id)).select("competition").distinct()
         matches = read_stored(spark, table_dir).join(changed, "competition", "left_semi")
-        _replace(daily_goals(matches), changed, ["competition"], goals_dir)
+        _write_revised(daily_goals(matches), goals_dir, int(batch_id))
 
     _run(feed_stream(spark, landing_dir, files_per_batch), handle, checkpoint)
-    return (
-        spark.read.schema("competition string, day date, matches bigint, goals bigint")
-        .parquet(goals_dir)
-        .where("day is not null")
-        .select("competition", "day", "matches", "goals")
-    )
+    ddl = "competition string, day date, matches bigint, goals bigint"
+    return _read_revised(spark, goals_dir, ddl, table_dir, ["competition"])
 
 
 _LATE_MICROS = 24 * 3600 * 1_000_000

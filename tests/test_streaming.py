@@ -88,6 +88,19 @@ def test_match_that_changes_season_is_stored_once(spark):
     assert [(r["season"], r["status"]) for r in stored.collect()] == [(2025, "SCHEDULED")]
 
 
+def test_stored_files_do_not_grow_with_the_number_of_tables(spark):
+    aliases = spark.createDataFrame([], "name string, alias string")
+    work = scratch_dir(spark, "many-tables-test")
+    states = [(*_state(1, 1900 + i, "FINISHED", 1)[:5], i, *_state(1, 1900 + i, "FINISHED", 1)[6:]) for i in range(60)]
+    _land(spark.createDataFrame(states, MATCH_FEED), work + "/landing", "a")
+    found = feed_stream.stream_standings(
+        spark, work + "/landing", aliases, work + "/table", work + "/standings", work + "/ckpt"
+    )
+    assert found.count() == 120
+    for folder in ("table/matches", "standings"):
+        assert len(glob.glob(f"{_local(work)}/{folder}/**/*.parquet", recursive=True)) <= 8
+
+
 def test_html_report_is_one_escaped_document_per_table(spark):
     small = data_folder("sf0.001")
     rep = jobs.league_report(spark, small)
