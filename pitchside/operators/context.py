@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchside.operators.reshape import TEAM_MATCHES_SQL, team_matches
+from pitchside.operators.reshape import TEAM_MATCHES_SQL, gathered_by_table, team_matches
 from pitchside.operators.table import number_positions, rules_order
 from pitchside.rules import DEFAULT_RULES, K, Rules
-from pitchside.sources.feed import CURRENT_MATCHES_SQL, finished
+from pitchside.sources.feed import CURRENT_MATCHES_SQL, is_finished
 
 _SIDES = ("home", "away")
 
@@ -16,27 +16,40 @@ _SIDES = ("home", "away")
 def tables_at_kickoffs(matches: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every club that has played, at every kickoff of its table: played, points, position and form.
 
-    Only finished matches with an earlier kickoff count. A club's running totals come from
-    one window over its own season; kickoffs at which it doesn't play repeat them.
+    Only finished matches with an earlier kickoff count; `plays` tells whether the club has
+    a match at that kickoff. The rows of a table are made where its matches were gathered,
+    so that only matches move between tasks, not each club at each kickoff.
     """
-    tm = team_matches(finished(matches.filter("kickoff is not null")), rules).filter("team is not null")
-    kickoffs = matches.filter("kickoff is not null").select(*K, "kickoff").distinct()
-    # Results at a kickoff count from the next one on.
-    own = tm.groupBy(*K, "team", "kickoff").agg(
-        F.count("*").alias("played"),
-        F.sum("points").alias("points"),
-        F.sum(F.col("goals_for") - F.col("goals_against")).alias("goal_diff"),
-        F.sum("goals_for").alias("goals_for"),
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("match_id", "result"))), lambda g: g["result"]), "").alias("results"),
+    dated = matches.filter("kickoff is not null").withColumn("counts", is_finished())
+    kickoffs = dated.groupBy(*K).agg(F.sort_array(F.collect_set("kickoff")).alias("kickoffs"))
+    sides = team_matches(dated, rules, ("counts",)).filter("team is not null")
+    sides = sides.select(*K, "team", "kickoff", "match_id", "counts", "points", "goals_for", "goals_against", "result")
+    sides, kickoffs = gathered_by_table(dated, sides, kickoffs)
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("counts"), value)), F.lit(0)).cast("long")
+
+    results = F.sort_array(F.collect_list(F.when(F.col("counts"), F.struct("match_id", "result"))))
+    own = sides.groupBy(*K, "team", "kickoff").agg(
+        total(F.lit(1)).alias("played"),
+        total(F.col("points")).alias("points"),
+        total(F.col("goals_for") - F.col("goals_against")).alias("goal_diff"),
+        total(F.col("goals_for")).alias("goals_for"),
+        F.array_join(F.transform(results, lambda g: g["result"]), "").alias("results"),
     )
-    grid = own.select(*K, "team").distinct().join(kickoffs, list(K)).join(own, [*K, "team", "kickoff"], "left")
-    before = Window.partitionBy(*K, "team").orderBy("kickoff").rowsBetween(Window.unboundedPreceding, -1)
-    totals = [F.sum(c).over(before).cast("long").alias(c) for c in ("played", "points", "goal_diff", "goals_for")]
-    # The last matches lie in the last kickoffs at which the club played.
-    results = F.array_join(F.collect_list("results").over(before), "")
-    form = F.substring(results, -rules.form_length, rules.form_length).alias("form")
-    so_far = grid.select(*K, "team", "kickoff", *totals, form).filter("played > 0")
-    return number_positions(so_far, rules_order(rules), keys=(*K, "kickoff"))
+    season = Window.partitionBy(*K, "team").orderBy("kickoff")
+    so_far = season.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = [F.sum(c).over(so_far).alias(c) for c in ("played", "points", "goal_diff", "goals_for")]
+    form = F.substring(F.array_join(F.collect_list("results").over(so_far), ""), -rules.form_length, rules.form_length).alias("form")
+    after = own.select(*K, "team", "kickoff", *totals, form, F.lead("kickoff").over(season).alias("next")).filter("played > 0")
+
+    # Results at a kickoff count from the table's next one on, up to the club's own next one.
+    first = F.array_position("kickoffs", F.col("kickoff")) + 1
+    last = F.coalesce(F.array_position("kickoffs", F.col("next")), F.size("kickoffs"))
+    counted_at = F.slice("kickoffs", first.cast("int"), (last - first + 1).cast("int"))
+    grid = after.hint("merge").join(kickoffs, list(K)).withColumn("kickoff", F.explode(counted_at))
+    tables = grid.withColumn("plays", F.col("kickoff").eqNullSafe(F.col("next"))).drop("next", "kickoffs")
+    return number_positions(tables, rules_order(rules), keys=(*K, "kickoff"))
 
 
 def match_context(matches: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -46,7 +59,7 @@ def match_context(matches: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     position nor form; so has a missing club name, which takes no place in the table.
     Matches with the same kickoff don't see each other.
     """
-    tables = tables_at_kickoffs(matches, rules)
+    tables = tables_at_kickoffs(matches, rules).filter("plays")
     found = matches.filter("kickoff is not null")
     for side in _SIDES:
         own = tables.select(*K, "kickoff", F.col("team").alias(f"{side}_team"), *[F.col(c).alias(f"{side}_{c}") for c in ("played", "points", "position", "form")])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchside.functions.results import points_of, result_from_goals
 from pitchside.functions.text import scoreline
-from pitchside.rules import DEFAULT_RULES, Rules
+from pitchside.rules import DEFAULT_RULES, K, Rules
 from pitchside.sources.feed import FINISHED_MATCHES_SQL
 
 TEAM_MATCH_COLUMNS = [
@@ -15,6 +15,19 @@ TEAM_MATCH_COLUMNS = [
     "opponent", "goals_for", "goals_against", "result", "points", "score", "own_score",
 ]
 
+# Tables (competition and season) that one task holds, about, where all clubs at all times are made.
+TABLES_TOGETHER = 100
+
+
+def gathered_by_table(count_in: DataFrame, *frames: DataFrame) -> list[DataFrame]:
+    """The `frames` with each table's rows in one task, and as many tasks as the tables of `count_in` need.
+
+    Steps that make many rows from a table's few then stay within their tasks, whose size
+    doesn't depend on how many tables there are.
+    """
+    tasks = count_in.select(*K).distinct().count() // TABLES_TOGETHER + 1
+    return [df.repartition(tasks, *K) for df in frames]
+
 
 def team_matches(finished_matches: DataFrame, rules: Rules = DEFAULT_RULES, carry: tuple[str, ...] = ()) -> DataFrame:
     """Two rows per finished match, venue 'H' and 'A', each from that club's side.
