@@ -10,36 +10,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchside.operators.reshape import team_matches
+from pitchside.functions.text import strip_space
+from pitchside.operators.reshape import gathered_by_table, team_matches
 from pitchside.operators.table import STANDINGS_COLUMNS, number_positions, rules_order
 from pitchside.rules import DEFAULT_RULES, K, Rules
-from pitchside.sources.feed import KICKOFF_SQL_EXPR, apply_aliases, finished, shape_states, raw_states
+from pitchside.sources.feed import KICKOFF_SQL_EXPR, apply_aliases, is_finished, raw_states
 
 _TOTALS = ["played", "won", "drawn", "lost", "goals_for", "goals_against", "points"]
 
 
-def state_changes(feed: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Every change of a match's known state, in canonical match shape with `run_date` and `sign`.
+def result_changes(feed: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Every change of a match's known result, as a finished match with `run_date` and `sign`.
 
-    On the UTC day on which a newer state landed, the state known before leaves
-    (`sign` -1) and the new one enters (1). States that landed late, after newer ones,
-    change nothing.
+    On the UTC day on which a newer state landed, the result known before leaves
+    (`sign` -1) and the new one enters (1); a state that isn't finished has none. States
+    that landed late, after newer ones, change nothing. Kickoffs and matchdays are left out.
     """
     version = ["fetched_at", "fetch_id"]
-    raw = raw_states(feed, "landed_at").withColumn("run_date", F.to_date("landed_at")).drop("landed_at")
-    state = F.struct(*[c for c in raw.columns if c not in ("match_id", "run_date", *version)])
-    daily = raw.groupBy("match_id", "run_date").agg(F.max_by(F.struct(*version, state.alias("state")), F.struct(*version)).alias("newest"))
+    result = F.when(is_finished(), F.struct(*K, "home_name", "away_name", "home_goals", "away_goals")).alias("result")
+    raw = raw_states(feed, "landed_at").select("match_id", F.to_date("landed_at").alias("run_date"), F.struct(*version, result).alias("state"))
+    # All steps for a match follow where its states were gathered.
+    newest = F.max_by("state", F.struct(*[F.col(f"state.{c}") for c in version])).alias("newest")
+    daily = raw.repartition("match_id").groupBy("match_id", "run_date").agg(newest)
     days = Window.partitionBy("match_id").orderBy("run_date")
     before = F.max("newest").over(days.rowsBetween(Window.unboundedPreceding, -1))
     known = daily.withColumn("before", before)
     newer = F.struct(*[F.col(f"newest.{c}") for c in version]) > F.struct(*[F.col(f"before.{c}") for c in version])
     changed = known.filter(F.col("before").isNull() | newer)
     sides = F.array(
-        F.struct(F.lit(1).alias("sign"), F.col("newest.state").alias("state")),
-        F.struct(F.lit(-1).alias("sign"), F.col("before.state").alias("state")),
+        F.struct(F.lit(1).alias("sign"), F.col("newest.result").alias("result")),
+        F.struct(F.lit(-1).alias("sign"), F.col("before.result").alias("result")),
     )
-    rows = changed.select("match_id", "run_date", F.inline(sides)).filter("state is not null").select("match_id", "run_date", "sign", "state.*")
-    return apply_aliases(shape_states(rows, ["run_date", "sign"]), aliases, ["home_team", "away_team"])
+    rows = changed.select("match_id", "run_date", F.inline(sides)).filter("result is not null").select("match_id", "run_date", "sign", "result.*")
+    shaped = rows.withColumns(
+        {
+            "home_team": strip_space("home_name"),
+            "away_team": strip_space("away_name"),
+            "matchday": F.lit(None).cast("int"),
+            "kickoff": F.lit(None).cast("timestamp"),
+        }
+    )
+    return apply_aliases(shaped, aliases, ["home_team", "away_team"])
 
 
 def standings_every_day(feed: DataFrame, aliases: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -48,24 +59,26 @@ def standings_every_day(feed: DataFrame, aliases: DataFrame, rules: Rules = DEFA
     A day's table rests on the newest states that had landed by its end. Days before
     the first finished match have no rows.
     """
-    sides = team_matches(finished(state_changes(feed, aliases)), rules, ("run_date", "sign"))
+    sides = team_matches(result_changes(feed, aliases), rules, ("run_date", "sign"))
 
     def change(value: F.Column) -> F.Column:
         return F.sum(F.col("sign") * value).cast("long")
 
     totals = {"played": F.lit(1), "won": F.col("result") == "W", "drawn": F.col("result") == "D", "lost": F.col("result") == "L"}
     totals |= {c: F.col(c) for c in ("goals_for", "goals_against", "points")}
-    changes = sides.groupBy(*K, "team", "run_date").agg(*[change(v.cast("long")).alias(c) for c, v in totals.items()])
-
-    # Every club has a row on each of its table's days, if only with nothing to add.
-    days = feed.select(*K, F.to_date("landed_at").alias("run_date")).distinct()
-    clubs = changes.select(*K, "team").distinct()
-    grid = clubs.join(days, list(K)).select(*K, "team", "run_date", *[F.lit(0).cast("long").alias(c) for c in _TOTALS], F.lit(True).alias("shown"))
-    both = changes.withColumn("shown", F.lit(False)).unionByName(grid)
-    daily = both.groupBy(*K, "team", "run_date").agg(*[F.sum(c).alias(c) for c in _TOTALS], F.max("shown").alias("shown"))
-    so_far = Window.partitionBy(*K, "team").orderBy("run_date").rowsBetween(Window.unboundedPreceding, 0)
-    tables = daily.select(*K, "team", "run_date", "shown", *[F.sum(c).over(so_far).alias(c) for c in _TOTALS])
-    tables = tables.filter("shown and played > 0").withColumn("goal_diff", F.col("goals_for") - F.col("goals_against"))
+    moved = sides.select(*K, "team", "run_date", "sign", "result", "goals_for", "goals_against", "points")
+    days = feed.groupBy(*K).agg(F.collect_set(F.to_date("landed_at")).alias("days"))
+    moved, days = gathered_by_table(feed, moved, days)
+    changes = moved.groupBy(*K, "team", "run_date").agg(*[change(v.cast("long")).alias(c) for c, v in totals.items()])
+
+    # Sums hold from a club's change until its next one. A table's rows for these days are made
+    # where its changes were gathered, so that changes move between tasks, not every day's table.
+    own = Window.partitionBy(*K, "team").orderBy("run_date")
+    so_far = [F.sum(c).over(own.rowsBetween(Window.unboundedPreceding, 0)).alias(c) for c in _TOTALS]
+    sums = changes.select(*K, "team", "run_date", *so_far, F.lead("run_date").over(own).alias("next")).filter("played > 0")
+    held = F.filter("days", lambda d: (d >= F.col("run_date")) & (F.col("next").isNull() | (d < F.col("next"))))
+    tables = sums.hint("merge").join(days, list(K)).withColumn("run_date", F.explode(held))
+    tables = tables.withColumn("goal_diff", F.col("goals_for") - F.col("goals_against"))
     return number_positions(tables, rules_order(rules), keys=("run_date", *K)).select("run_date", *STANDINGS_COLUMNS)
 
 
