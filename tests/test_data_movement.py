@@ -37,3 +37,10 @@ def test_tables_of_every_day_are_made_in_place(spark):
     assert not [columns for columns in moved(found) if "team" in columns]
     leaders = {(r.run_date.day, r.position): (r.team, r.points) for r in found.collect() if r.position < 3}
     assert leaders == {(17, 1): ("A", 3), (17, 2): ("B", 0), (18, 1): ("C", 3), (18, 2): ("A", 3), (19, 1): ("C", 3), (19, 2): ("B", 3)}
+
+
+def test_rows_are_counted_without_moving_them(spark):
+    rows = [(None, "", DAY), ("", None, DAY), ("", None, DAY), ("", None, DAY + dt.timedelta(microseconds=1)), ("a,b", "c", None), ("a", "b,c", None)]
+    found = row_counts({"notes": spark.createDataFrame(rows, "a string, b string, at timestamp")})
+    assert not [columns for columns in moved(found) if "a" in columns]
+    assert [(r.rows, r.distinct_rows) for r in found.collect()] == [(6, 5)]
