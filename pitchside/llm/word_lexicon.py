@@ -38,6 +38,8 @@ LEXICON_WORDS = 200_000
 LONGEST_WORD = 48
 # Pieces of words that one Python worker remembers the ids of, and words that it counts at once.
 REMEMBERED = 400_000
+# Texts that the tokenizer encodes at once: its result holds over 1 KB for each, besides the ids.
+MERGED_TOGETHER = 4_096
 # Stands between the ids of two words; no vocabulary is that large.
 _BREAK_ID = 0xFFFFFFFF
 _BREAK = struct.pack("<I", _BREAK_ID)
@@ -201,8 +203,11 @@ class WordEncoder:
         self.pieces: dict[str, bytes] = {"\n": _BREAK}
 
     def merge(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        found: list[bytes] = []
+        for at in range(0, len(texts), MERGED_TOGETHER):
+            encoded = self.tokenizer.encode_batch_fast(texts[at : at + MERGED_TOGETHER], add_special_tokens=False)
+            found += [np.array(e.ids, "<u4").tobytes() for e in encoded]
+        return found
 
     def merge_pieces(self, words: list[str]) -> list[bytes]:
         """The ids of lower-case words of usual characters, which the tokenizer would only cut up and merge."""

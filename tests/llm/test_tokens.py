@@ -44,6 +44,23 @@ def test_only_words_with_unusual_characters_are_encoded_anew(monkeypatch):
     assert sorted(sent) == ["words。", "😀"]
 
 
+def test_many_words_are_encoded_a_few_at_a_time(monkeypatch):
+    encoder = word_lexicon.WordEncoder(word_lexicon.tokenizer_text("word_bpe_49k.json", FOLDER))
+    words = [f"word{i}" for i in range(7)]
+    whole, sizes = encoder.merge(words), []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(len(texts))
+            return library.encode_batch_fast(texts, **options)
+
+    library = encoder.tokenizer
+    monkeypatch.setattr(encoder, "tokenizer", Counting())
+    monkeypatch.setattr(word_lexicon, "MERGED_TOGETHER", 3, raising=False)
+    assert encoder.merge(words) == whole
+    assert sizes == [3, 3, 1]
+
+
 def test_lexicon_takes_the_most_frequent_words_that_occur_again(spark):
     counts = spark.createDataFrame([("a", 90), ("b", 40), ("c", 40), ("d", 2), ("e", 1), ("x" * 60, 99)], "word string, n long")
     for size, words in [(0, ""), (1, "a"), (2, "a"), (3, "abc"), (9, "abcd")]:
