@@ -4,6 +4,8 @@ import datetime as dt
 import math
 from collections import Counter
 
+import numpy as np
+
 from pitchside.operators import forecast
 from pitchside.operators.ratings import poisson_strengths
 from pitchside.operators.reshape import team_matches
@@ -79,6 +81,20 @@ def test_simulated_chances_are_near_the_exact_ones(spark):
     assert max(abs(found[key] - exact[key]) for key in found) < 0.03
 
 
+def test_drawn_leads_have_the_chances_of_two_poisson_scores():
+    seen, seasons = Counter(), 0
+    for seed in range(40):
+        leads = forecast._leads(np.random.default_rng(seed), 1.4, 0.9)
+        # Neighbouring seasons don't have the same lead, as they would if leads came in order.
+        assert np.mean(leads[1:] == leads[:-1]) < 0.3
+        seen.update(leads.tolist())
+        seasons += len(leads)
+    for lead in range(-5, 6):
+        chance = sum(math.exp(-2.3) * 1.4 ** (y + lead) * 0.9**y / math.factorial(y + lead) / math.factorial(y) for y in range(max(0, -lead), 25))
+        assert abs(seen[lead] / seasons - chance) < 0.005
+    assert set(forecast._leads(np.random.default_rng(1), 0.0, 0.0)) == {0}
+
+
 def test_a_rerun_replaces_one_date_or_one_table_only(spark, tmp_path):
     folder, output = data_folder("sf0.001"), f"{tmp_path}/tables"
     whole = sorted(map(tuple, jobs.report_backfill(spark, folder, output=output).collect()))
