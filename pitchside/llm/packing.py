@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchside.llm.batches import small_batches
 from pitchside.llm.word_lexicon import encode_texts, tokenizer_text
@@ -123,5 +124,5 @@ def _sequences(pieces: list[tuple[int | None, int, np.ndarray]], tokens: int) ->
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as packed training sequences."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    return pack(encode_texts(docs, tokenizer_text("word_bpe_49k.json")))
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", F.col("text").alias("token_ids"))
+    return pack(encode_texts(docs, tokenizer_text("word_bpe_49k.json"), text="token_ids"))

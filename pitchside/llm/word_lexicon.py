@@ -16,8 +16,9 @@ import os
 import re
 import struct
 import uuid
-from collections import Counter
+from array import array
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ from pitchside.session import scratch_dir
 LEXICON_WORDS = 200_000
 # A longer word isn't looked up: it is rare, and would widen every lookup of its batch.
 LONGEST_WORD = 48
-# Pieces of words that one Python worker remembers the ids of, and words that it counts at once.
+# Pieces of words that one Python worker remembers the ids of.
 REMEMBERED = 400_000
 # Texts that the tokenizer encodes at once: its result holds over 1 KB for each, besides the ids.
 MERGED_TOGETHER = 4_096
@@ -66,44 +67,46 @@ def compile_automaton(words: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray, n
     state whether a word ends there. A word's number is the sum of the second over
     its path. State 0 is the start.
     """
-    known: dict[tuple, int] = {}
-    frozen: list[tuple[bool, tuple[tuple[int, int], ...]]] = []
-
-    def freeze(node: list) -> int:
-        shape = (node[0], tuple(node[1]))
-        if shape not in known:
-            known[shape] = len(frozen)
-            frozen.append(shape)
-        return known[shape]
-
-    # The path of the last word; each node is [word ends here, [(byte, frozen target)]].
-    path: list[list] = [[False, []]]
+    # The frozen states in order: whether a word ends there, then the bytes and the targets of its arcs.
+    known: dict[bytes, int] = {}
+
+    def packed(final: bool, letters: bytearray, targets: array) -> bytes:
+        return bytes([final]) + letters + targets.tobytes()
+
+    def close(path: list[list], letter: int) -> None:
+        target = known.setdefault(packed(*path.pop()), len(known))
+        path[-1][1].append(letter)
+        path[-1][2].append(target)
+
+    # The path of the last word.
+    path: list[list] = [[False, bytearray(), array("I")]]
     last = b""
     for word in words:
         shared = len(os.path.commonprefix([last, word]))
         for depth in range(len(last), shared, -1):
-            path[depth - 1][1].append((last[depth - 1], freeze(path.pop())))
-        path.extend([False, []] for _ in word[shared:])
+            close(path, last[depth - 1])
+        path.extend([False, bytearray(), array("I")] for _ in word[shared:])
         path[-1][0] = True
         last = word
     for depth in range(len(last), 0, -1):
-        path[depth - 1][1].append((last[depth - 1], freeze(path.pop())))
-    start = len(frozen)
-    frozen.append((path[0][0], tuple(path[0][1])))
+        close(path, last[depth - 1])
 
     # Targets are frozen before their sources, so one pass counts the words below each state.
-    below = np.zeros(len(frozen), np.int64)
-    keys, targets, skipped = [], [], []
-    for state, (final, arcs) in enumerate(frozen):
-        count = int(final)
-        for byte, target in arcs:
+    start = len(known)
+    below, ends = np.zeros(start + 1, np.int64), np.zeros(start + 1, bool)
+    keys, targets, skipped = array("q"), array("q"), array("q")
+    for state, shape in enumerate(chain(known, [packed(*path[0])])):
+        arcs = len(shape) // 5
+        count = shape[0]
+        for byte, target in zip(shape[1 : arcs + 1], array("I", shape[arcs + 1 :]), strict=True):
             keys.append((0 if state == start else state + 1) << 8 | byte)
             targets.append(target + 1)
             skipped.append(count)
             count += int(below[target])
         below[state] = count
+        if state != start:
+            ends[state + 1] = shape[0]
     order = np.argsort(np.array(keys, np.int64), kind="stable")
-    ends = np.array([False] + [final for final, _ in frozen[:-1]])
     return (
         np.array(keys, np.int64)[order],
         np.array(targets, np.int64)[order],
@@ -126,7 +129,7 @@ class Lexicon:
         words = sorted(w for w in encoded if w)
         ids = [encoded[w] for w in words]
         starts = np.cumsum([0, *map(len, ids)])
-        flat = np.array([i for own in ids for i in own], np.int64)
+        flat = np.fromiter(chain.from_iterable(ids), np.int64, starts[-1])
         parts = [*compile_automaton(words), starts, flat]
         header = [len(parts), *map(len, parts)]
         system, name = file_system(path)
@@ -312,6 +315,11 @@ def _encoder(tokenizer_json: str, lexicon_path: str) -> WordEncoder:
     return WordEncoder(tokenizer_json, Lexicon(lexicon_path))
 
 
+@functools.lru_cache(maxsize=1)
+def _decoder(tokenizer_json: str) -> Decoder:
+    return Decoder(tokenizer_json)
+
+
 # -- Spark ---------------------------------------------------------------------------------
 
 
@@ -319,24 +327,14 @@ def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """How often each lower-cased, white-space separated word occurs in all documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[str] = Counter()
-
-        def emit() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays(
-                [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], names=["word", "n"]
-            )
-
+        # Words are counted for a new lexicon; what this worker remembers of another one only takes memory.
+        _encoder.cache_clear()
         for batch in small_batches(batches):
-            for value in batch.column(0).to_pylist():
-                if value:
-                    counts.update(value.lower().split())
-            if len(counts) > REMEMBERED:
-                yield emit()
-                counts.clear()
-        yield emit()
+            words = pc.utf8_split_whitespace(pc.utf8_lower(batch.column(0))).flatten()
+            yield pa.RecordBatch.from_arrays(words.value_counts().flatten(), names=["word", "n"])
 
     counted = docs.select(F.col(f"`{text}`")).mapInArrow(run, "word string, n long")
-    return counted.groupBy("word").agg(F.sum("n").alias("n"))
+    return counted.filter("word != ''").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def frequent_words(counts: DataFrame, size: int) -> DataFrame:
@@ -357,16 +355,25 @@ def frequent_words(counts: DataFrame, size: int) -> DataFrame:
 
 
 def build_lexicon(docs: DataFrame, tokenizer_json: str, text: str = "text", size: int = LEXICON_WORDS) -> str:
-    """Compile up to `size` of the most frequent words and send the file to every executor.
+    """Compile up to `size` of the most frequent words in a task and send the file to every executor.
 
     Returns the name under which tasks find the file. It is kept in the shared
     checkpoint folder, and Spark also sends it to executors that join later.
     """
-    frequent = frequent_words(word_counts(docs, text), size).toArrow().column(0).to_pylist()
-    encoder = WordEncoder(tokenizer_json)
-    ids = (np.frombuffer(own, "<u4").tolist() for own in encoder.merge(frequent))
-    path = f"{scratch_dir(docs.sparkSession, 'lexicon')}-{uuid.uuid4().hex}.npy"
-    Lexicon.write(path, dict(zip((w.encode() for w in frequent), ids, strict=True)))
+    folder = scratch_dir(docs.sparkSession, "lexicon")
+
+    def compile_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        _encoder.cache_clear()
+        frequent = [word for batch in batches for word in batch.column(0).to_pylist()]
+        ids = (np.frombuffer(own, "<u4").tolist() for own in WordEncoder(tokenizer_json).merge(frequent))
+        # A repeated task writes a file of its own.
+        path = f"{folder}-{uuid.uuid4().hex}.npy"
+        Lexicon.write(path, dict(zip((w.encode() for w in frequent), ids, strict=True)))
+        yield pa.RecordBatch.from_arrays([pa.array([path])], names=["path"])
+
+    frequent = frequent_words(word_counts(docs, text), size)
+    path = frequent.repartition(1).mapInArrow(compile_words, "path string").first()["path"]
     docs.sparkSession.sparkContext.addFile(path)
     return path.rsplit("/", 1)[1]
 
@@ -376,7 +383,8 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, text: str = "text", size:
 
     Exactly the ids that the tokenizer gives for the whole text without added
     special tokens. A null or empty text has no ids. Repeated rows stay; a column
-    that already has the new name is replaced.
+    that already has the new name is replaced. If that is the column of the texts,
+    they needn't travel back from the Python workers.
     """
     lexicon = build_lexicon(docs, tokenizer_json, text, size)
 
@@ -402,7 +410,7 @@ def decode_ids(docs: DataFrame, tokenizer_json: str, ids: str = "token_ids") ->
     """`docs` with `decoded`: the text of each row's ids; no ids, or null, give the empty text."""
 
     def start() -> Callable[[pa.Array], list[pa.Array]]:
-        decoder = Decoder(tokenizer_json)
+        decoder = _decoder(tokenizer_json)
         return lambda found: [pa.array([decoder.decode(i or b"") for i in found.to_pylist()], pa.string())]
 
     return add_columns(docs, [ids], [T.StructField("decoded", T.StringType())], start)
@@ -417,8 +425,8 @@ def tokenizer_text(name: str, folder: str | None = None) -> str:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's ids and their decoding, as counts and digests."""
     tokenizer = tokenizer_text("word_bpe_49k.json")
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    encoded = encode_texts(docs, tokenizer).drop("text")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", F.col("text").alias("token_ids"))
+    encoded = encode_texts(docs, tokenizer, text="token_ids")
     return decode_ids(encoded, tokenizer).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),

@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark import SparkFiles
 from tokenizers import Tokenizer
 
 from pitchside.llm import packing, prefix_counts, word_lexicon
@@ -68,6 +69,21 @@ def test_lexicon_takes_the_most_frequent_words_that_occur_again(spark):
     assert word_lexicon.frequent_words(counts.limit(0), 3).count() == 0
 
 
+def test_lexicon_is_compiled_in_a_task(spark, monkeypatch):
+    text = word_lexicon.tokenizer_text("word_bpe_49k.json", FOLDER)
+    docs = spark.createDataFrame([("the cat and the hat",), ("The  hat",), (None,), ("",)], "text string")
+    assert {r.word: r.n for r in word_lexicon.word_counts(docs).collect()} == {"the": 3, "hat": 2, "cat": 1, "and": 1}
+    own = {"merge": word_lexicon.WordEncoder.merge, "process": os.getpid()}
+
+    def merge(encoder, texts):
+        assert os.getpid() != own["process"], "words must not be encoded in Spark's driver"
+        return own["merge"](encoder, texts)
+
+    monkeypatch.setattr(word_lexicon.WordEncoder, "merge", merge)
+    lexicon = word_lexicon.Lexicon(SparkFiles.get(word_lexicon.build_lexicon(docs, text)))
+    assert lexicon.find([b"the", b"hat", b"cat"]).tolist() == [1, 0, -1]
+
+
 def test_automaton_numbers_words_in_order(tmp_path):
     words = sorted(f"{a}{b}{c}".encode() for a in ("", "un", "re") for b in ("do", "tie", "pack") for c in ("", "ing", "s"))
     word_lexicon.Lexicon.write(str(tmp_path / "words.npy"), {w: [i, i + 1] for i, w in enumerate(words)})
