@@ -39,6 +39,8 @@ LEXICON_WORDS = 200_000
 LONGEST_WORD = 48
 # Pieces of words that one Python worker remembers the ids of.
 REMEMBERED = 400_000
+# Words of small batches whose counts a task sums before it hands them on; they take some tens of MB.
+COUNTED = 1_000_000
 # Texts that the tokenizer encodes at once: its result holds over 1 KB for each, besides the ids.
 MERGED_TOGETHER = 4_096
 # Stands between the ids of two words; no vocabulary is that large.
@@ -329,9 +331,20 @@ def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Words are counted for a new lexicon; what this worker remembers of another one only takes memory.
         _encoder.cache_clear()
+        held: list[pa.Table] = []
+
+        def summed() -> list[pa.RecordBatch]:
+            found = pa.concat_tables(held).group_by("word", use_threads=False).aggregate([("n", "sum")])
+            held.clear()
+            return found.select(["word", "n_sum"]).rename_columns(["word", "n"]).to_batches()
+
         for batch in small_batches(batches):
             words = pc.utf8_split_whitespace(pc.utf8_lower(batch.column(0))).flatten()
-            yield pa.RecordBatch.from_arrays(words.value_counts().flatten(), names=["word", "n"])
+            held.append(pa.Table.from_arrays(words.value_counts().flatten(), names=["word", "n"]))
+            if sum(map(len, held)) > COUNTED:
+                yield from summed()
+        if held:
+            yield from summed()
 
     counted = docs.select(F.col(f"`{text}`")).mapInArrow(run, "word string, n long")
     return counted.filter("word != ''").groupBy("word").agg(F.sum("n").alias("n"))
