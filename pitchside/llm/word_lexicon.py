@@ -386,7 +386,13 @@ def build_lexicon(docs: DataFrame, tokenizer_json: str, text: str = "text", size
         yield pa.RecordBatch.from_arrays([pa.array([path])], names=["path"])
 
     frequent = frequent_words(word_counts(docs, text), size)
-    path = frequent.repartition(1).mapInArrow(compile_words, "path string").first()["path"]
+    made = frequent.repartition(1).mapInArrow(compile_words, "path string").first()
+    if made is None:
+        # No word occurs again, and Spark runs no task without rows.
+        path = f"{folder}.npy"
+        Lexicon.write(path, {})
+    else:
+        path = made["path"]
     docs.sparkSession.sparkContext.addFile(path)
     return path.rsplit("/", 1)[1]
 

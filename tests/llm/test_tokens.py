@@ -82,6 +82,8 @@ def test_lexicon_is_compiled_in_a_task(spark, monkeypatch):
     monkeypatch.setattr(word_lexicon.WordEncoder, "merge", merge)
     lexicon = word_lexicon.Lexicon(SparkFiles.get(word_lexicon.build_lexicon(docs, text)))
     assert lexicon.find([b"the", b"hat", b"cat"]).tolist() == [1, 0, -1]
+    for none in (docs.limit(0), docs.filter("text = ''")):
+        assert word_lexicon.Lexicon(SparkFiles.get(word_lexicon.build_lexicon(none, text))).find([b"the"]).tolist() == [-1]
 
 
 def test_automaton_numbers_words_in_order(tmp_path):
